@@ -23,7 +23,7 @@ def business_day(wall_time: Column) -> Column:
 def shop_wall_time(instant: Column) -> Column:
     """An instant as Manila wall time (TIMESTAMP_NTZ), truncated to the second."""
     seconds = F.unix_seconds(instant) + F.lit(SHOP_UTC_OFFSET_SECONDS)
-    return F.timestampadd("SECOND", seconds, ntz_literal(_dt.datetime(1970, 1, 1)))
+    return F.timestamp_add("SECOND", seconds, ntz_literal(_dt.datetime(1970, 1, 1)))
 
 
 def ntz_literal(value: _dt.datetime) -> Column:

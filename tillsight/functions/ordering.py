@@ -50,24 +50,26 @@ def with_position(df: DataFrame, order: Sequence[Column], position_col: str = "p
     state_root(spark)  # makes sure the reliable checkpoint folder is configured
     tagged = (
         df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
+        .withColumn("_wp_part", F.spark_partition_id())
+        .withColumn("_wp_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     starts = (
-        tagged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+        tagged.groupBy("_wp_part")
+        .agg(F.count(F.lit(1)).alias("_wp_rows"), F.min("_wp_mono").alias("_wp_first"))
         .withColumn(
-            "_before",
+            "_wp_before",
             F.coalesce(
-                F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.sum("_wp_rows").over(
+                    Window.orderBy("_wp_part").rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             ),
         )
     )
     # One row per partition of the listing: a bounded broadcast.
+    offset = F.col("_wp_before") + F.col("_wp_mono") - F.col("_wp_first") + 1
     return (
-        tagged.join(F.broadcast(starts), "_part")
-        .withColumn(position_col, (F.col("_before") + F.col("_mono") - F.col("_first") + 1).cast(dtype))
-        .drop("_part", "_mono", "_n", "_first", "_before")
+        tagged.join(F.broadcast(starts), "_wp_part")
+        .withColumn(position_col, offset.cast(dtype))
+        .drop("_wp_part", "_wp_mono", "_wp_rows", "_wp_first", "_wp_before")
     )

@@ -17,7 +17,10 @@ from tillsight.functions.ordering import page, with_position
 BASES = ("all", "not_credit", "settled")
 
 # Unknown credit first, then unpaid, then paid.
-CREDIT_ORDER = [F.col("credit").desc_nulls_first(), F.col("id").desc()]
+def credit_order() -> list[Column]:
+    return [F.col("credit").desc_nulls_first(), F.col("id").desc()]
+
+
 LISTED = ["position", "id", "expense", "date", "amount", "credit", "paid_by"]
 
 
@@ -80,7 +83,7 @@ def expense_range_summary(expenses: DataFrame, start=None, end=None,
 
 def expenses_page(expenses: DataFrame, page_no: int = 1, limit: int = 10) -> DataFrame:
     rows = expenses.select("id", "expense", "date", "amount", "credit", "paid_by")
-    return page(rows, CREDIT_ORDER, page_no, limit).select(*LISTED)
+    return page(rows, credit_order(), page_no, limit).select(*LISTED)
 
 
 def expenses_by_payer(expenses: DataFrame, paid_by: str | None = None) -> DataFrame:
@@ -91,7 +94,7 @@ def expenses_by_payer(expenses: DataFrame, paid_by: str | None = None) -> DataFr
     owed = rows.agg(
         M.total_where(F.col("credit").eqNullSafe(True), F.col("amount")).alias("outstanding")
     )
-    listed = with_position(rows, CREDIT_ORDER)
+    listed = with_position(rows, credit_order())
     return listed.crossJoin(owed).select(*LISTED, "outstanding")
 
 

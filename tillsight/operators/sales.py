@@ -320,8 +320,11 @@ def sales_in_range(sales: DataFrame, members: DataFrame, start=None, end=None,
     return with_position(joined, order, dtype="int")
 
 
-LISTING_ORDER = [F.col("credit").desc_nulls_first(), F.col("sale_id").desc(),
-                 F.col("member_id").asc_nulls_first()]
+def listing_order() -> list[Column]:
+    return [F.col("credit").desc_nulls_first(), F.col("sale_id").desc(),
+            F.col("member_id").asc_nulls_first()]
+
+
 LISTING_COLUMNS = ["position", "sale_id", "customer", "member_id", "credit", "total",
                    "subtotal", "computer", "datetime"]
 
@@ -335,14 +338,14 @@ def _listing_rows(sales: DataFrame, members: DataFrame) -> DataFrame:
 def sales_page(sales: DataFrame, members: DataFrame, page_no: int = 1,
                limit: int = 10) -> DataFrame:
     """One page of sale-member rows, highest credit first (null first)."""
-    return page(_listing_rows(sales, members), LISTING_ORDER, page_no, limit).select(
+    return page(_listing_rows(sales, members), listing_order(), page_no, limit).select(
         *LISTING_COLUMNS
     )
 
 
 def day_sales_listing(sales: DataFrame, members: DataFrame, day) -> DataFrame:
     rows = _listing_rows(sales_on_day_rows(sales, day), members)
-    return with_position(rows, LISTING_ORDER).select(*LISTING_COLUMNS)
+    return with_position(rows, listing_order()).select(*LISTING_COLUMNS)
 
 
 def sales_credit_first(sales: DataFrame) -> DataFrame:

@@ -206,3 +206,115 @@ def order_lines(spark: SparkSession, root: str) -> DataFrame:
     return basket_lines(sales, "id", "datetime").select(
         "id", "datetime", "line_no", "product", "quantity"
     )
+
+
+def approx_most_ordered(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Heavy-hitter estimate of the top products (see ``operators.sketch``)."""
+    from tillsight.operators.sketch import approx_top_products
+
+    return approx_top_products(ShopTables(spark, root).sales, k)
+
+
+def dashboard(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """The owner's dashboard as one long table of sections.
+
+    Sections: ``top_products_today``, ``top_products``, ``daily_profit``,
+    ``best_day``, ``worst_day``, ``top_spenders``, ``member_totals`` (members
+    whose totals were refreshed from sales) and ``first_sale``. Each row has a
+    position within its section, a label (product, customer, member name or
+    day), a quantity and up to three amounts, plus a date or time where one
+    applies. Nothing is written: the refreshed totals are computed, not stored.
+    """
+    from tillsight.operators.members import refresh_members
+
+    t = ShopTables(spark, root)
+    d = resolve_day(t.sales, day)
+    profit = DB.daily_profit(t.sales, t.expenses)
+
+    def section(name: str, df: DataFrame, position, label, quantity=None, amount1=None,
+                amount2=None, amount3=None, date=None, at=None) -> DataFrame:
+        def col(c, dtype):
+            return (c if c is not None else F.lit(None)).cast(dtype)
+        return df.select(
+            F.lit(name).alias("section"), col(position, "bigint").alias("position"),
+            col(label, "string").alias("label"), col(quantity, "bigint").alias("quantity"),
+            col(amount1, "decimal(20,2)").alias("amount1"),
+            col(amount2, "decimal(20,2)").alias("amount2"),
+            col(amount3, "decimal(20,2)").alias("amount3"),
+            col(date, "date").alias("date"), col(at, "timestamp_ntz").alias("at"),
+        )
+
+    parts = [
+        section("top_products_today", S.most_ordered_on_day(t.sales, d), F.col("rank"),
+                F.col("product"), F.col("total_quantity")),
+        section("top_products", S.most_ordered(t.sales), F.col("rank"), F.col("product"),
+                F.col("total_quantity")),
+        section("daily_profit", profit, F.lit(None), F.col("date").cast("string"), None,
+                F.col("total_sales"), F.col("total_expenses"), F.col("net"), F.col("date")),
+    ]
+    extremes = DB.best_and_worst_day(profit)
+    for which in ("best", "worst"):
+        parts.append(section(f"{which}_day", extremes.filter(F.col("which") == which),
+                             F.lit(1), F.col("date").cast("string"), None,
+                             F.col("total_sales"), F.col("total_expenses"), F.col("net"),
+                             F.col("date")))
+    parts.append(section("top_spenders", S.top_spenders(t.sales), F.col("rank"),
+                         F.col("customer"), None, F.col("total"), F.col("subtotal"),
+                         F.col("computer")))
+    refreshed = refresh_members(t.members, t.sales).filter("refreshed")
+    parts.append(section("member_totals", refreshed, F.col("id"), F.col("name"), None,
+                         F.col("total_load"), F.col("coffee"), F.col("total_spent"),
+                         None, F.col("last_spent")))
+    parts.append(section("first_sale", S.first_sale_time(t.sales), F.lit(1), F.lit(None),
+                         at=F.col("first_sale")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def sales_report(spark: SparkSession, root: str, page: int = 1, limit: int = 10,
+                 day=None) -> DataFrame:
+    """The sales report screen as one long table of sections.
+
+    ``page`` and ``day_listing`` rows carry a sale with its member id;
+    ``day_summary``, ``overall_summary``, ``page_info`` and ``credit_count``
+    rows carry one named metric each (``metric``, ``value``).
+    """
+    t = ShopTables(spark, root)
+    d = resolve_day(t.sales, day)
+    sale_cols = ["sale_id", "customer", "member_id", "credit", "total", "subtotal", "computer",
+                 "datetime"]
+
+    def listing(name: str, df: DataFrame) -> DataFrame:
+        return df.select(F.lit(name).alias("section"), F.col("position").cast("bigint"),
+                         *sale_cols, F.lit(None).cast("string").alias("metric"),
+                         F.lit(None).cast("decimal(38,2)").alias("value"))
+
+    def metrics(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
+        stack = f"stack({len(cols)}, " + ", ".join(
+            f"'{c}', CAST(`{c}` AS DECIMAL(38,2))" for c in cols) + ") as (metric, value)"
+        rows = df.select(F.expr(stack))
+        return rows.select(
+            F.lit(name).alias("section"), F.lit(None).cast("bigint").alias("position"),
+            *[F.lit(None).cast(t.sales.schema[c].dataType if c in t.sales.columns else
+                                "bigint" if c in ("sale_id", "member_id") else "string").alias(c)
+              for c in sale_cols],
+            "metric", "value",
+        )
+
+    summary = S.day_summary(t.sales, t.expenses, d)
+    overall = S.overall_summary(t.sales, t.expenses)
+    info = S.page_info({"sales": t.sales}, page, limit)
+    parts = [
+        listing("page", S.sales_page(t.sales, t.members, page, limit)),
+        listing("day_listing", S.day_sales_listing(t.sales, t.members, d)),
+        metrics("day_summary", summary, summary.columns),
+        metrics("overall_summary", overall, overall.columns),
+        metrics("page_info", info, ["records", "pages", "page"]),
+        metrics("credit_count", S.credit_sale_count(t.sales), ["credit_count"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

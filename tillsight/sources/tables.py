@@ -16,8 +16,21 @@ MONEY = T.DecimalType(10, 2)
 TOTAL = T.DecimalType(20, 2)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(),
+    "BOOLEAN": T.BooleanType(), "DATE": T.DateType(), "TIMESTAMP": T.TimestampType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(), "DECIMAL(10,2)": MONEY, "DECIMAL(20,2)": TOTAL,
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """Schema from ``name TYPE`` pairs, built without a Spark session so that
+    executors and plain imports can use it."""
+    fields = []
+    for item in columns.replace(",2)", ";2)").split(","):
+        name, dtype = item.split()
+        fields.append(T.StructField(name, _TYPES[dtype.replace(";", ",")], True))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {
