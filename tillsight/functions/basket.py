@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import json as J
+from tillsight.functions.partitioning import spread
 
 
 def basket_elements(orders_json: Column) -> Column:
@@ -28,7 +29,7 @@ def basket_elements(orders_json: Column) -> Column:
 
 def basket_lines(sales: DataFrame, *keep: str, objects_only: bool = True) -> DataFrame:
     """One row per basket line: the kept sale columns, line_no, product, quantity."""
-    exploded = sales.select(
+    exploded = spread(sales).select(
         *keep,
         F.posexplode(basket_elements(F.col("orders_json"))).alias("_pos", "_el"),
     )

@@ -47,9 +47,11 @@ def member(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$.{key}", "variant")
 
 
-def text(value: Column) -> Column:
-    """The value when it is a JSON string, else null."""
-    return F.when(kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def text(value: Column, t: Column | None = None) -> Column:
+    """The value when it is a JSON string, else null. ``t`` is the value's
+    precomputed ``kind`` where the caller has it."""
+    t = kind(value) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def any_text(value: Column) -> Column:
@@ -57,14 +59,15 @@ def any_text(value: Column) -> Column:
     return F.when(kind(value) != "VOID", F.try_variant_get(value, "$", "string"))
 
 
-def boolean(value: Column) -> Column:
+def boolean(value: Column, t: Column | None = None) -> Column:
     """The value when it is a JSON boolean, else null."""
-    return F.when(kind(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+    t = kind(value) if t is None else t
+    return F.when(t == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
-def number(value: Column) -> Column:
+def number(value: Column, t: Column | None = None) -> Column:
     """A JSON number, or text that reads as a number, as DECIMAL(38,10); else null."""
-    t = kind(value)
+    t = kind(value) if t is None else t
     return (
         F.when(t.rlike(NUMERIC_TYPE), F.try_variant_get(value, "$", "decimal(38,10)"))
         .when(t == "STRING",
@@ -72,19 +75,20 @@ def number(value: Column) -> Column:
     )
 
 
-def is_absent_or_null(value: Column) -> Column:
-    return value.isNull() | (kind(value) == "VOID")
+def is_absent_or_null(value: Column, t: Column | None = None) -> Column:
+    t = kind(value) if t is None else t
+    return value.isNull() | (t == "VOID")
 
 
-def is_number_like(value: Column) -> Column:
+def is_number_like(value: Column, t: Column | None = None) -> Column:
     """True when the value is absent, JSON null, a number or numeric text."""
-    return is_absent_or_null(value) | number(value).isNotNull()
+    return is_absent_or_null(value, t) | number(value, t).isNotNull()
 
 
-def whole(value: Column) -> Column:
+def whole(value: Column, t: Column | None = None) -> Column:
     """A whole number as BIGINT: an integral JSON number (``2`` or ``2.0``) or digit
     text (``"2"``). Fractions, other text and other types give null."""
-    t = kind(value)
+    t = kind(value) if t is None else t
     dec = F.try_variant_get(value, "$", "decimal(38,10)")
     digits = F.try_variant_get(value, "$", "string")
     return (

@@ -18,6 +18,7 @@ from tillsight.functions import money as M
 from tillsight.functions.basket import basket_quantity, counted_lines
 from tillsight.functions.joins import null_safe_left_join
 from tillsight.functions.ordering import page, top_k, with_position
+from tillsight.functions.partitioning import spread
 
 CASH = "cash"
 GCASH = "gcash"
@@ -123,13 +124,14 @@ def duplicate_transactions(sales: DataFrame) -> DataFrame:
 
 def order_quantity(sales: DataFrame) -> DataFrame:
     """Per sale, the summed whole-number basket quantity (null when none)."""
-    return sales.select("id", basket_quantity(F.col("orders_json")).alias("basket_qty"))
+    return spread(sales).select("id", basket_quantity(F.col("orders_json")).alias("basket_qty"))
 
 
 def qty_mismatches(sales: DataFrame) -> DataFrame:
     """Sales whose stored qty differs from the basket sum (one-sided null differs)."""
     return (
-        sales.select("id", "qty", basket_quantity(F.col("orders_json")).alias("basket_qty"))
+        spread(sales).select("id", "qty",
+                             basket_quantity(F.col("orders_json")).alias("basket_qty"))
         .filter(~F.col("qty").cast("bigint").eqNullSafe(F.col("basket_qty")))
     )
 

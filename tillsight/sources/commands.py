@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import json as J
+from tillsight.functions.partitioning import spread
 
 # Every action the shop's terminals send that changes data, matched exactly.
 KNOWN_ACTIONS = (
@@ -34,7 +35,7 @@ def messages(commands: DataFrame, actions: Iterable[str], objects_only: bool = T
     """
     wanted = list(actions)
     picked = commands.filter(F.col("action").isin(wanted))
-    parsed = distinct_messages(picked).withColumn(
+    parsed = spread(distinct_messages(picked)).withColumn(
         "payload", J.as_object(J.parse(F.col("body")))
     )
     if objects_only:
