@@ -236,7 +236,9 @@ def stream_stock_levels(spark: SparkSession, root: str, state_dir: str | None =
         history = read_batches(spark, moves_out, MOVE_SCHEMA).filter(
             F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
         touched = fresh.select("item").distinct()
-        ledger = L.stock_ledger(history.join(touched, "item", "left_semi"), inventory)
+        ledger = L.stock_ledger(
+            history.join(touched, history["item"].eqNullSafe(touched["item"]), "left_semi"),
+            inventory)
         write_batch(L.current_stock(ledger, threshold), levels_out, batch_id)
 
     run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
