@@ -72,28 +72,30 @@ def unmatched_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFra
 SALE_EDIT_TEXT = ("transactionid", "customer", "mode_of_payment")
 
 
-def _sale_edit_values(payload: Column) -> list[Column]:
+def _sale_edit_values(payload: Column, sent_total: bool) -> dict[str, Column]:
     p = payload
-    elements = J.as_array(J.member(p, "orders"))
-    return [
-        *[J.text(J.member(p, c)).alias(c) for c in SALE_EDIT_TEXT],
-        amount(J.member(p, "total")).alias("total"),
-        amount(J.member(p, "computer")).alias("computer"),
-        amount(J.member(p, "subtotal")).alias("subtotal"),
-        amount(J.member(p, "credit")).alias("credit"),
-        amount(J.member(p, "discount")).alias("discount"),
-        J.whole(J.member(p, "qty")).cast("int").alias("qty"),
-        J.boolean(J.member(p, "student_discount")).alias("student_discount"),
-        wall_time_text(J.member(p, "datetime")).alias("datetime"),
-        F.when(elements.isNotNull(), F.to_json(J.member(p, "orders"))).alias("orders_json"),
-    ]
-
-
-def sale_edits(commands: DataFrame, action: str) -> DataFrame:
+    orders = J.member(p, "orders")
+    values = {c: J.text(J.member(p, c)) for c in SALE_EDIT_TEXT}
+    for c in ("total", "computer", "subtotal", "credit", "discount"):
+        values[c] = amount(J.member(p, c))
+    if sent_total:
+        # The sum of the amounts as sent, rounded once (a sent total is ignored).
+        values["total"] = M.cents(J.number(J.member(p, "subtotal"))
+                                  + J.number(J.member(p, "computer")))
+    values["qty"] = J.whole(J.member(p, "qty")).cast("int")
+    values["student_discount"] = J.boolean(J.member(p, "student_discount"))
+    values["datetime"] = wall_time_text(J.member(p, "datetime"))
+    values["orders_json"] = F.when(J.as_array(orders).isNotNull(), F.to_json(orders))
+    return values
+
+
+def sale_edits(commands: DataFrame, action: str, sent_total: bool = False) -> DataFrame:
     """Latest edit per sale id for ``updateSales`` or ``editSalesLoad``."""
+    p = F.col("payload")
+    values = _sale_edit_values(p, sent_total)
     edits = messages(commands, [action]).select(
-        "seq", J.integer_id(J.member(F.col("payload"), "id")).alias("id"),
-        *_sale_edit_values(F.col("payload")),
+        "seq", J.integer_id(J.member(p, "id")).alias("id"),
+        *[v.alias(k) for k, v in values.items()],
     ).filter(F.col("id").isNotNull())
     return latest_by(edits, ["id"], "seq")
 
@@ -111,9 +113,7 @@ def amend_sales(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataF
 def amend_sales_load(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply editSalesLoad edits: like ``amend_sales`` but total becomes
     subtotal + computer as sent (null if either is null)."""
-    edits = sale_edits(commands, "editSalesLoad").withColumn(
-        "total", M.cents(F.col("subtotal") + F.col("computer"))
-    )
+    edits = sale_edits(commands, "editSalesLoad", sent_total=True)
     columns = [*SALE_EDIT_TEXT, "total", "computer", "subtotal", "credit", "discount", "qty",
                "student_discount", "datetime", "orders_json"]
     return (apply_updates(sales, edits, "id", columns, "amended"),
