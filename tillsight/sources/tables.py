@@ -83,19 +83,44 @@ def table_path(root: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed, unordered scan of one shop table."""
+    """Typed, unordered scan of one shop table. Side outputs written by the
+    jobs (quarantines, reports) are read with the schema stored in their files."""
+    if name not in SCHEMAS:
+        return spark.read.parquet(table_path(root, name))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported storage."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 class ShopTables:
-    """Lazy accessors for the tables under one root folder."""
+    """Lazy accessors for the tables under one root folder.
+
+    With ``base``, a table missing under ``root`` is read from ``base``: a job's
+    output folder holds only the tables it changed, and layering it over the
+    folder it read gives the complete next state without copying the rest.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root
+        self.base = base
+
+    def folder_of(self, name: str) -> str:
+        if self.base is not None and not path_exists(self.spark, table_path(self.root, name)):
+            return self.base
+        return self.root
+
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, table_path(self.folder_of(name), name))
 
     def load(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.root, name)
+        return load_table(self.spark, self.folder_of(name), name)
 
     @cached_property
     def sales(self) -> DataFrame:
