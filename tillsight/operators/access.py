@@ -15,8 +15,9 @@ from tillsight.functions.network import normalise_ip
 
 
 def distinct_requests(access_log: DataFrame) -> DataFrame:
-    """One row per request_id (repeated log rows are identical copies)."""
-    return access_log.dropDuplicates(["request_id"])
+    """One row per request_id. Repeated log rows are identical copies, so a
+    hash-aggregated ``distinct`` over the selected columns keeps one of each."""
+    return access_log.distinct()
 
 
 def allowed_keys(whitelist: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ KNOWN_ACTIONS = (
 
 
 def distinct_messages(commands: DataFrame) -> DataFrame:
-    """One row per ``seq`` (redelivered copies are identical)."""
-    return commands.dropDuplicates(["seq"])
+    """One row per ``seq``. Redelivered copies are identical rows, so a plain
+    ``distinct`` keeps one of each; it runs as a hash aggregate keyed on the
+    columns, where ``dropDuplicates`` on seq alone would need a sort-based one."""
+    return commands.distinct()
 
 
 def messages(commands: DataFrame, actions: Iterable[str], objects_only: bool = True) -> DataFrame:
