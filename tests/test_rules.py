@@ -184,3 +184,51 @@ def test_snapshot_round_trip_and_rewrite(spark, small):
     back = read_sales_snapshot(spark, path)
     assert back.count() == sales.count()
     assert back.drop("month").exceptAll(sales).count() == 0
+
+
+def test_conform_table_adds_only_absent_columns(spark, small):
+    from tillsight.sources.tables import conform_table
+
+    members = load_table(spark, small, "members")
+    assert members.exceptAll(conform_table(members, "members")).count() == 0
+    older = members.select("id", "name", "current_load")
+    conformed = conform_table(older, "members")
+    assert conformed.columns == members.columns
+    row = conformed.filter(F.col("id") == members.agg(F.min("id")).first()[0]).first()
+    assert row["total_load"] == Decimal("0.00") and row["date_joined"] is None
+
+
+def test_append_rows_uses_defaults_and_new_ids(spark):
+    from tillsight.operators.changes import append_rows
+
+    foods = spark.createDataFrame(
+        [(4, "Pancit", Decimal("90.00"), 3, False, False, None)], SCHEMAS["foods"])
+    rows = spark.createDataFrame(
+        [(2, "Siomai", Decimal("50.00")), (1, "Lumpia", Decimal("0.00"))],
+        "seq bigint, product string, price decimal(10,2)")
+    out = {r["product"]: r for r in append_rows(foods, rows, "foods").collect()}
+    assert out["Lumpia"]["id"] == 5 and out["Siomai"]["id"] == 6
+    assert out["Lumpia"]["stocks"] == 0 and out["Lumpia"]["utensils"] is True
+    assert out["Pancit"]["utensils"] is False
+
+
+def test_list_table_orders_by_id(spark, small):
+    from tillsight.operators.catalog import list_table
+
+    members = load_table(spark, small, "members")
+    listed = list_table(members).orderBy("position").select("id").collect()
+    ids = [r["id"] for r in listed]
+    assert ids == sorted(ids, reverse=True)
+    up = [r["id"] for r in list_table(members, descending=False).orderBy("position").collect()]
+    assert up == sorted(up)
+
+
+def test_streamed_routing_equals_batch_routing(spark, odd):
+    from tillsight.plans import shop
+
+    state = tempfile.mkdtemp(prefix="tillsight-route-")
+    streamed = streams.stream_route_commands(spark, odd, state_dir=state)
+    batch = shop.route_commands(spark, odd)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    typed = spark.read.parquet(f"{state}/out/payExpense")
+    assert typed.select("seq").distinct().count() == typed.count()

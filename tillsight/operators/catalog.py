@@ -164,3 +164,11 @@ def low_stock_count(inventory: DataFrame, threshold: int = 50) -> DataFrame:
         F.count_if(F.coalesce(F.col("stocks"), F.lit(0)) < F.lit(threshold))
         .cast("bigint").alias("low_count")
     )
+
+
+def list_table(df: DataFrame, descending: bool = True) -> DataFrame:
+    """Any table as its list screen shows it: every row with its position by id
+    (descending for products, foods, inventory, expenses and members; ascending
+    for users and beverages)."""
+    order = F.col("id").desc() if descending else F.col("id").asc()
+    return with_position(df, [order])

@@ -89,15 +89,19 @@ def _sale_edit_values(payload: Column, sent_total: bool) -> dict[str, Column]:
     return values
 
 
-def sale_edits(commands: DataFrame, action: str, sent_total: bool = False) -> DataFrame:
-    """Latest edit per sale id for ``updateSales`` or ``editSalesLoad``."""
+def sale_edit_rows(commands: DataFrame, action: str, sent_total: bool = False) -> DataFrame:
+    """Every ``updateSales`` or ``editSalesLoad`` edit with an integer id, typed."""
     p = F.col("payload")
     values = _sale_edit_values(p, sent_total)
-    edits = messages(commands, [action]).select(
+    return messages(commands, [action]).select(
         "seq", J.integer_id(J.member(p, "id")).alias("id"),
         *[v.alias(k) for k, v in values.items()],
     ).filter(F.col("id").isNotNull())
-    return latest_by(edits, ["id"], "seq")
+
+
+def sale_edits(commands: DataFrame, action: str, sent_total: bool = False) -> DataFrame:
+    """Latest edit per sale id for ``updateSales`` or ``editSalesLoad``."""
+    return latest_by(sale_edit_rows(commands, action, sent_total), ["id"], "seq")
 
 
 def amend_sales(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,15 +126,20 @@ def amend_sales_load(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame,
 
 # ----------------------------------------------------------- expense payments
 
-def expense_payments(commands: DataFrame) -> DataFrame:
-    """Latest payExpense per expense id: settled_by and the payment's instant."""
-    pays = messages(commands, ["payExpense"]).select(
+def payment_rows(commands: DataFrame) -> DataFrame:
+    """Every payExpense message with an integer id: seq, id, settled_by and the
+    payment's instant as date_settled."""
+    return messages(commands, ["payExpense"]).select(
         "seq",
         J.integer_id(J.member(F.col("payload"), "id")).alias("id"),
         J.text(J.member(F.col("payload"), "settled_by")).alias("settled_by"),
         F.col("ts").alias("date_settled"),
     ).filter(F.col("id").isNotNull())
-    return latest_by(pays, ["id"], "seq")
+
+
+def expense_payments(commands: DataFrame) -> DataFrame:
+    """Latest payExpense per expense id."""
+    return latest_by(payment_rows(commands), ["id"], "seq")
 
 
 def settle_expenses(expenses: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +169,8 @@ CATALOG_EDITS = {
 }
 
 
-def catalog_edits(commands: DataFrame, action: str) -> DataFrame:
+def catalog_edit_rows(commands: DataFrame, action: str) -> DataFrame:
+    """Every edit message of ``action`` with an integer id, typed."""
     kind, key, fields = CATALOG_EDITS[action]
     body = nested(F.col("payload"), key)
     values = {
@@ -170,11 +180,15 @@ def catalog_edits(commands: DataFrame, action: str) -> DataFrame:
         "barista": J.boolean(J.member(body, "barista")),
         "utensils": J.boolean(J.member(body, "utensils")),
     }
-    edits = messages(commands, [action]).select(
+    return messages(commands, [action]).select(
         "seq", J.integer_id(J.member(body, "id")).alias("id"),
         *[values[f].alias(f) for f in fields],
     ).filter(F.col("id").isNotNull())
-    return latest_by(edits, ["id"], "seq")
+
+
+def catalog_edits(commands: DataFrame, action: str) -> DataFrame:
+    """Latest edit per row id for ``action``."""
+    return latest_by(catalog_edit_rows(commands, action), ["id"], "seq")
 
 
 def update_catalog(commands: DataFrame, products: DataFrame, foods: DataFrame,
@@ -201,14 +215,19 @@ STOCK_COUNTS = {
 }
 
 
-def stock_counts(commands: DataFrame, action: str) -> DataFrame:
+def stock_count_rows(commands: DataFrame, action: str) -> DataFrame:
+    """Every stock count of ``action`` with an integer id: seq, id, stocks."""
     _, key = STOCK_COUNTS[action]
     body = nested(F.col("payload"), key)
-    counts = messages(commands, [action]).select(
+    return messages(commands, [action]).select(
         "seq", J.integer_id(J.member(body, "id")).alias("id"),
         J.number(J.member(body, "stocks")).alias("stocks"),
     ).filter(F.col("id").isNotNull())
-    return latest_by(counts, ["id"], "seq")
+
+
+def stock_counts(commands: DataFrame, action: str) -> DataFrame:
+    """Latest count per row id for ``action``."""
+    return latest_by(stock_count_rows(commands, action), ["id"], "seq")
 
 
 def set_stock(commands: DataFrame, inventory: DataFrame, foods: DataFrame,
@@ -221,12 +240,18 @@ def set_stock(commands: DataFrame, inventory: DataFrame, foods: DataFrame,
     return out
 
 
-def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
-    """Receipts add to product stock (no floor; null stock stays null)."""
-    receipts = messages(commands, ["addProductStocks"]).select(
+def receipt_rows(commands: DataFrame) -> DataFrame:
+    """Every addProductStocks receipt with an integer id: seq, id, stocks."""
+    return messages(commands, ["addProductStocks"]).select(
+        "seq",
         J.integer_id(J.member(F.col("payload"), "id")).alias("id"),
         J.number(J.member(F.col("payload"), "stocks")).alias("stocks"),
     ).filter(F.col("id").isNotNull())
+
+
+def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
+    """Receipts add to product stock (no floor; null stock stays null)."""
+    receipts = receipt_rows(commands)
     received = receipts.groupBy("id").agg(F.sum("stocks").alias("received"))
     joined = products.join(broadcast_if_small(received), "id", "left")
     got = F.coalesce(F.col("received"), F.lit(0))
@@ -249,6 +274,38 @@ def with_new_ids(table: DataFrame, rows: DataFrame, order_col: str = "seq") -> D
     )
 
 
+# Column defaults applied when rows are appended without them.
+APPEND_DEFAULTS = {
+    "products": {"stocks": 0, "barista": True},
+    "foods": {"stocks": 0, "available": True, "utensils": True},
+    "beverage": {"stocks": 0, "available": True},
+    "members": {"total_load": 0, "coffee": 0, "total_spent": 0, "current_load": 0},
+    "expenses": {"credit": False},
+    "whitelist": {"enabled": True},
+}
+
+
+def append_rows(table: DataFrame, rows: DataFrame, name: str,
+                order_col: str = "seq") -> DataFrame:
+    """Append ``rows`` to ``table`` (the stored ``name`` table): absent or null
+    columns take the table's defaults, missing ids are numbered after the
+    current maximum in ``order_col`` order."""
+    defaults = APPEND_DEFAULTS.get(name, {})
+    if "id" in rows.columns:
+        given = rows.filter(F.col("id").isNotNull())
+        numbered = with_new_ids(table, rows.filter(F.col("id").isNull()).drop("id"), order_col)
+        rows = given.unionByName(numbered.select(*given.columns))
+    else:
+        rows = with_new_ids(table, rows, order_col)
+    columns = []
+    for field in table.schema.fields:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        if field.name in defaults:
+            value = F.coalesce(value, F.lit(defaults[field.name]))
+        columns.append(value.cast(field.dataType).alias(field.name))
+    return table.unionByName(rows.select(*columns))
+
+
 # action -> (kind, body key)
 CATALOG_ADDS = {
     "addProduct": ("product", "product"),
@@ -368,3 +425,31 @@ def set_cash_box(kaha: DataFrame, changes: DataFrame) -> DataFrame:
         .cast(kaha.schema["amount"].dataType).alias("amount"),
         (F.col("_n") > 0).alias("changed"),
     )
+
+
+def typed_changes(commands: DataFrame) -> dict[str, DataFrame]:
+    """One typed change table per known action, with that action's fields.
+
+    Sale payloads, member and catalog additions carry ``reject_reason`` (null
+    when valid); edits, counts, receipts and payments keep only messages with
+    an integer id.
+    """
+    from tillsight.operators.ingest import parse_sale_payloads
+
+    additions = catalog_additions(commands)
+    tables = {
+        "addSales": parse_sale_payloads(commands).drop("body"),
+        "updateSales": sale_edit_rows(commands, "updateSales"),
+        "editSalesLoad": sale_edit_rows(commands, "editSalesLoad", sent_total=True),
+        "addMember": member_additions(commands),
+        "addExpenses": expense_additions(commands),
+        "payExpense": payment_rows(commands),
+        "addProductStocks": receipt_rows(commands),
+    }
+    for action in STOCK_COUNTS:
+        tables[action] = stock_count_rows(commands, action)
+    for action in CATALOG_EDITS:
+        tables[action] = catalog_edit_rows(commands, action)
+    for action, (kind, _) in CATALOG_ADDS.items():
+        tables[action] = additions.filter(F.col("kind") == kind)
+    return tables

@@ -16,6 +16,7 @@ from tillsight.functions.basket import basket_quantity
 from tillsight.functions.joins import broadcast_if_small
 from tillsight.functions.ordering import page, with_position
 from tillsight.operators.sales import customer_totals
+from tillsight.sources.tables import conform_table
 
 MEMBER_COLUMNS = ["id", "name", "date_joined", "total_load", "coffee", "total_spent",
                   "last_spent", "current_load"]
@@ -219,17 +220,7 @@ def member_history(members: DataFrame, sales: DataFrame, member_id: int, page_no
 def conform_members(df: DataFrame) -> DataFrame:
     """Bring an older members table to the current schema: absent amounts become
     0 and absent times null; present columns are kept as they are."""
-    defaults = {
-        "date_joined": F.lit(None).cast("timestamp_ntz"),
-        "total_load": F.lit(0).cast(M.TOTALS),
-        "coffee": F.lit(0).cast(M.TOTALS),
-        "total_spent": F.lit(0).cast(M.TOTALS),
-        "last_spent": F.lit(None).cast("timestamp_ntz"),
-        "current_load": F.lit(0).cast(M.TOTALS),
-        "name": F.lit(None).cast("string"),
-    }
-    missing = {c: v for c, v in defaults.items() if c not in df.columns}
-    return df.withColumns(missing).select(*MEMBER_COLUMNS)
+    return conform_table(df, "members")
 
 
 def delete_by_ids(df: DataFrame, ids: DataFrame) -> DataFrame:

@@ -169,3 +169,31 @@ class ShopTables:
     @cached_property
     def sheet_rows(self) -> DataFrame:
         return self.load("sheet_rows")
+
+
+# Defaults for columns a table gained after it was first created: member
+# amounts start at 0; every other absent column is null.
+LATER_COLUMN_DEFAULTS = {
+    "members": {"total_load": 0, "coffee": 0, "total_spent": 0, "current_load": 0},
+}
+
+
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Bring an older snapshot of ``name`` to the current schema.
+
+    Only absent columns are added (with the table's defaults, else null);
+    present columns keep their values and are cast to the current types.
+    Conforming an already current table changes nothing.
+    """
+    from pyspark.sql import functions as F
+
+    schema = SCHEMAS[name]
+    defaults = LATER_COLUMN_DEFAULTS.get(name, {})
+    columns = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            columns.append(F.lit(value).cast(field.dataType).alias(field.name))
+    return df.select(*columns)

@@ -133,6 +133,34 @@ def stream_new_sales(spark: SparkSession, root: str, state_dir: str | None = Non
     return read_batches(spark, dirs.out, NEW_SALE_SCHEMA).drop(BATCH_COLUMN)
 
 
+# ---------------------------------------------------------- command routing
+
+ROUTED_SCHEMA = "seq bigint, ts timestamp, action string, payload_keys int"
+
+
+def stream_route_commands(spark: SparkSession, root: str, state_dir: str | None = None,
+                          source_root: str | None = None) -> DataFrame:
+    """Route the command log, read as a stream, into one typed change table per
+    action (``<state>/out/<action>/batch_id=<n>``) and return the routed
+    messages (seq, ts, action, payload_keys). Seqs seen in earlier batches are
+    skipped, so a redelivered message is routed once."""
+    from tillsight.sources.commands import route_commands
+
+    dirs = StreamDirs(spark, "stream-route-commands", state_dir)
+    routed_out = f"{dirs.out}/routed"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = previous_batches(spark, routed_out, ROUTED_SCHEMA, batch_id)
+        fresh = distinct_messages(batch).join(earlier.select("seq"), "seq", "left_anti")
+        write_batch(route_commands(fresh), routed_out, batch_id)
+        for action, rows in X.typed_changes(fresh).items():
+            write_batch(rows, f"{dirs.out}/{action}", batch_id)
+
+    stream = table_stream(spark, source_root or root, "commands")
+    run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
+    return read_batches(spark, routed_out, ROUTED_SCHEMA).drop(BATCH_COLUMN)
+
+
 # ----------------------------------------------------------- member totals
 
 MEMBER_TOTALS_SCHEMA = ("id bigint, name string, total_load decimal(20,2), "
