@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tillsight.functions import dates as D
 from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.joins import latest_by
+from tillsight.functions.joins import broadcast_if_small, latest_by
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import ledger as L
@@ -110,7 +110,10 @@ def _new_sales_batch(spark: SparkSession, root: str, out: str):
                 D.shop_wall_time(F.col("ts")).alias("datetime"),
             )
         )
-        known = stored_ids.unionByName(earlier.select("transactionid")).filter(
+        batch_ids = rows.select("transactionid").filter(F.col("transactionid").isNotNull())
+        stored_hits = stored_ids.join(broadcast_if_small(batch_ids.distinct()), "transactionid",
+                                      "left_semi")
+        known = stored_hits.unionByName(earlier.select("transactionid")).filter(
             F.col("transactionid").isNotNull()).distinct()
         keyed = rows.filter(F.col("transactionid").isNotNull()).join(
             known, "transactionid", "left_anti")
