@@ -62,9 +62,17 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, columns: list[
     return joined.select(*out, matched.alias(flag))
 
 
+def keys_among(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The table's distinct keys that also occur in ``batch``. The batch's keys
+    are broadcast when they fit, so the table's key column is scanned but not
+    shuffled."""
+    wanted = batch.select(key).filter(F.col(key).isNotNull()).distinct()
+    return table.select(key).join(broadcast_if_small(wanted), key, "left_semi").distinct()
+
+
 def unmatched_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Updates whose key matches no row of the table."""
-    return updates.join(table.select(F.col(key)), key, "left_anti")
+    return updates.join(keys_among(table, updates, key), key, "left_anti")
 
 
 # ---------------------------------------------------------------- sale edits
@@ -404,7 +412,7 @@ def member_additions(commands: DataFrame) -> DataFrame:
 
 def new_members(valid: DataFrame, members: DataFrame) -> DataFrame:
     """Valid additions whose exact name is not yet taken, first seq per name."""
-    fresh = valid.join(members.select("name"), "name", "left_anti")
+    fresh = valid.join(keys_among(members, valid, "name"), "name", "left_anti")
     return fresh.join(
         fresh.groupBy("name").agg(F.min("seq").alias("seq")), ["name", "seq"], "left_semi"
     )

@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
+    # MIN/MAX/COUNT without filters (the current maximum id before an append)
+    # are answered from Parquet footers instead of a scan.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
