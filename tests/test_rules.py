@@ -232,3 +232,21 @@ def test_streamed_routing_equals_batch_routing(spark, odd):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     typed = spark.read.parquet(f"{state}/out/payExpense")
     assert typed.select("seq").distinct().count() == typed.count()
+
+
+def test_stock_stream_with_late_moves_equals_batch(spark, small):
+    moves = load_table(spark, small, "stock_moves").orderBy("seq").collect()
+    src = tempfile.mkdtemp(prefix="tillsight-moves-src-")
+    state = tempfile.mkdtemp(prefix="tillsight-moves-state-")
+    # The first file holds every other move from the second half and all of the
+    # first half; the second file brings the rest, older than moves already applied.
+    half = len(moves) // 2
+    first = moves[:half] + moves[half::2]
+    rest = moves[half + 1::2]
+    _write([r.asDict() for r in first], SCHEMAS["stock_moves"], os.path.join(src, "stock_moves-1.parquet"))
+    streams.stream_stock_levels(spark, small, state_dir=state, source_root=src).count()
+    _write([r.asDict() for r in rest], SCHEMAS["stock_moves"], os.path.join(src, "stock_moves-2.parquet"))
+    resumed = streams.stream_stock_levels(spark, small, state_dir=state, source_root=src)
+    batch = L.current_stock(L.stock_ledger(load_table(spark, small, "stock_moves"),
+                                           load_table(spark, small, "inventory")))
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.collect()))

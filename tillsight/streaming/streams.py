@@ -241,17 +241,19 @@ def stream_daily_totals(spark: SparkSession, root: str, state_dir: str | None =
 # ------------------------------------------------------------ stock levels
 
 MOVE_SCHEMA = "seq bigint, ts timestamp, item string, kind string, quantity int"
-LEVEL_SCHEMA = "item string, stock bigint, low boolean"
+LEVEL_SCHEMA = "item string, stock bigint, low boolean, last_seq bigint"
 
 
 def stream_stock_levels(spark: SparkSession, root: str, state_dir: str | None = None,
                         source_root: str | None = None, threshold: int = 50) -> DataFrame:
     """Current stock and low flag per item, applying moves in seq order.
 
-    Valid moves are appended to a moves table; for the items a micro-batch
-    touches, the ledger (a distributed prefix scan) is recomputed over their
-    whole history, so a move that arrives after later-numbered ones still lands
-    in seq order.
+    Valid moves are appended to a moves table, and the state keeps each item's
+    stock with the last seq applied. A micro-batch continues each touched item
+    from that stock when all its new moves come later (the usual case), so the
+    work per batch follows the batch, not the history. An item that receives a
+    move older than its last applied one is recomputed from its full history,
+    so the result is in seq order whatever the arrival order.
     """
     dirs = StreamDirs(spark, "stream-stock-levels", state_dir)
     moves_out, levels_out = f"{dirs.out}/moves", f"{dirs.out}/levels"
@@ -264,16 +266,33 @@ def stream_stock_levels(spark: SparkSession, root: str, state_dir: str | None =
         earlier = previous_batches(spark, moves_out, MOVE_SCHEMA, batch_id).drop(BATCH_COLUMN)
         fresh = valid.join(earlier.select("seq"), "seq", "left_anti")
         write_batch(fresh, moves_out, batch_id)
-        history = read_batches(spark, moves_out, MOVE_SCHEMA).filter(
+        levels = read_batches(spark, levels_out, LEVEL_SCHEMA).filter(
+            F.col(BATCH_COLUMN) < batch_id)
+        previous = latest_by(levels, ["item"], BATCH_COLUMN).select(
+            F.col("item").alias("_p_item"), F.col("stock").alias("_p_stock"), "last_seq")
+        touched = fresh.groupBy("item").agg(F.min("seq").alias("first_new"))
+        plan = touched.join(previous, touched["item"].eqNullSafe(previous["_p_item"]), "left")
+        late = plan.filter(F.col("first_new") < F.col("last_seq")).select("item")
+        onward = plan.filter(F.col("last_seq").isNull() | (F.col("first_new") > F.col("last_seq")))
+        # Items continuing from their stored stock: only this batch's moves.
+        carried = onward.filter(F.col("last_seq").isNotNull()).select(
+            "item", F.col("_p_stock").alias("opening"))
+        opening = L.opening_stock(inventory).join(carried.select("item"), "item", "left_anti") \
+            .unionByName(carried)
+        continuing = fresh.join(onward.select("item"),
+                                fresh["item"].eqNullSafe(onward["item"]), "left_semi")
+        redo = read_batches(spark, moves_out, MOVE_SCHEMA).filter(
             F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-        touched = fresh.select("item").distinct()
-        ledger = L.stock_ledger(
-            history.join(touched, history["item"].eqNullSafe(touched["item"]), "left_semi"),
-            inventory)
-        write_batch(L.current_stock(ledger, threshold), levels_out, batch_id)
+        redo = redo.join(late, redo["item"].eqNullSafe(late["item"]), "left_semi")
+        ledger = L.ledger_from(continuing, opening).unionByName(
+            L.ledger_from(redo, L.opening_stock(inventory)))
+        current = ledger.groupBy("item").agg(F.max_by("stock_after", "seq").alias("stock"),
+                                             F.max("seq").alias("last_seq"))
+        write_batch(current.select("item", "stock", (F.col("stock") < threshold).alias("low"),
+                                   "last_seq"), levels_out, batch_id)
 
     run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
-    return latest_state(spark, levels_out, LEVEL_SCHEMA, ["item"])
+    return latest_state(spark, levels_out, LEVEL_SCHEMA, ["item"]).drop("last_seq")
 
 
 # ------------------------------------------------------- outstanding credit
