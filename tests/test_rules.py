@@ -250,3 +250,47 @@ def test_stock_stream_with_late_moves_equals_batch(spark, small):
     batch = L.current_stock(L.stock_ledger(load_table(spark, small, "stock_moves"),
                                            load_table(spark, small, "inventory")))
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def _exact_totals(spark, sales):
+    from tillsight.functions.basket import counted_lines
+
+    rows = counted_lines(sales.select("orders_json")).groupBy("product").agg(
+        F.sum("quantity").alias("q")).collect()
+    return {r["product"]: r["q"] for r in rows}
+
+
+def test_heavy_hitters_meet_their_error_bounds(spark, small):
+    from tillsight.operators.sketch import approx_top_products, prune
+
+    sales = load_table(spark, small, "shop_sales")
+    exact = _exact_totals(spark, sales)
+    total = sum(exact.values())
+    tenth = sorted(exact.values(), reverse=True)[9]
+    for capacity in (2000, 40, 12):
+        got = {r["product"]: r["est_quantity"]
+               for r in approx_top_products(sales, 10, capacity).collect()}
+        bound = 2 * total / (capacity + 1)
+        for product, est in got.items():
+            assert abs(est - exact[product]) <= 0.001 * total
+        for product, q in exact.items():
+            if q > tenth + max(0.002 * total, bound):
+                assert product in got
+    # Pruning keeps at most ``capacity`` counters and never over-counts.
+    import pandas as pd
+
+    counts = pd.Series({"a": 50, "b": 30, "c": 5, "d": 5, "e": 1})
+    kept = prune(counts, 2)
+    assert len(kept) <= 2 and all(kept[k] <= counts[k] for k in kept.index)
+
+
+def test_heavy_hitters_on_a_skewed_basket_set(spark):
+    from tillsight.operators.sketch import approx_top_products
+
+    # Made-up baskets: one product takes most of the quantity, many appear once.
+    rows = [(i, '[{"product": "Hot Cup", "quantity": 5}]') for i in range(300)]
+    rows += [(1000 + i, f'[{{"product": "Item {i}", "quantity": 1}}]') for i in range(400)]
+    rows += [(3000 + i, '[{"product": "Iced Cup", "quantity": 2}, 7]') for i in range(50)]
+    sales = spark.createDataFrame(rows, "id bigint, orders_json string").repartition(6)
+    got = {r["product"]: r["est_quantity"] for r in approx_top_products(sales, 10, 8).collect()}
+    assert got["Hot Cup"] == 1500 and got["Iced Cup"] == 100
