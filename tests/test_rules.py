@@ -294,3 +294,56 @@ def test_heavy_hitters_on_a_skewed_basket_set(spark):
     sales = spark.createDataFrame(rows, "id bigint, orders_json string").repartition(6)
     got = {r["product"]: r["est_quantity"] for r in approx_top_products(sales, 10, 8).collect()}
     assert got["Hot Cup"] == 1500 and got["Iced Cup"] == 100
+
+
+def test_pages_partition_the_listing(spark, small):
+    from tillsight.operators.sales import sales_page
+
+    sales = load_table(spark, small, "shop_sales")
+    members = load_table(spark, small, "members")
+    full = sales_page(sales, members, 1, 10_000_000).collect()
+    pages = []
+    for page_no in range(1, 6):
+        pages.extend(sales_page(sales, members, page_no, 7).collect())
+    assert [tuple(r) for r in pages] == [tuple(r) for r in full[:35]]
+    assert [r["position"] for r in full] == list(range(1, len(full) + 1))
+
+
+def test_merging_members_keeps_income_and_leaves_unique_names(spark, small):
+    members = load_table(spark, small, "members")
+    sales = load_table(spark, small, "shop_sales")
+    members_after, sales_after, rejected = MB.merge_members(members, sales)
+    assert sales_after.agg(F.sum("total")).first()[0] == sales.agg(F.sum("total")).first()[0]
+    assert sales_after.count() == sales.count()
+    assert members_after.groupBy("name").count().filter("count > 1").count() == 0
+    dropped = members.count() - members_after.count()
+    assert members_after.agg(F.sum("dropped_count")).first()[0] == dropped
+    assert rejected.count() == 0
+
+
+def test_chained_merge_pairs_are_rejected(spark):
+    members = spark.createDataFrame(
+        [(1, "Ana", None, None, None, None, None, Decimal("5.00")),
+         (2, "Anna", None, None, None, None, None, Decimal("7.00")),
+         (3, "Annie", None, None, None, None, None, Decimal("1.00"))], SCHEMAS["members"])
+    sales = spark.createDataFrame([(10, "Anna", Decimal("4.00"))],
+                                  "id bigint, customer string, total decimal(10,2)")
+    pairs = spark.createDataFrame([(1, 2), (2, 3)], "keep_id bigint, drop_id bigint")
+    members_after, sales_after, rejected = MB.merge_members(members, sales, pairs)
+    assert [tuple(r) for r in rejected.collect()] == [(2, 3)]
+    assert sorted(r["id"] for r in members_after.collect()) == [1, 3]
+    assert sales_after.first()["customer"] == "Ana"
+    kept = members_after.filter("id = 1").first()
+    assert kept["current_load"] == Decimal("5.00") and kept["dropped_count"] == 1
+
+
+def test_dashboard_sections_agree_with_their_queries(spark, small):
+    board = reports.dashboard(spark, small)
+    top = [(r["position"], r["label"], r["quantity"])
+           for r in board.filter("section = 'top_products'").orderBy("position").collect()]
+    assert top == [tuple(r) for r in reports.most_ordered(spark, small).orderBy("rank").collect()]
+    first = board.filter("section = 'first_sale'").first()["at"]
+    assert first == reports.first_sale_time(spark, small).first()[0]
+    best = board.filter("section = 'best_day'").first()
+    assert best["date"] == reports.best_and_worst_day(spark, small).filter(
+        "which = 'best'").first()["date"]
