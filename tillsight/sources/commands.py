@@ -37,7 +37,7 @@ def messages(commands: DataFrame, actions: Iterable[str], objects_only: bool = T
     """
     wanted = list(actions)
     picked = commands.filter(F.col("action").isin(wanted))
-    parsed = spread(distinct_messages(picked)).withColumn(
+    parsed = spread(distinct_messages(picked), source=picked).withColumn(
         "payload", J.as_object(J.parse(F.col("body")))
     )
     if objects_only:
