@@ -275,11 +275,9 @@ def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
 def with_new_ids(table: DataFrame, rows: DataFrame, order_col: str = "seq") -> DataFrame:
     """Give appended rows ids after the table's current maximum, in ``order_col``
     order. The numbering is distributed (see ``with_position``)."""
-    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
+    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).scalar()
     numbered = with_position(rows, [F.col(order_col).asc()], "_n")
-    return numbered.crossJoin(top).withColumn("id", F.col("_max_id") + F.col("_n")).drop(
-        "_max_id", "_n"
-    )
+    return numbered.withColumn("id", top + F.col("_n")).drop("_n")
 
 
 # Column defaults applied when rows are appended without them.
@@ -423,15 +421,13 @@ def new_members(valid: DataFrame, members: DataFrame) -> DataFrame:
 def set_cash_box(kaha: DataFrame, changes: DataFrame) -> DataFrame:
     """Every cash-box row takes the amount of the latest change (by seq); with
     no changes the table is unchanged. ``changes``: seq, amount."""
-    latest = changes.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.col("amount"), F.col("seq")).alias("_amount"),
-    )
-    return kaha.crossJoin(latest).select(
+    count = changes.agg(F.count(F.lit(1))).scalar()
+    latest = changes.agg(F.max_by(F.col("amount"), F.col("seq"))).scalar()
+    return kaha.select(
         *[c for c in kaha.columns if c != "amount"],
-        F.when(F.col("_n") > 0, F.col("_amount")).otherwise(F.col("amount"))
+        F.when(count > 0, latest).otherwise(F.col("amount"))
         .cast(kaha.schema["amount"].dataType).alias("amount"),
-        (F.col("_n") > 0).alias("changed"),
+        (count > 0).alias("changed"),
     )
 
 

@@ -93,9 +93,9 @@ def expenses_by_payer(expenses: DataFrame, paid_by: str | None = None) -> DataFr
     )
     owed = rows.agg(
         M.total_where(F.col("credit").eqNullSafe(True), F.col("amount")).alias("outstanding")
-    )
+    ).scalar()
     listed = with_position(rows, credit_order())
-    return listed.crossJoin(owed).select(*LISTED, "outstanding")
+    return listed.select(*LISTED, owed.alias("outstanding"))
 
 
 def expenses_in_range(expenses: DataFrame, start=None, end=None,

@@ -160,10 +160,10 @@ def day_summary(sales: DataFrame, expenses: DataFrame, day) -> DataFrame:
         expenses,
         (F.col("date") == D.date_literal(d)) & ~F.col("credit").eqNullSafe(True),
         "expenses",
-    )
-    return day_sales.crossJoin(spent).select(
-        "income", "expenses",
-        (F.col("income") - F.col("expenses")).cast(M.TOTALS).alias("net"),
+    ).scalar()
+    return day_sales.select(
+        "income", spent.alias("expenses"),
+        (F.col("income") - spent).cast(M.TOTALS).alias("net"),
         "computer", "ps4", "food_and_drinks", "credit", "cash", "gcash",
     )
 
@@ -178,10 +178,10 @@ def overall_summary(sales: DataFrame, expenses: DataFrame) -> DataFrame:
         M.total_or_zero(F.col("subtotal")).alias("food_and_drinks"),
         F.count(F.lit(1)).alias("records"),
     )
-    spent = _expense_sum(expenses, F.col("credit") == F.lit(False), "expenses")
-    return totals.crossJoin(spent).select(
-        "income", "credit", "computer", "ps4", "food_and_drinks", "expenses",
-        (F.col("income") - F.col("expenses")).cast(M.TOTALS).alias("net"),
+    spent = _expense_sum(expenses, F.col("credit") == F.lit(False), "expenses").scalar()
+    return totals.select(
+        "income", "credit", "computer", "ps4", "food_and_drinks", spent.alias("expenses"),
+        (F.col("income") - spent).cast(M.TOTALS).alias("net"),
         "records",
     )
 
@@ -203,10 +203,10 @@ def range_summary(sales: DataFrame, expenses: DataFrame, start=None, end=None,
     in_range = D.date_in_days(F.col("date"), start, end)
     if in_range is not None:
         predicate = predicate & in_range
-    spent = _expense_sum(expenses, predicate, "expenses")
-    return totals.crossJoin(spent).select(
-        "income", "expenses",
-        (F.col("income") - F.col("expenses")).cast(M.TOTALS).alias("net"),
+    spent = _expense_sum(expenses, predicate, "expenses").scalar()
+    return totals.select(
+        "income", spent.alias("expenses"),
+        (F.col("income") - spent).cast(M.TOTALS).alias("net"),
         "computer", "food_and_drinks", "credit",
     )
 
