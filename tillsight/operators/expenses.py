@@ -105,3 +105,20 @@ def expenses_in_range(expenses: DataFrame, start=None, end=None,
     )
     listed = with_position(rows, [F.col("date").desc_nulls_last(), F.col("id").desc()])
     return listed.select(*LISTED)
+
+
+def expense_payer_mix(expenses: DataFrame) -> DataFrame:
+    """Per expense month (from the date) and exact payer: paid, unpaid and
+    unknown-credit totals and the number of expenses. Rows without a date are
+    left out."""
+    credit = F.col("credit")
+    return (
+        expenses.filter(F.col("date").isNotNull())
+        .groupBy(F.date_format("date", "yyyy-MM").alias("month"), F.col("paid_by"))
+        .agg(
+            M.total_where(credit.eqNullSafe(False), F.col("amount")).alias("paid"),
+            M.total_where(credit.eqNullSafe(True), F.col("amount")).alias("unpaid"),
+            M.total_where(credit.isNull(), F.col("amount")).alias("unknown"),
+            F.count(F.lit(1)).alias("expenses"),
+        )
+    )

@@ -318,3 +318,8 @@ def sales_report(spark: SparkSession, root: str, page: int = 1, limit: int = 10,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def expense_payer_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly paid, unpaid and unknown-credit expense totals per payer."""
+    return E.expense_payer_mix(ShopTables(spark, root).expenses)

@@ -209,6 +209,22 @@ def route_commands(spark: SparkSession, root: str) -> DataFrame:
     return _route(ShopTables(spark, root).commands)
 
 
+def rejected_stock_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Stock movements the ledger skips, with the reason: an unknown kind, a
+    missing quantity or a negative one."""
+    moves = ShopTables(spark, root).stock_moves
+    return L.validate_moves(moves).filter(F.col("reject_reason").isNotNull()).select(
+        "seq", "item", "kind", "quantity", "reject_reason")
+
+
+def rejected_sale_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """addSales messages that ingestion quarantines, with the first failing
+    check: not a JSON object, an amount that is not a number, or a basket line
+    without a whole quantity."""
+    payloads = I.parse_sale_payloads(ShopTables(spark, root).commands)
+    return payloads.filter(F.col("reject_reason").isNotNull()).select("seq", "reject_reason")
+
+
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return L.stock_ledger(t.stock_moves, t.inventory)
