@@ -28,12 +28,23 @@ def _where(df: DataFrame, predicate: Column | None) -> DataFrame:
     return df if predicate is None else df.filter(predicate)
 
 
+def _month_pruned(sales: DataFrame, start, end) -> DataFrame:
+    """On a month-partitioned snapshot (a ``month`` column), add the months the
+    days fall in, so whole partitions are skipped before any file is opened."""
+    bounds = D.day_bounds(start, end)
+    if bounds is None or "month" not in sales.columns:
+        return sales
+    lo, hi = bounds
+    return sales.filter(F.col("month").between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m")))
+
+
 def sales_on_day_rows(sales: DataFrame, day) -> DataFrame:
-    return sales.filter(D.on_day(F.col("datetime"), day))
+    return _month_pruned(sales, day, day).filter(D.on_day(F.col("datetime"), day))
 
 
 def sales_in_days(sales: DataFrame, start=None, end=None) -> DataFrame:
-    return _where(sales, D.wall_time_in_days(F.col("datetime"), start, end))
+    return _where(_month_pruned(sales, start, end),
+                  D.wall_time_in_days(F.col("datetime"), start, end))
 
 
 # ----------------------------------------------------------------- aggregates
