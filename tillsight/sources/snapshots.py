@@ -35,6 +35,13 @@ def export_sales(sales: DataFrame, path: str) -> None:
     export_table(with_month(sales), path, SNAPSHOT_MONTH)
 
 
+def export_expenses(expenses: DataFrame, path: str) -> None:
+    """Expenses partitioned by the month of their date (the stored ``month``
+    text may be free-form, so the partition is derived from ``date``)."""
+    export_table(expenses.withColumn("expense_month", F.date_format(F.col("date"), "yyyy-MM")),
+                 path, "expense_month")
+
+
 def read_sales_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a sales snapshot back with the stored schema plus ``month``.
     A null month is stored in Spark's default partition and reads back as null."""

@@ -197,3 +197,24 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
             value = defaults.get(field.name)
             columns.append(F.lit(value).cast(field.dataType).alias(field.name))
     return df.select(*columns)
+
+
+def load_jdbc_table(spark: SparkSession, url: str, name: str,
+                    properties: dict[str, str] | None = None, num_partitions: int = 64,
+                    bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Read one shop table from a database over JDBC, conformed to its schema.
+
+    The caller supplies the JDBC driver on the classpath and the connection
+    properties. With ``bounds`` (lowest and highest id), the read is split into
+    ``num_partitions`` id ranges that run in parallel; without them it is a
+    single query. Columns are cast to the schema, and absent ones are added
+    as for older snapshots.
+    """
+    props = dict(properties or {})
+    if bounds is not None:
+        df = spark.read.jdbc(url, name, column="id", lowerBound=bounds[0],
+                             upperBound=bounds[1], numPartitions=num_partitions,
+                             properties=props)
+    else:
+        df = spark.read.jdbc(url, name, properties=props)
+    return conform_table(df, name)
