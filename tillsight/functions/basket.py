@@ -50,6 +50,30 @@ def counted_lines(sales: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def counted_lines_marked(sales: DataFrame, *keep: str) -> DataFrame:
+    """Counted lines (product and quantity present) with ``first_in_sale``: true
+    on the first counted line of each product within its sale.
+
+    The flag is computed per sale row before the explode, so counting distinct
+    sales per product needs no extra shuffle by sale id. The per-sale arrays
+    are built in separate projection steps so each is computed once.
+    """
+    elements = basket_elements(F.col("orders_json"))
+    typed = F.transform(elements, lambda el: F.when(
+        J.is_object(el),
+        F.struct(J.any_text(J.member(el, "product")).alias("product"),
+                 J.whole(J.member(el, "quantity")).alias("quantity"))))
+    counted = spread(sales).select(*keep, F.filter(
+        typed, lambda line: line["product"].isNotNull() & line["quantity"].isNotNull()
+    ).alias("_lines"))
+    named = counted.select(*keep, "_lines",
+                           F.transform("_lines", lambda line: line["product"]).alias("_names"))
+    marked = F.transform("_lines", lambda line, i: F.struct(
+        line["product"].alias("product"), line["quantity"].alias("quantity"),
+        (F.array_position(F.col("_names"), line["product"]) == i + 1).alias("first_in_sale")))
+    return named.select(*keep, F.inline(marked))
+
+
 def basket_quantity(orders_json: Column) -> Column:
     """Sum of the whole-number quantities of a basket's object elements, computed
     per row with a higher-order function (no explode, no shuffle); null when there

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import dates as D
 from tillsight.functions import money as M
-from tillsight.functions.basket import basket_quantity, counted_lines
+from tillsight.functions.basket import basket_quantity, counted_lines, counted_lines_marked
 from tillsight.functions.joins import null_safe_left_join
 from tillsight.functions.ordering import page, top_k, with_position
 from tillsight.functions.partitioning import spread
@@ -259,15 +259,15 @@ def most_ordered_on_day(sales: DataFrame, day, k: int = 10) -> DataFrame:
 
 def product_daily_quantities(sales: DataFrame) -> DataFrame:
     """Quantity and number of distinct sales per business day and product."""
-    lines = counted_lines(
+    lines = counted_lines_marked(
         sales.filter(F.col("datetime").isNotNull())
-        .select("id", D.business_day(F.col("datetime")).alias("date"), "orders_json"),
-        "id", "date",
+        .select(D.business_day(F.col("datetime")).alias("date"), "orders_json"),
+        "date",
     )
-    per_sale = lines.groupBy("date", "product", "id").agg(F.sum("quantity").alias("q"))
-    return per_sale.groupBy("date", "product").agg(
-        F.sum("q").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).alias("sales"),
+    # One aggregate: each sale counts once per product through its first line.
+    return lines.groupBy("date", "product").agg(
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.count_if("first_in_sale").alias("sales"),
     )
 
 
