@@ -11,9 +11,15 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (file sizes scaled by projections)."""
+    """Catalyst's size estimate of the analyzed plan.
+
+    Without column statistics the estimate starts from the input files' sizes
+    and is never reduced by filters, so it is an upper bound on the data the
+    plan produces. The analyzed plan is used, not the optimized one, so the
+    check costs no optimizer run; its estimate is the larger of the two.
+    """
     try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        stats = df._jdf.queryExecution().analyzed().stats()
         return int(str(stats.sizeInBytes()))
     except Exception:
         return 1 << 62

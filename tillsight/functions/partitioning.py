@@ -27,7 +27,7 @@ _NODE = re.compile(r"^[\s:+\-!|]*([A-Za-z]+)")
 
 
 def _shuffles(df: DataFrame) -> bool:
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    plan = df._jdf.queryExecution().analyzed().toString()
     for line in plan.splitlines():
         match = _NODE.match(line)
         if match and match.group(1) in _SHUFFLING:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillsight.functions import json as J
 from tillsight.functions import money as M
 from tillsight.functions.joins import broadcast_if_small, latest_by
-from tillsight.functions.ordering import with_position
 from tillsight.sources.commands import messages, nested
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
@@ -273,11 +272,12 @@ def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- appends
 
 def with_new_ids(table: DataFrame, rows: DataFrame, order_col: str = "seq") -> DataFrame:
-    """Give appended rows ids after the table's current maximum, in ``order_col``
-    order. The numbering is distributed (see ``with_position``)."""
+    """Give appended rows new unique ids above the table's current maximum:
+    ``max(id) + order_col``. The order column (a command's seq) is unique and
+    positive, so the ids are unique and keep arrival order without numbering
+    the rows in one place; gaps are allowed."""
     top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).scalar()
-    numbered = with_position(rows, [F.col(order_col).asc()], "_n")
-    return numbered.withColumn("id", top + F.col("_n")).drop("_n")
+    return rows.withColumn("id", (top + F.col(order_col)).cast("bigint"))
 
 
 # Column defaults applied when rows are appended without them.

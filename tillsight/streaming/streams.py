@@ -297,48 +297,45 @@ def stream_stock_levels(spark: SparkSession, root: str, state_dir: str | None =
 
 # ------------------------------------------------------- outstanding credit
 
-EXPENSE_STATE = ("id bigint, amount decimal(10,2), credit boolean, from_log boolean")
+UNPAID_STATE = "id bigint, amount decimal(10,2), from_log boolean"
 
 
 def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | None = None,
                               source_root: str | None = None) -> DataFrame:
     """Unpaid total and count as addExpenses and payExpense messages arrive.
 
-    The state is the expenses table itself, one snapshot folder per batch:
-    added expenses are appended (credit true only if sent as true) and
-    payments set credit false on stored expenses with a matching id.
+    Payments only ever clear credit, so the state is just the unpaid expenses
+    (one folder per batch): stored expenses with credit true to start with,
+    minus those a payment matches, plus added expenses sent with credit true.
+    Payments match stored expenses by id.
     """
     dirs = StreamDirs(spark, "stream-outstanding-credit", state_dir)
-    snapshots = f"{dirs.out}/expenses"
-    stored = load_table(spark, root, "expenses").select(
-        "id", "amount", "credit", F.lit(False).alias("from_log"))
+    snapshots = f"{dirs.out}/unpaid"
+    stored = load_table(spark, root, "expenses").filter(F.col("credit").eqNullSafe(True)).select(
+        "id", "amount", F.lit(False).alias("from_log"))
     stream = table_stream(spark, source_root or root, "commands").filter(
         F.col("action").isin("addExpenses", "payExpense"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = read_batches(spark, snapshots, EXPENSE_STATE)
-        last = done.filter(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
-        state = stored if last is None else done.filter(F.col(BATCH_COLUMN) == last).drop(
+    def current(before: int) -> DataFrame:
+        done = read_batches(spark, snapshots, UNPAID_STATE)
+        last = done.filter(F.col(BATCH_COLUMN) < before).agg(F.max(BATCH_COLUMN)).first()[0]
+        return stored if last is None else done.filter(F.col(BATCH_COLUMN) == last).drop(
             BATCH_COLUMN)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state = current(batch_id)
         msgs = distinct_messages(batch)
-        added = X.expense_additions(msgs).select(
-            F.lit(None).cast("bigint").alias("id"), "amount",
-            F.col("credit").eqNullSafe(True).alias("credit"), F.lit(True).alias("from_log"),
-        )
-        pays = X.expense_payments(msgs).select("id", F.lit(True).alias("_paid"))
-        settled = state.join(pays, "id", "left").select(
-            "id", "amount",
-            F.when(F.col("_paid").isNotNull() & ~F.col("from_log"), F.lit(False))
-            .otherwise(F.col("credit")).alias("credit"),
-            "from_log",
-        )
-        write_batch(settled.unionByName(added), snapshots, batch_id)
+        added = X.expense_additions(msgs).filter(F.col("credit").eqNullSafe(True)).select(
+            F.lit(None).cast("bigint").alias("id"), "amount", F.lit(True).alias("from_log"))
+        paid = X.payment_rows(msgs).select("id").distinct()
+        # Payments clear stored expenses only; added ones stay until the end.
+        stored_left = state.filter(~F.col("from_log")).join(
+            broadcast_if_small(paid), "id", "left_anti")
+        from_log = state.filter(F.col("from_log"))
+        write_batch(stored_left.unionByName(from_log).unionByName(added), snapshots, batch_id)
 
     run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
-    done = read_batches(spark, snapshots, EXPENSE_STATE)
-    last = done.agg(F.max(BATCH_COLUMN)).first()[0]
-    final = stored if last is None else done.filter(F.col(BATCH_COLUMN) == last)
-    return final.filter(F.col("credit").eqNullSafe(True)).agg(
+    return current(1 << 62).agg(
         M.total_or_zero(F.col("amount")).alias("total_credit"),
         F.count(F.lit(1)).alias("credit_count"),
     )
@@ -349,48 +346,70 @@ def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | N
 STATE_TABLES = ("shop_sales", "members", "expenses", "products", "foods", "beverage",
                 "inventory")
 
-
-def apply_commands(tables: dict[str, DataFrame], commands: DataFrame) -> dict[str, DataFrame]:
-    """Apply one batch of commands to table snapshots, returning the next ones."""
+# The actions that can change each table.
+TABLE_ACTIONS = {
+    "shop_sales": ("addSales", "updateSales", "editSalesLoad"),
+    "members": ("addMember",),
+    "expenses": ("addExpenses", "payExpense"),
+    "products": ("editProduct", "addProductStocks", "addProduct"),
+    "foods": ("editFood", "addFoodStock", "addFood"),
+    "beverage": ("editBeverage", "addBeverageStock", "addBeverage"),
+    "inventory": ("addStock", "addInventory"),
+}
+CATALOG_TABLE = {"product": "products", "food": "foods", "beverage": "beverage",
+                 "inventory": "inventory"}
+
+
+def apply_commands(tables: dict[str, DataFrame], commands: DataFrame,
+                   touched: set[str] | None = None) -> dict[str, DataFrame]:
+    """Apply one batch of commands to table snapshots and return the next
+    snapshots of the tables in ``touched`` (all state tables by default)."""
+    touched = set(STATE_TABLES) if touched is None else touched
     t = dict(tables)
-    sales = I.ingest_sales(commands, t["shop_sales"])["sales"]
-    sales, _ = X.amend_sales(sales, commands)
-    sales, _ = X.amend_sales_load(sales.drop("amended"), commands)
-    t["shop_sales"] = sales.drop("amended")
-
-    valid = X.member_additions(commands).filter(F.col("reject_reason").isNull())
-    fresh = X.new_members(valid, t["members"])
-    t["members"] = t["members"].unionByName(
-        X.with_new_ids(t["members"], fresh).select(*t["members"].columns))
-
-    added = X.expense_additions(commands).select(
-        "seq", "expense", "month", "date", "amount", "mode_of_payment", "credit", "paid_by",
-        F.lit(None).cast("string").alias("settled_by"),
-        F.lit(None).cast("string").alias("image_path"),
-        F.lit(None).cast("timestamp").alias("date_settled"))
-    expenses = t["expenses"].unionByName(
-        X.with_new_ids(t["expenses"], added).select(*t["expenses"].columns))
-    expenses, _ = X.settle_expenses(expenses, commands)
-    t["expenses"] = expenses.drop("paid")
-
-    edited = X.update_catalog(commands, t["products"], t["foods"], t["beverage"])
-    t["products"] = edited["product"][0].drop("edited")
-    t["foods"] = edited["food"][0].drop("edited")
-    t["beverage"] = edited["beverage"][0].drop("edited")
-    stocked = X.set_stock(commands, t["inventory"], t["foods"], t["beverage"])
-    t["inventory"] = stocked["inventory"].drop("set")
-    t["foods"] = stocked["food"].drop("set")
-    t["beverage"] = stocked["beverage"].drop("set")
-    t["products"] = X.add_product_stock(commands, t["products"]).drop("received")
-    return t
+    out = {}
+    if "shop_sales" in touched:
+        sales = I.ingest_sales(commands, t["shop_sales"])["sales"]
+        sales, _ = X.amend_sales(sales, commands)
+        sales, _ = X.amend_sales_load(sales.drop("amended"), commands)
+        out["shop_sales"] = sales.drop("amended")
+    if "members" in touched:
+        valid = X.member_additions(commands).filter(F.col("reject_reason").isNull())
+        fresh = X.new_members(valid, t["members"])
+        out["members"] = X.append_rows(t["members"], fresh.drop("reject_reason"), "members")
+    if "expenses" in touched:
+        added = X.expense_additions(commands)
+        expenses = X.append_rows(t["expenses"], added, "expenses")
+        expenses, _ = X.settle_expenses(expenses, commands)
+        out["expenses"] = expenses.drop("paid")
+    catalog = {"products", "foods", "beverage", "inventory"} & touched
+    if catalog:
+        edited = X.update_catalog(commands, t["products"], t["foods"], t["beverage"])
+        products = edited["product"][0].drop("edited")
+        foods = edited["food"][0].drop("edited")
+        beverage = edited["beverage"][0].drop("edited")
+        stocked = X.set_stock(commands, t["inventory"], foods, beverage)
+        nxt = {
+            "products": X.add_product_stock(commands, products).drop("received"),
+            "foods": stocked["food"].drop("set"),
+            "beverage": stocked["beverage"].drop("set"),
+            "inventory": stocked["inventory"].drop("set"),
+        }
+        additions = X.catalog_additions(commands).filter(F.col("reject_reason").isNull())
+        for kind, name in CATALOG_TABLE.items():
+            rows = additions.filter(F.col("kind") == kind).drop("kind", "reject_reason")
+            nxt[name] = X.append_rows(nxt[name], rows.withColumn(
+                "created_at", F.col("ts").cast("timestamp_ntz")).drop("ts"), name)
+        out.update({name: nxt[name] for name in catalog})
+    return out
 
 
 def stream_table_state(spark: SparkSession, root: str, state_dir: str | None = None,
                        source_root: str | None = None) -> DataFrame:
     """Keep sales, members, expenses and catalog tables current from the command
     log, starting from the stored snapshots. Each micro-batch writes the next
-    snapshot of every table to its own batch folder. Returns one row per table
-    with its final row count."""
+    snapshot of the tables its actions touch to its own batch folder; the
+    others keep their latest folder. Returns one row per table with its final
+    row count."""
     dirs = StreamDirs(spark, "stream-table-state", state_dir)
     initial = {name: load_table(spark, root, name) for name in STATE_TABLES}
 
@@ -404,8 +423,13 @@ def stream_table_state(spark: SparkSession, root: str, state_dir: str | None = N
         return done.filter(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The distinct actions of a batch: at most one row per known action.
+        actions = {r[0] for r in batch.select("action").distinct().collect()}
+        touched = {name for name, acts in TABLE_ACTIONS.items() if actions & set(acts)}
+        if not touched:
+            return
         tables = {name: current(name, batch_id) for name in STATE_TABLES}
-        nxt = apply_commands(tables, distinct_messages(batch))
+        nxt = apply_commands(tables, distinct_messages(batch), touched)
         for name, df in nxt.items():
             write_batch(df.select(*SCHEMAS[name].fieldNames()), f"{dirs.out}/{name}", batch_id)
 
