@@ -347,3 +347,28 @@ def test_dashboard_sections_agree_with_their_queries(spark, small):
     best = board.filter("section = 'best_day'").first()
     assert best["date"] == reports.best_and_worst_day(spark, small).filter(
         "which = 'best'").first()["date"]
+
+
+def _resumed_equals_one_run(spark, root, job, table, split_key):
+    rows = load_table(spark, root, table).orderBy(split_key).collect()
+    src = tempfile.mkdtemp(prefix="tillsight-resume-src-")
+    state = tempfile.mkdtemp(prefix="tillsight-resume-state-")
+    half = len(rows) // 2
+    _write([r.asDict() for r in rows[:half]], SCHEMAS[table], os.path.join(src, f"{table}-1.parquet"))
+    job(spark, root, state_dir=state, source_root=src).count()
+    _write([r.asDict() for r in rows[half:]], SCHEMAS[table], os.path.join(src, f"{table}-2.parquet"))
+    resumed = job(spark, root, state_dir=state, source_root=src)
+    once = job(spark, root)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_new_sales_stream_resumes_to_the_one_run_result(spark, odd):
+    _resumed_equals_one_run(spark, odd, streams.stream_new_sales, "commands", "seq")
+
+
+def test_outstanding_credit_stream_resumes_to_the_one_run_result(spark, odd):
+    _resumed_equals_one_run(spark, odd, streams.stream_outstanding_credit, "commands", "seq")
+
+
+def test_member_totals_stream_resumes_to_the_one_run_result(spark, small):
+    _resumed_equals_one_run(spark, small, streams.stream_member_totals, "shop_sales", "id")
