@@ -372,3 +372,20 @@ def test_outstanding_credit_stream_resumes_to_the_one_run_result(spark, odd):
 
 def test_member_totals_stream_resumes_to_the_one_run_result(spark, small):
     _resumed_equals_one_run(spark, small, streams.stream_member_totals, "shop_sales", "id")
+
+
+def test_table_state_stream_counts_agree_with_the_batch_jobs(spark, small):
+    from tillsight.operators import changes as X
+    from tillsight.plans import shop
+
+    counts = {r["table_name"]: r["rows"] for r in streams.stream_table_state(spark, small).collect()}
+    stored = {name: load_table(spark, small, name).count() for name in counts}
+    commands = load_table(spark, small, "commands")
+    assert counts["shop_sales"] == stored["shop_sales"] + shop.ingest_sales(spark, small).count()
+    assert counts["members"] == stored["members"] + shop.add_members(spark, small).count()
+    assert counts["expenses"] == stored["expenses"] + shop.add_expenses(spark, small).count()
+    additions = X.catalog_additions(commands).filter(F.col("reject_reason").isNull())
+    for kind, table in (("product", "products"), ("food", "foods"), ("beverage", "beverage"),
+                        ("inventory", "inventory")):
+        added = additions.filter(F.col("kind") == kind).count()
+        assert counts[table] == stored[table] + added
