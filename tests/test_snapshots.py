@@ -47,3 +47,25 @@ def test_writing_into_the_folder_being_read_is_refused(spark, small):
 
     with pytest.raises(ValueError):
         W.write_settle_expenses(spark, small, small)
+
+
+def test_depletion_refresh_and_delete_jobs_write_their_tables(spark, small):
+    from tillsight.operators import catalog as C
+
+    out = tempfile.mkdtemp(prefix="tillsight-deplete-")
+    W.write_depletions(spark, small, out, batch=small)
+    t = ShopTables(spark, out, base=small)
+    src = ShopTables(spark, small)
+    lines = C.classify_order_lines(src.sales, src.products, src.foods, src.beverage)
+    want = C.deplete_supplies(src.inventory, C.sale_consumption(lines)).drop("used")
+    assert t.inventory.exceptAll(want.select(*t.inventory.columns)).count() == 0
+
+    refreshed = tempfile.mkdtemp(prefix="tillsight-refresh-")
+    W.write_refresh_members(spark, small, refreshed)
+    assert ShopTables(spark, refreshed, base=small).members.count() == src.members.count()
+
+    deleted = tempfile.mkdtemp(prefix="tillsight-delete-")
+    W.write_delete_members(spark, small, deleted, ids=[1, 1, 2, 999_999_999])
+    left = ShopTables(spark, deleted, base=small)
+    assert left.members.filter(F.col("id").isin(1, 2)).count() == 0
+    assert left.sales.count() == src.sales.count()

@@ -5,6 +5,7 @@
     python -m tillsight run daily_profit /data/shop --param start=2025-01-01 --param end=2025-01-31 \\
         --out /data/reports/daily_profit
     python -m tillsight write ingest_sales /data/shop /data/shop-next
+    python -m tillsight write delete_members /data/shop /data/shop-next --param ids=4,9
 
 ``run`` executes a report, table-change, stream or audit job and shows its rows
 or writes them as Parquet; ``write`` runs a snapshot job that persists the next
@@ -44,11 +45,17 @@ def _writers() -> dict:
             if name.startswith("write_") and name != "write_tables" and inspect.isfunction(fn)}
 
 
+def _value(text: str):
+    if "," in text and all(part.strip().lstrip("-").isdigit() for part in text.split(",")):
+        return [int(part) for part in text.split(",")]
+    return int(text) if text.lstrip("-").isdigit() else text
+
+
 def _params(pairs: list[str]) -> dict:
     out = {}
     for pair in pairs:
         key, _, value = pair.partition("=")
-        out[key] = int(value) if value.lstrip("-").isdigit() else value
+        out[key] = _value(value)
     return out
 
 
@@ -67,6 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     write.add_argument("root")
     write.add_argument("out")
     write.add_argument("--base")
+    write.add_argument("--param", action="append", default=[], help="name=value")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -83,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
     else:
-        _writers()[args.job](spark, args.root, args.out, base=args.base)
+        _writers()[args.job](spark, args.root, args.out, base=args.base, **_params(args.param))
     return 0
 
 

@@ -213,3 +213,34 @@ def write_merge_members(spark: SparkSession, root: str, out: str,
         "members": members.select(*t.members.columns),
         "rejected_merge_pairs": rejected,
     })
+
+
+def write_refresh_members(spark: SparkSession, root: str, out: str,
+                          base: str | None = None) -> None:
+    """Recompute member lifetime totals from all sales. Writes members."""
+    t = _tables(spark, root, out, base)
+    write_tables(out, {
+        "members": MB.refresh_members(t.members, t.sales).select(*t.members.columns),
+    })
+
+
+def write_delete_members(spark: SparkSession, root: str, out: str, ids: list[int],
+                         base: str | None = None) -> None:
+    """Delete members by id; sales are untouched. Writes members."""
+    t = _tables(spark, root, out, base)
+    wanted = spark.createDataFrame([(int(i),) for i in ids], "id bigint")
+    write_tables(out, {"members": MB.delete_by_ids(t.members, wanted)})
+
+
+def write_depletions(spark: SparkSession, root: str, out: str, batch: str,
+                     base: str | None = None) -> None:
+    """Lower supply and beverage stock for a batch of sales (a folder holding a
+    ``shop_sales`` table). Writes inventory and beverage."""
+    t = _tables(spark, root, out, base)
+    sales = ShopTables(spark, batch).sales
+    lines = C.classify_order_lines(sales, t.products, t.foods, t.beverage)
+    write_tables(out, {
+        "inventory": C.deplete_supplies(t.inventory, C.sale_consumption(lines))
+        .select(*t.inventory.columns),
+        "beverage": C.deplete_beverages(t.beverage, lines).select(*t.beverage.columns),
+    })
