@@ -389,3 +389,35 @@ def test_table_state_stream_counts_agree_with_the_batch_jobs(spark, small):
                         ("inventory", "inventory")):
         added = additions.filter(F.col("kind") == kind).count()
         assert counts[table] == stored[table] + added
+
+
+def test_daily_totals_with_a_generous_delay_equal_the_unbounded_stream(spark, small):
+    bounded = streams.stream_daily_totals(spark, small, delay="100000 days")
+    unbounded = streams.stream_daily_totals(spark, small)
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, unbounded.collect()))
+
+
+def test_shop_instant_is_the_manila_wall_time(spark):
+    from tillsight.functions.dates import shop_instant
+
+    row = spark.createDataFrame([(dt.datetime(2024, 1, 2, 0, 0, 0),)], "w timestamp_ntz") \
+        .select(F.unix_seconds(shop_instant(F.col("w"))).alias("s")).first()
+    assert row["s"] == int(dt.datetime(2024, 1, 1, 16, 0, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_daily_totals_with_a_short_delay_drop_late_days(spark, small):
+    sales = load_table(spark, small, "shop_sales").filter("datetime IS NOT NULL")
+    recent = sales.filter("datetime >= TIMESTAMP_NTZ'2025-06-01 00:00:00'").collect()
+    old = sales.filter("datetime < TIMESTAMP_NTZ'2024-01-01 00:00:00'").collect()
+    src = tempfile.mkdtemp(prefix="tillsight-late-src-")
+    state = tempfile.mkdtemp(prefix="tillsight-late-state-")
+    _write([], SCHEMAS["expenses"], os.path.join(src, "expenses-1.parquet"))
+    _write([r.asDict() for r in recent], SCHEMAS["shop_sales"], os.path.join(src, "shop_sales-1.parquet"))
+    streams.stream_daily_totals(spark, small, state_dir=state, source_root=src, delay="1 day").count()
+    _write([r.asDict() for r in old], SCHEMAS["shop_sales"], os.path.join(src, "shop_sales-2.parquet"))
+    bounded = streams.stream_daily_totals(spark, small, state_dir=state, source_root=src,
+                                          delay="1 day")
+    days = {r["date"] for r in bounded.collect()}
+    assert days and min(days) >= dt.date(2025, 6, 1)
+    unbounded = streams.stream_daily_totals(spark, small, source_root=src)
+    assert min(r["date"] for r in unbounded.collect()) < dt.date(2024, 1, 1)

@@ -71,3 +71,15 @@ def date_in_days(date_col: Column, start, end) -> Column | None:
         return None
     lo, hi = bounds
     return date_col.between(date_literal(lo), date_literal(hi))
+
+
+SHOP_TIME_ZONE = "Asia/Manila"
+
+
+def shop_instant(wall_time: Column) -> Column:
+    """A shop wall time (TIMESTAMP_NTZ) as the instant it denotes (TIMESTAMP),
+    built from its fields in the shop's zone, so the session zone plays no part."""
+    seconds = F.second(wall_time) + F.lit(0)
+    return F.make_timestamp(F.year(wall_time), F.month(wall_time), F.dayofmonth(wall_time),
+                            F.hour(wall_time), F.minute(wall_time), seconds,
+                            F.lit(SHOP_TIME_ZONE))

@@ -209,11 +209,14 @@ DAILY_SCHEMA = "date date, total_sales decimal(20,2), total_expenses decimal(20,
 
 
 def stream_daily_totals(spark: SparkSession, root: str, state_dir: str | None = None,
-                        source_root: str | None = None) -> DataFrame:
+                        source_root: str | None = None, delay: str | None = None) -> DataFrame:
     """Running sales and expense totals per shop day from two streams.
 
-    The day is a plain grouping key, so no row is dropped for arriving late;
-    the state holds one row per day.
+    By default the day is a plain grouping key: no row is dropped for arriving
+    late, and the state holds one row per day. With ``delay`` (for example
+    ``"2 days"``), rows carry their event instant with a watermark and are
+    grouped by the shop-day window as well, so days older than the watermark
+    leave the state and rows later than ``delay`` are dropped.
     """
     dirs = StreamDirs(spark, "stream-daily-totals", state_dir)
     src = source_root or root
@@ -226,10 +229,17 @@ def stream_daily_totals(spark: SparkSession, root: str, state_dir: str | None =
         "date", F.lit(None).cast(M.TOTALS).alias("sales"),
         F.col("amount").cast(M.TOTALS).alias("spent"),
     )
-    per_day = sales.unionByName(spent).groupBy("date").agg(
+    rows = sales.unionByName(spent)
+    keys = [F.col("date")]
+    if delay is not None:
+        midnight = F.col("date").cast("timestamp_ntz")
+        rows = rows.withColumn("event", D.shop_instant(midnight)).withWatermark("event", delay)
+        # A one-day window starting at the shop's midnight (UTC+8, so 16:00 UTC).
+        keys.append(F.window("event", "1 day", "1 day", "16 hours"))
+    per_day = rows.groupBy(*keys).agg(
         M.total_or_zero(F.col("sales")).alias("total_sales"),
         M.total_or_zero(F.col("spent")).alias("total_expenses"),
-    )
+    ).select("date", "total_sales", "total_expenses")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, dirs.out, batch_id)
