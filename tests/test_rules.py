@@ -421,3 +421,12 @@ def test_daily_totals_with_a_short_delay_drop_late_days(spark, small):
     assert days and min(days) >= dt.date(2025, 6, 1)
     unbounded = streams.stream_daily_totals(spark, small, source_root=src)
     assert min(r["date"] for r in unbounded.collect()) < dt.date(2024, 1, 1)
+
+
+def test_new_sales_within_a_delay_keep_one_sale_per_id(spark, odd):
+    bounded = streams.stream_new_sales(spark, odd, delay="100000 days")
+    exact = streams.stream_new_sales(spark, odd)
+    ids = [r["transactionid"] for r in bounded.collect() if r["transactionid"] is not None]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r["transactionid"] for r in exact.collect() if r["transactionid"]}
+    assert bounded.count() == exact.count()

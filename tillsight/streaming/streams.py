@@ -127,9 +127,17 @@ def _new_sales_batch(spark: SparkSession, root: str, out: str):
 
 
 def stream_new_sales(spark: SparkSession, root: str, state_dir: str | None = None,
-                     source_root: str | None = None) -> DataFrame:
+                     source_root: str | None = None, delay: str | None = None) -> DataFrame:
     """Accepted addSales messages, one per transaction id (first seq wins); a null
-    transaction id never matches; nothing is dropped for lateness."""
+    transaction id never matches; nothing is dropped for lateness.
+
+    With ``delay`` the check uses Spark's state store instead: a watermark on
+    the send instant and ``dropDuplicatesWithinWatermark`` on the transaction
+    id, so state holds only ids seen within ``delay``. A retry later than that
+    is accepted again, and within one micro-batch an arbitrary copy is kept.
+    """
+    if delay is not None:
+        return _new_sales_within(spark, root, state_dir, source_root, delay)
     dirs = StreamDirs(spark, "stream-new-sales", state_dir)
     stream = table_stream(spark, source_root or root, "commands")
     run(stream.writeStream.foreachBatch(_new_sales_batch(spark, root, dirs.out)), dirs.checkpoint)
@@ -164,6 +172,41 @@ def stream_route_commands(spark: SparkSession, root: str, state_dir: str | None
     return read_batches(spark, routed_out, ROUTED_SCHEMA).drop(BATCH_COLUMN)
 
 
+def _new_sales_within(spark: SparkSession, root: str, state_dir: str | None,
+                      source_root: str | None, delay: str) -> DataFrame:
+    dirs = StreamDirs(spark, "stream-new-sales-within", state_dir)
+    stored_ids = (load_table(spark, root, "shop_sales").select("transactionid")
+                  .filter(F.col("transactionid").isNotNull()).distinct())
+    p = F.col("payload")
+    rows = (
+        table_stream(spark, source_root or root, "commands")
+        .filter(F.col("action") == "addSales")
+        .withWatermark("ts", delay)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .withColumn("payload", J.as_object(J.parse(F.col("body"))))
+        .filter(p.isNotNull())
+        .select(
+            "seq", "ts",
+            J.text(J.member(p, "transactionid")).alias("transactionid"),
+            J.text(J.member(p, "customer")).alias("customer"),
+            M.cents(J.number(J.member(p, "total"))).alias("total"),
+            D.shop_wall_time(F.col("ts")).alias("datetime"),
+        )
+    )
+    # Null ids never match, so they bypass the deduplication.
+    keyed = rows.filter(F.col("transactionid").isNotNull()) \
+        .dropDuplicatesWithinWatermark(["transactionid"]) \
+        .join(stored_ids, "transactionid", "left_anti")
+    accepted = keyed.unionByName(rows.filter(F.col("transactionid").isNull()))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("seq", "transactionid", "customer", "total", "datetime"),
+                    dirs.out, batch_id)
+
+    run(accepted.writeStream.outputMode("append").foreachBatch(handle), dirs.checkpoint)
+    return read_batches(spark, dirs.out, NEW_SALE_SCHEMA).drop(BATCH_COLUMN)
+
+
 # ----------------------------------------------------------- member totals
 
 MEMBER_TOTALS_SCHEMA = ("id bigint, name string, total_load decimal(20,2), "
