@@ -430,3 +430,71 @@ def test_new_sales_within_a_delay_keep_one_sale_per_id(spark, odd):
     assert len(ids) == len(set(ids))
     assert set(ids) == {r["transactionid"] for r in exact.collect() if r["transactionid"]}
     assert bounded.count() == exact.count()
+
+
+def _reference_lines(text):
+    """Basket lines by the rules, in plain Python, for comparison."""
+    import json
+
+    try:
+        value = json.loads(text) if text is not None else None
+    except ValueError:
+        return []
+    if not isinstance(value, list):
+        return []
+    out = []
+    for i, el in enumerate(value):
+        if not isinstance(el, dict):
+            continue
+        product = el.get("product")
+        if product is not None and not isinstance(product, str):
+            product = json.dumps(product)
+        q = el.get("quantity")
+        if isinstance(q, bool) or q is None:
+            qty = None
+        elif isinstance(q, int):
+            qty = q
+        elif isinstance(q, float):
+            qty = int(q) if q.is_integer() else None
+        elif isinstance(q, str):
+            qty = int(q) if q.isascii() and q.isdigit() else None
+        else:
+            qty = None
+        out.append((i + 1, product, qty))
+    return out
+
+
+def test_basket_lines_match_a_plain_python_reading(spark):
+    import json
+
+    rng = random.Random(11)
+    quantities = [1, 2, 17, -3, 0, 2.0, 2.5, 1e2, "3", "03", " 4", "1.5", "x", True, None,
+                  [1], {"n": 1}]
+    products = ["Latte", "latte ", "Café", "", None, 5]
+
+    def element():
+        roll = rng.random()
+        if roll < 0.1:
+            return rng.choice([1, "text", None, [1, 2], True])
+        el = {}
+        if rng.random() < 0.9:
+            el["product"] = rng.choice(products)
+        if rng.random() < 0.9:
+            el["quantity"] = rng.choice(quantities)
+        if rng.random() < 0.2:
+            el["note"] = "less ice"
+        return el
+
+    rows = []
+    for i in range(600):
+        roll = rng.random()
+        if roll < 0.05:
+            text = rng.choice([None, "", "null", '"none"', "{}", "[1, 2", '{"product": "Tea"}'])
+        else:
+            text = json.dumps([element() for _ in range(rng.randint(0, 6))])
+        rows.append((i, text))
+    sales = spark.createDataFrame(rows, "id bigint, orders_json string")
+    got = sorted((r["id"], r["line_no"], r["product"], r["quantity"])
+                 for r in basket_lines(sales, "id").collect())
+    want = sorted((i, n, p, q) for i, text in rows for n, p, q in _reference_lines(text))
+    assert got == want
