@@ -498,3 +498,40 @@ def test_basket_lines_match_a_plain_python_reading(spark):
                  for r in basket_lines(sales, "id").collect())
     want = sorted((i, n, p, q) for i, text in rows for n, p, q in _reference_lines(text))
     assert got == want
+
+
+def _reference_balance(name, balance, is_number):
+    """A sheet row's balance by the rules, in plain Python (None when skipped)."""
+    import re as _re
+    from decimal import ROUND_HALF_UP
+
+    if name is None or name.strip() == "":
+        return None
+    if is_number and balance is not None:
+        try:
+            if Decimal(balance.strip()) == 0:
+                return None
+        except Exception:
+            pass
+    kept = _re.sub(r"[^0-9.\-]", "", balance or "")
+    match = _re.match(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)", kept)
+    if not match:
+        return None
+    return Decimal(match.group(0)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def test_balance_parsing_matches_a_plain_python_reading(spark):
+    rng = random.Random(5)
+    pieces = ["P", "₱", "Php.", " ", ",", "1", "23", ".", "-", "0", "5", "abc", "1.2.3", ".5",
+              "999", "-.25", "e3"]
+    rows = []
+    for i in range(500):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) if rng.random() > 0.05 \
+            else None
+        name = rng.choice(["Ana", "  ", "", None, "BEN"])
+        rows.append(("f.xlsx", i, name, text, rng.random() < 0.3))
+    df = spark.createDataFrame(rows, SCHEMAS["sheet_rows"])
+    got = {r["row_no"]: (r["balance_value"] if r["reject_reason"] is None else None)
+           for r in MB.clean_balances(df).collect()}
+    want = {row_no: _reference_balance(name, text, num) for _, row_no, name, text, num in rows}
+    assert got == want
