@@ -535,3 +535,25 @@ def test_balance_parsing_matches_a_plain_python_reading(spark):
            for r in MB.clean_balances(df).collect()}
     want = {row_no: _reference_balance(name, text, num) for _, row_no, name, text, num in rows}
     assert got == want
+
+
+def test_access_rules(spark):
+    from tillsight.operators.access import access_decisions, device_for_ip
+
+    # Made-up devices and addresses for the test.
+    whitelist = spark.createDataFrame(
+        [(1, "111", " 10.0.0.1 ", True, None), (2, " 222 ", "127.0.0.1", True, None),
+         (3, "333", "10.0.0.9", False, None), (4, "444", "10.0.0.1", True, None),
+         (5, "555", None, None, None)], SCHEMAS["whitelist"])
+    requests = spark.createDataFrame(
+        [(1, None, "10.0.0.1", "999"), (2, None, "::ffff:10.0.0.1", None),
+         (3, None, "::1", ""), (4, None, "10.0.0.9", None), (5, None, None, None),
+         (6, None, "10.0.0.1", " 111"), (7, None, "8.8.8.8", "222"), (7, None, "8.8.8.8", "222")],
+        SCHEMAS["access_log"])
+    got = {r["request_id"]: (r["key_kind"], r["allowed"])
+           for r in access_decisions(requests, whitelist).collect()}
+    assert got == {1: ("imei", False), 2: ("ip", True), 3: ("ip", True), 4: ("ip", False),
+                   5: ("ip", False), 6: ("imei", False), 7: ("imei", True)}
+    devices = {r["request_id"]: r["imei"] for r in device_for_ip(requests, whitelist).collect()}
+    assert devices[1] == "111" and devices[2] == "111" and devices[3] == " 222 "
+    assert devices[4] is None and devices[5] is None
