@@ -82,3 +82,23 @@ def test_day_reports_prune_months_of_a_partitioned_snapshot(spark, small):
     assert re.search(r"PartitionFilters: \[[^\]]*month", plan)
     flat = S.day_income(load_table(spark, small, "shop_sales"), day)
     assert report.first() == flat.first()
+
+
+def test_broadcast_needs_a_proven_size(spark):
+    from tillsight.functions.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(10).withColumnRenamed("id", "k")
+
+    def strategy(small_side):
+        return physical(big.join(small_side, "k"))
+
+    counted = broadcast_if_small(side, limit_bytes=0, max_rows=100)
+    assert "BroadcastHashJoin" in strategy(counted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        refused = broadcast_if_small(side, limit_bytes=0, max_rows=5)
+        assert "BroadcastHashJoin" not in strategy(refused)
+        assert "BroadcastHashJoin" in strategy(broadcast_if_small(side, limit_bytes=0, max_rows=100))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

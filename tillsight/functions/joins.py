@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Largest side we broadcast without hesitation. Catalog tables are far below it;
 # tables that grow with the data are only broadcast when their estimate fits.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Row limits for counted broadcasts: key-only sides and whole edit rows.
+KEY_ROWS = 2_000_000
+EDIT_ROWS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,12 +28,23 @@ def estimated_bytes(df: DataFrame) -> int:
         return 1 << 62
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint a broadcast only when the estimated size is under ``limit_bytes``;
-    otherwise leave the side to a shuffle join (where adaptive execution can
-    still switch strategy and split skewed partitions)."""
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
+                       max_rows: int | None = None) -> DataFrame:
+    """Hint a broadcast only when the side is proven small; otherwise leave it
+    to a shuffle join (where adaptive execution can still switch strategy and
+    split skewed partitions).
+
+    The proof is the size estimate being under ``limit_bytes``. A batch cut
+    from a large log (edits, payments, candidate keys) has an estimate as large
+    as the whole log, so with ``max_rows`` the side's rows are also counted, up
+    to ``max_rows + 1`` (the count stops there), and a side within the limit
+    is broadcast. Callers choose ``max_rows`` so that many rows of that width
+    fit the broadcast budget.
+    """
     if estimated_bytes(df) <= limit_bytes:
         return F.broadcast(df)
+    if max_rows is not None and df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
     return df
 
 

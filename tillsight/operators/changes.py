@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.joins import broadcast_if_small, latest_by
+from tillsight.functions.joins import EDIT_ROWS, KEY_ROWS, broadcast_if_small, latest_by
 from tillsight.sources.commands import messages, nested
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
@@ -49,7 +49,8 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, columns: list[
         *[F.col(c).alias(f"_new_{c}") for c in columns],
         F.lit(True).alias("_matched"),
     )
-    joined = table.join(broadcast_if_small(new), table[key] == new["_key"], "left")
+    joined = table.join(broadcast_if_small(new, max_rows=EDIT_ROWS),
+                        table[key] == new["_key"], "left")
     matched = F.col("_matched").isNotNull()
     out = []
     for c in table.columns:
@@ -66,7 +67,8 @@ def keys_among(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     are broadcast when they fit, so the table's key column is scanned but not
     shuffled."""
     wanted = batch.select(key).filter(F.col(key).isNotNull()).distinct()
-    return table.select(key).join(broadcast_if_small(wanted), key, "left_semi").distinct()
+    return table.select(key).join(broadcast_if_small(wanted, max_rows=KEY_ROWS), key,
+                                  "left_semi").distinct()
 
 
 def unmatched_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
