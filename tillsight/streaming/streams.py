@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tillsight.functions import dates as D
 from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.joins import broadcast_if_small, latest_by
+from tillsight.functions.joins import KEY_ROWS, broadcast_if_small, latest_by
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import ledger as L
@@ -111,7 +111,8 @@ def _new_sales_batch(spark: SparkSession, root: str, out: str):
             )
         )
         batch_ids = rows.select("transactionid").filter(F.col("transactionid").isNotNull())
-        stored_hits = stored_ids.join(broadcast_if_small(batch_ids.distinct()), "transactionid",
+        stored_hits = stored_ids.join(broadcast_if_small(batch_ids.distinct(), max_rows=KEY_ROWS),
+                                      "transactionid",
                                       "left_semi")
         known = stored_hits.unionByName(earlier.select("transactionid")).filter(
             F.col("transactionid").isNotNull()).distinct()
@@ -383,7 +384,7 @@ def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | N
         paid = X.payment_rows(msgs).select("id").distinct()
         # Payments clear stored expenses only; added ones stay until the end.
         stored_left = state.filter(~F.col("from_log")).join(
-            broadcast_if_small(paid), "id", "left_anti")
+            broadcast_if_small(paid, max_rows=KEY_ROWS), "id", "left_anti")
         from_log = state.filter(F.col("from_log"))
         write_batch(stored_left.unionByName(from_log).unionByName(added), snapshots, batch_id)
 
