@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tillsight.functions import dates as D
 from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.joins import KEY_ROWS, broadcast_if_small, latest_by
+from tillsight.functions.joins import KEY_ROWS, broadcast_if_small, first_by, latest_by
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import ledger as L
@@ -97,30 +97,29 @@ def _new_sales_batch(spark: SparkSession, root: str, out: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = previous_batches(spark, out, NEW_SALE_SCHEMA, batch_id)
+        messages = distinct_messages(batch.filter(F.col("action") == "addSales"))
+        # Earlier keys are reduced to those in this batch before the anti joins,
+        # so the work follows the batch, not the whole history.
+        messages = messages.join(X.keys_among(earlier, messages, "seq"), "seq", "left_anti")
+        p = F.col("payload")
         rows = (
-            distinct_messages(batch.filter(F.col("action") == "addSales"))
-            .join(earlier.select("seq"), "seq", "left_anti")
-            .withColumn("payload", J.as_object(J.parse(F.col("body"))))
-            .filter(F.col("payload").isNotNull())
+            messages.withColumn("payload", J.as_object(J.parse(F.col("body"))))
+            .filter(p.isNotNull())
             .select(
                 "seq",
-                J.text(J.member(F.col("payload"), "transactionid")).alias("transactionid"),
-                J.text(J.member(F.col("payload"), "customer")).alias("customer"),
-                M.cents(J.number(J.member(F.col("payload"), "total"))).alias("total"),
+                J.text(J.member(p, "transactionid")).alias("transactionid"),
+                J.text(J.member(p, "customer")).alias("customer"),
+                M.cents(J.number(J.member(p, "total"))).alias("total"),
                 D.shop_wall_time(F.col("ts")).alias("datetime"),
             )
         )
-        batch_ids = rows.select("transactionid").filter(F.col("transactionid").isNotNull())
-        stored_hits = stored_ids.join(broadcast_if_small(batch_ids.distinct(), max_rows=KEY_ROWS),
-                                      "transactionid",
-                                      "left_semi")
-        known = stored_hits.unionByName(earlier.select("transactionid")).filter(
-            F.col("transactionid").isNotNull()).distinct()
-        keyed = rows.filter(F.col("transactionid").isNotNull()).join(
-            known, "transactionid", "left_anti")
-        firsts = keyed.groupBy("transactionid").agg(F.min("seq").alias("seq"))
-        kept = keyed.join(firsts, ["transactionid", "seq"], "left_semi").unionByName(
-            rows.filter(F.col("transactionid").isNull()))
+        known = X.keys_among(stored_ids.unionByName(earlier.select("transactionid")), rows,
+                             "transactionid")
+        fresh = rows.join(known, "transactionid", "left_anti")
+        # First seq per id in one keyed aggregate; a null id is keyed by its own seq.
+        key = F.struct(F.col("transactionid").alias("tid"),
+                       F.when(F.col("transactionid").isNull(), F.col("seq")).alias("own"))
+        kept = first_by(fresh.withColumn("_key", key), ["_key"], "seq").drop("_key")
         write_batch(kept.select("seq", "transactionid", "customer", "total", "datetime"),
                     out, batch_id)
 
@@ -163,7 +162,8 @@ def stream_route_commands(spark: SparkSession, root: str, state_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = previous_batches(spark, routed_out, ROUTED_SCHEMA, batch_id)
-        fresh = distinct_messages(batch).join(earlier.select("seq"), "seq", "left_anti")
+        fresh = distinct_messages(batch)
+        fresh = fresh.join(X.keys_among(earlier, fresh, "seq"), "seq", "left_anti")
         write_batch(route_commands(fresh), routed_out, batch_id)
         for action, rows in X.typed_changes(fresh).items():
             write_batch(rows, f"{dirs.out}/{action}", batch_id)
@@ -318,7 +318,7 @@ def stream_stock_levels(spark: SparkSession, root: str, state_dir: str | None =
         valid = L.validate_moves(batch).filter(F.col("reject_reason").isNull()).drop(
             "reject_reason").dropDuplicates(["seq"])
         earlier = previous_batches(spark, moves_out, MOVE_SCHEMA, batch_id).drop(BATCH_COLUMN)
-        fresh = valid.join(earlier.select("seq"), "seq", "left_anti")
+        fresh = valid.join(X.keys_among(earlier, valid, "seq"), "seq", "left_anti")
         write_batch(fresh, moves_out, batch_id)
         levels = read_batches(spark, levels_out, LEVEL_SCHEMA).filter(
             F.col(BATCH_COLUMN) < batch_id)
