@@ -16,6 +16,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    # Shuffles start wide and adaptive execution merges them to about 256 MB per
+    # task: a 100 TB aggregation keeps tasks within executor memory, and a small
+    # one ends up with a handful of tasks.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.parquet.filterPushdown": "true",
     # MIN/MAX/COUNT without filters (the current maximum id before an append)
     # are answered from Parquet footers instead of a scan.
