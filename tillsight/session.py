@@ -16,12 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
-    # Shuffles start wide and adaptive execution merges them to about 256 MB per
-    # task: a 100 TB aggregation keeps tasks within executor memory, and a small
-    # one ends up with a handful of tasks.
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.parquet.filterPushdown": "true",
     # MIN/MAX/COUNT without filters (the current maximum id before an append)
     # are answered from Parquet footers instead of a scan.
@@ -29,14 +23,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Cluster shuffle sizing: shuffles start wide and adaptive execution merges
+# them to about 256 MB per task, so a 100 TB aggregation keeps tasks within
+# executor memory while a small one ends up with a handful of tasks.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tillsight") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings; the cluster
+    shuffle sizing applies unless the master is local."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        for key, value in CLUSTER_CONF.items():
+            spark.conf.set(key, value)
+    return spark
 
 
 def state_root(spark: SparkSession) -> str:
