@@ -87,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         df = _jobs()[args.job](spark, args.root, **_params(args.param))
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
     else:

@@ -5,7 +5,8 @@ Each ``write_*`` job reads a table folder ``root`` (optionally layered over
 tables it changed (``<table>.parquet``) and side outputs: quarantined input
 with a reason, changes whose key matched nothing, and small reports. Unchanged
 tables are not copied; the next run reads ``out`` layered over the same base.
-A job never writes into a folder it reads.
+A job never writes into a folder it reads, and refuses to replace a table
+that already exists in ``out``.
 
 Command-driven jobs record the command seqs they consumed in
 ``applied_commands.parquet``; a later run over the new folder skips those seqs,
@@ -36,8 +37,10 @@ def _same_folder(a: str, b: str) -> bool:
 
 
 def write_tables(out: str, tables: dict[str, DataFrame]) -> None:
+    """Write each table under ``out``. An existing table there is an error:
+    a job never replaces data it did not write in the same run."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(out, name))
+        df.write.mode("errorifexists").parquet(table_path(out, name))
 
 
 def _tables(spark: SparkSession, root: str, out: str, base: str | None) -> ShopTables:

@@ -23,6 +23,9 @@ def with_month(sales: DataFrame) -> DataFrame:
 
 
 def export_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as a snapshot at ``path``. Rewriting a snapshot replaces it:
+    with ``partition_by`` only the partitions being written are replaced
+    (dynamic partition overwrite), so a retried export never duplicates rows."""
     writer = df.write.mode("overwrite")
     if partition_by is not None:
         df = df.repartition(partition_by)

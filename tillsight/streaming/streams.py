@@ -45,7 +45,9 @@ def table_stream(spark: SparkSession, root: str, name: str,
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Idempotent write of one micro-batch's rows."""
+    """Idempotent write of one micro-batch's rows. Only this stream writes its
+    ``batch_id=<n>`` folders, so a replayed batch replaces its own earlier
+    attempt and nothing else."""
     df.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
 
 
