@@ -233,3 +233,23 @@ def delete_by_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
 def lookup_by_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose id is in ``ids``, each once."""
     return df.join(broadcast_if_small(ids.select("id").distinct()), "id", "left_semi")
+
+
+def customer_name_variants(members: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sales customer spellings that match no member exactly but match one once
+    lower-cased and trimmed: the sales a member refresh by exact name misses.
+
+    One row per such spelling: customer, the member id and name it matches
+    (the lowest id among members sharing the normalised name), its number of
+    sales and their income. Sales are reduced to one row per spelling first,
+    so a hot walk-in label costs one row.
+    """
+    per_name = sales.filter(F.col("customer").isNotNull()).groupBy("customer").agg(
+        F.count(F.lit(1)).alias("sales"), M.total_or_zero(F.col("total")).alias("income"))
+    exact = per_name.join(members.select(F.col("name").alias("customer")), "customer",
+                          "left_anti")
+    by_key = members.groupBy(F.lower(F.trim(F.col("name"))).alias("_key")).agg(
+        F.min_by(F.struct(F.col("id"), F.col("name")), F.col("id")).alias("_m"))
+    matched = exact.join(by_key, F.lower(F.trim(F.col("customer"))) == F.col("_key"))
+    return matched.select("customer", F.col("_m.id").alias("member_id"),
+                          F.col("_m.name").alias("member_name"), "sales", "income")

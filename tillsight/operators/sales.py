@@ -390,3 +390,13 @@ def page_info(tables: dict[str, DataFrame], page_no: int = 1, limit: int = 10) -
 def latest_business_day(sales: DataFrame) -> DataFrame:
     """One row holding the most recent business day with a sale."""
     return sales.agg(F.max(D.business_day(F.col("datetime"))).alias("day"))
+
+
+def hourly_sales_profile(sales: DataFrame) -> DataFrame:
+    """Per weekday (1 = Sunday .. 7 = Saturday) and hour of the shop's wall
+    time: number of sales and their income. Sales without a time are left out."""
+    return (
+        sales.filter(F.col("datetime").isNotNull())
+        .groupBy(F.dayofweek("datetime").alias("weekday"), F.hour("datetime").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("sales"), M.total_or_zero(F.col("total")).alias("income"))
+    )

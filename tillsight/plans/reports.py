@@ -323,3 +323,8 @@ def sales_report(spark: SparkSession, root: str, page: int = 1, limit: int = 10,
 def expense_payer_mix(spark: SparkSession, root: str) -> DataFrame:
     """Monthly paid, unpaid and unknown-credit expense totals per payer."""
     return E.expense_payer_mix(ShopTables(spark, root).expenses)
+
+
+def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and income by weekday and hour of the shop's wall time."""
+    return S.hourly_sales_profile(ShopTables(spark, root).sales)

@@ -47,6 +47,13 @@ def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
     return MB.duplicate_members(ShopTables(spark, root).members)
 
 
+def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Sales customer spellings that reach a member only after ignoring case and
+    surrounding spaces."""
+    t = ShopTables(spark, root)
+    return MB.customer_name_variants(t.members, t.sales)
+
+
 def merge_members(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     members_after, _, _ = MB.merge_members(t.members, t.sales)
