@@ -557,3 +557,12 @@ def test_access_rules(spark):
     devices = {r["request_id"]: r["imei"] for r in device_for_ip(requests, whitelist).collect()}
     assert devices[1] == "111" and devices[2] == "111" and devices[3] == " 222 "
     assert devices[4] is None and devices[5] is None
+
+
+def test_balance_history_ends_with_the_imported_balance(spark, odd):
+    history = MB.balance_history(load_table(spark, odd, "members"), load_table(spark, odd, "sheet_rows"))
+    last = {r["member_id"]: r["b"] for r in history.groupBy("member_id").agg(
+        F.max_by("balance", F.struct("file", "row_no")).alias("b")).collect()}
+    imported, _ = MB.import_balances(load_table(spark, odd, "members"), load_table(spark, odd, "sheet_rows"))
+    applied = {r["id"]: r["current_load"] for r in imported.filter("updated").collect()}
+    assert last == applied

@@ -166,6 +166,18 @@ def latest_balances(cleaned: DataFrame) -> DataFrame:
     return usable.groupBy("key").agg(F.max_by(F.col("balance_value"), order).alias("balance_value"))
 
 
+def balance_history(members: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Every usable sheet balance with the members it applies to (lower-cased
+    name match): member id, name, file, row_no, balance. Ordering by (file,
+    row_no) gives each member's history; the last row is the balance an import
+    applies. No window is needed, so no member's history lands in one task."""
+    usable = clean_balances(sheet_rows).filter(F.col("reject_reason").isNull()).select(
+        "key", "file", "row_no", F.col("balance_value").alias("balance"))
+    keyed = members.select("id", "name", F.lower(F.col("name")).alias("key"))
+    return keyed.join(usable, "key").select(F.col("id").alias("member_id"), "name", "file",
+                                            "row_no", "balance")
+
+
 def apply_balances(members: DataFrame, balances: DataFrame) -> DataFrame:
     """Overwrite current_load for every member whose lower-cased name has a
     balance; ``updated`` tells whether one applied."""

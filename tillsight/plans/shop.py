@@ -66,6 +66,12 @@ def import_balances(spark: SparkSession, root: str) -> DataFrame:
     return members_after.select("id", "name", "current_load", "updated")
 
 
+def member_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable uploaded balance per matching member, by file and row."""
+    t = ShopTables(spark, root)
+    return MB.balance_history(t.members, t.sheet_rows)
+
+
 def members_page(spark: SparkSession, root: str, page: int = 1, limit: int = 10) -> DataFrame:
     return MB.members_page(ShopTables(spark, root).members, page, limit)
 
