@@ -69,3 +69,16 @@ def test_depletion_refresh_and_delete_jobs_write_their_tables(spark, small):
     left = ShopTables(spark, deleted, base=small)
     assert left.members.filter(F.col("id").isin(1, 2)).count() == 0
     assert left.sales.count() == src.sales.count()
+
+
+def test_expense_export_round_trips_by_month(spark, small):
+    from tillsight.sources.snapshots import export_expenses
+
+    expenses = load_table(spark, small, "expenses")
+    path = tempfile.mkdtemp(prefix="tillsight-expenses-")
+    export_expenses(expenses, path)
+    back = spark.read.parquet(path)
+    assert back.count() == expenses.count()
+    months = {r[0] for r in back.select("expense_month").distinct().collect()}
+    assert None in months or all(m is None or len(m) == 7 for m in months)
+    assert back.drop("expense_month").select(*expenses.columns).exceptAll(expenses).count() == 0
