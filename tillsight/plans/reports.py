@@ -22,46 +22,56 @@ def most_ordered(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def most_ordered_on_day(spark: SparkSession, root: str, day=None, k: int = 10) -> DataFrame:
+    """The k products with the highest quantity on one business day (default: the latest)."""
     sales = ShopTables(spark, root).sales
     return S.most_ordered_on_day(sales, resolve_day(sales, day), k)
 
 
 def top_spenders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k customers (exact name, null included) with the highest summed sale total."""
     return S.top_spenders(ShopTables(spark, root).sales, k)
 
 
 def top_spenders_on_day(spark: SparkSession, root: str, day=None, k: int = 10) -> DataFrame:
+    """The k customers with the highest summed total on one business day."""
     sales = ShopTables(spark, root).sales
     return S.top_spenders_on_day(sales, resolve_day(sales, day), k)
 
 
 def daily_sales(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Income per business day, over an optional inclusive range."""
     return S.daily_sales(ShopTables(spark, root).sales, start, end)
 
 
 def daily_expenses(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Expense amounts per date, every expense counted, over an optional range."""
     return E.daily_expenses(ShopTables(spark, root).expenses, start, end)
 
 
 def daily_profit(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Sales, expenses and net per business day with positive sales."""
     t = ShopTables(spark, root)
     return DB.daily_profit(t.sales, t.expenses, start, end)
 
 
 def best_and_worst_day(spark: SparkSession, root: str) -> DataFrame:
+    """The highest- and lowest-sales days among the daily profit rows."""
     t = ShopTables(spark, root)
     return DB.best_and_worst_day(DB.daily_profit(t.sales, t.expenses))
 
 
 def first_sale_time(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest stored sale time."""
     return S.first_sale_time(ShopTables(spark, root).sales)
 
 
 def customer_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime computer and food spend and last visit per exact customer name."""
     return S.customer_totals(ShopTables(spark, root).sales)
 
 
 def sales_with_member(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with the id of each member of exactly its customer name."""
     t = ShopTables(spark, root)
     rows = t.sales.select(F.col("id").alias("sale_id"), "customer", "total", "datetime")
     return S.sales_with_member(rows, t.members).select(
@@ -70,6 +80,7 @@ def sales_with_member(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_on_day(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One business day's sales, newest id first, with positions."""
     sales = ShopTables(spark, root).sales
     return S.sales_on_day(sales, resolve_day(sales, day)).select(
         "id", "customer", "total", "credit", "mode_of_payment", "datetime", "position"
@@ -78,6 +89,7 @@ def sales_on_day(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 def sales_in_range(spark: SparkSession, root: str, start=None, end=None,
                    customer: str | None = None) -> DataFrame:
+    """Sales with member ids over an optional range and customer, newest first."""
     t = ShopTables(spark, root)
     return S.sales_in_range(t.sales, t.members, start, end, customer).select(
         "sale_id", "customer", "qty", "datetime", "computer", "credit", "total", "subtotal",
@@ -87,6 +99,7 @@ def sales_in_range(spark: SparkSession, root: str, start=None, end=None,
 
 def member_sales_on_day(spark: SparkSession, root: str, name: str | None = None,
                         day=None) -> DataFrame:
+    """One customer's sales on one business day (default: that day's busiest customer)."""
     sales = ShopTables(spark, root).sales
     d = resolve_day(sales, day)
     who = name if name is not None else busiest_customer(sales, d)
@@ -96,36 +109,43 @@ def member_sales_on_day(spark: SparkSession, root: str, name: str | None = None,
 
 
 def sales_totals(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Income, credit, computer, console and food sums over an optional range."""
     return S.sales_totals(ShopTables(spark, root).sales, start, end)
 
 
 def day_income(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """A business day's income, overall and for exact cash and gcash payments."""
     sales = ShopTables(spark, root).sales
     return S.day_income(sales, resolve_day(sales, day))
 
 
 def expense_total(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Expense sums on the three bases (all, not on credit, settled)."""
     return E.expense_total(ShopTables(spark, root).expenses, start, end)
 
 
 def day_summary(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """End-of-day report: income, non-credit expenses, net and revenue parts."""
     t = ShopTables(spark, root)
     return S.day_summary(t.sales, t.expenses, resolve_day(t.sales, day))
 
 
 def overall_summary(spark: SparkSession, root: str) -> DataFrame:
+    """All-time income, revenue parts, settled expenses, net and sale count."""
     t = ShopTables(spark, root)
     return S.overall_summary(t.sales, t.expenses)
 
 
 def range_summary(spark: SparkSession, root: str, start=None, end=None,
                   customer: str | None = None) -> DataFrame:
+    """Income, shop-wide settled expenses, net and parts for a range and customer."""
     t = ShopTables(spark, root)
     return S.range_summary(t.sales, t.expenses, start, end, customer)
 
 
 def member_day_summary(spark: SparkSession, root: str, name: str | None = None,
                        day=None) -> DataFrame:
+    """One customer's income, computer, food and credit sums on one day."""
     sales = ShopTables(spark, root).sales
     d = resolve_day(sales, day)
     who = name if name is not None else busiest_customer(sales, d)
@@ -133,68 +153,83 @@ def member_day_summary(spark: SparkSession, root: str, name: str | None = None,
 
 
 def credit_sale_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of sales with a non-null, non-zero credit amount."""
     return S.credit_sale_count(ShopTables(spark, root).sales)
 
 
 def sales_page(spark: SparkSession, root: str, page: int = 1, limit: int = 10) -> DataFrame:
+    """One page of sale-member rows, highest credit first, unknown credit first."""
     t = ShopTables(spark, root)
     return S.sales_page(t.sales, t.members, page, limit)
 
 
 def day_sales_listing(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """One business day's sale-member rows in the sales page order, unpaged."""
     t = ShopTables(spark, root)
     return S.day_sales_listing(t.sales, t.members, resolve_day(t.sales, day))
 
 
 def sales_credit_first(spark: SparkSession, root: str) -> DataFrame:
+    """All sales, positive credit first, then newest id."""
     return S.sales_credit_first(ShopTables(spark, root).sales)
 
 
 def page_info(spark: SparkSession, root: str, page: int = 1, limit: int = 10) -> DataFrame:
+    """Record count, page count and page number for sales, expenses and members."""
     t = ShopTables(spark, root)
     return S.page_info({"sales": t.sales, "expenses": t.expenses, "members": t.members},
                        page, limit)
 
 
 def expenses_page(spark: SparkSession, root: str, page: int = 1, limit: int = 10) -> DataFrame:
+    """One page of expenses: unknown credit, unpaid, paid; newest id first."""
     return E.expenses_page(ShopTables(spark, root).expenses, page, limit)
 
 
 def expenses_by_payer(spark: SparkSession, root: str, paid_by: str | None = None) -> DataFrame:
+    """A payer's expenses (or all) with their outstanding credit total."""
     return E.expenses_by_payer(ShopTables(spark, root).expenses, paid_by)
 
 
 def expenses_in_range(spark: SparkSession, root: str, start=None, end=None,
                       paid_by: str | None = None) -> DataFrame:
+    """Expenses by optional payer and inclusive date range, newest date first."""
     return E.expenses_in_range(ShopTables(spark, root).expenses, start, end, paid_by)
 
 
 def outstanding_credit(spark: SparkSession, root: str, paid_by: str | None = None) -> DataFrame:
+    """Amount and count of unpaid expenses, for one payer or all."""
     return E.outstanding_credit(ShopTables(spark, root).expenses, paid_by)
 
 
 def expense_range_summary(spark: SparkSession, root: str, start=None, end=None,
                           paid_by: str | None = None) -> DataFrame:
+    """Total and unpaid expense amounts for an optional payer and range."""
     return E.expense_range_summary(ShopTables(spark, root).expenses, start, end, paid_by)
 
 
 def order_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale, the summed whole-number basket quantity."""
     return S.order_quantity(ShopTables(spark, root).sales)
 
 
 def qty_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose stored item count differs from the basket sum."""
     return S.qty_mismatches(ShopTables(spark, root).sales)
 
 
 def daily_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Sales count and income per business day and exact payment mode."""
     return S.daily_payment_mix(ShopTables(spark, root).sales)
 
 
 def product_daily_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity and distinct sales per product and business day."""
     return S.product_daily_quantities(ShopTables(spark, root).sales)
 
 
 def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids stored on two or more sales."""
     return S.duplicate_transactions(ShopTables(spark, root).sales)
 
 

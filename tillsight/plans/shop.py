@@ -32,6 +32,7 @@ def _ids(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
 # -------------------------------------------------------------------- members
 
 def refresh_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members with lifetime totals recomputed from sales of exactly their name."""
     t = ShopTables(spark, root)
     return MB.refresh_members(t.members, t.sales).select(
         "id", "name", "total_load", "coffee", "total_spent", "last_spent", "refreshed"
@@ -39,11 +40,13 @@ def refresh_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_totals_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose stored lifetime totals differ from recomputed ones."""
     t = ShopTables(spark, root)
     return MB.member_totals_drift(t.members, t.sales)
 
 
 def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Exact member names held by two or more members."""
     return MB.duplicate_members(ShopTables(spark, root).members)
 
 
@@ -55,12 +58,14 @@ def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members left after merging each repeated name into its lowest id."""
     t = ShopTables(spark, root)
     members_after, _, _ = MB.merge_members(t.members, t.sales)
     return members_after.select("id", "name", "current_load", "dropped_count")
 
 
 def import_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Members after applying the latest usable sheet balance per lower-cased name."""
     t = ShopTables(spark, root)
     members_after, _ = MB.import_balances(t.members, t.sheet_rows)
     return members_after.select("id", "name", "current_load", "updated")
@@ -73,15 +78,18 @@ def member_balance_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def members_page(spark: SparkSession, root: str, page: int = 1, limit: int = 10) -> DataFrame:
+    """One page of members, newest id first."""
     return MB.members_page(ShopTables(spark, root).members, page, limit)
 
 
 def member_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """All members by stored lifetime spend, unknown spend first."""
     return MB.member_leaderboard(ShopTables(spark, root).members)
 
 
 def member_history(spark: SparkSession, root: str, member_id: int | None = None, page: int = 1,
                    limit: int = 10) -> DataFrame:
+    """A page of one member's purchases with basket quantities (default: the lowest id with sales)."""
     t = ShopTables(spark, root)
     who = member_id if member_id is not None else member_with_sales(t.members, t.sales)
     return MB.member_history(t.members, t.sales, -1 if who is None else who, page, limit)
@@ -93,6 +101,7 @@ DEFAULT_IDS = (1, 2, 3, 3, 10, 25, 999_999_999)
 
 
 def lookup_by_id(spark: SparkSession, root: str, ids: Sequence[int] = DEFAULT_IDS) -> DataFrame:
+    """Products and members with the given ids."""
     t = ShopTables(spark, root)
     wanted = _ids(spark, ids)
     products = MB.lookup_by_ids(t.products, wanted).select(
@@ -103,11 +112,13 @@ def lookup_by_id(spark: SparkSession, root: str, ids: Sequence[int] = DEFAULT_ID
 
 
 def delete_members(spark: SparkSession, root: str, ids: Sequence[int] = DEFAULT_IDS) -> DataFrame:
+    """Members left after deleting the given ids; sales are untouched."""
     t = ShopTables(spark, root)
     return MB.delete_by_ids(t.members, _ids(spark, ids)).select("id", "name")
 
 
 def add_members(spark: SparkSession, root: str) -> DataFrame:
+    """Valid addMember messages whose exact name is not yet taken."""
     t = ShopTables(spark, root)
     valid = X.member_additions(t.commands).filter(F.col("reject_reason").isNull())
     return X.new_members(valid, t.members).select(
@@ -119,42 +130,50 @@ def add_members(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------------- catalog
 
 def classify_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every basket line flagged as barista-made, needing utensils or a beverage."""
     t = ShopTables(spark, root)
     return C.classify_order_lines(t.sales, t.products, t.foods, t.beverage)
 
 
 def sale_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale, barista, utensil and beverage quantities."""
     t = ShopTables(spark, root)
     return C.sale_consumption(C.classify_order_lines(t.sales, t.products, t.foods, t.beverage))
 
 
 def deplete_supplies(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory after all sales use their straws, lids, cups and forks."""
     t = ShopTables(spark, root)
     use = C.sale_consumption(C.classify_order_lines(t.sales, t.products, t.foods, t.beverage))
     return C.deplete_supplies(t.inventory, use).select("id", "product", "stocks", "used")
 
 
 def deplete_beverages(spark: SparkSession, root: str) -> DataFrame:
+    """Beverage stock after all sales, never below zero."""
     t = ShopTables(spark, root)
     lines = C.classify_order_lines(t.sales, t.products, t.foods, t.beverage)
     return C.deplete_beverages(t.beverage, lines).select("id", "product", "stocks", "sold")
 
 
 def unmatched_basket_products(spark: SparkSession, root: str) -> DataFrame:
+    """Basket product names that match no catalog row exactly."""
     t = ShopTables(spark, root)
     return C.unmatched_basket_products(t.sales, t.products, t.foods, t.beverage)
 
 
 def list_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The product, food, beverage and supply screens with positions."""
     t = ShopTables(spark, root)
     return C.list_catalog(t.products, t.foods, t.beverage, t.inventory)
 
 
 def low_stock_count(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:
+    """Number of supply items below a threshold, unknown stock read as zero."""
     return C.low_stock_count(ShopTables(spark, root).inventory, threshold)
 
 
 def update_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows after the latest edit message per row."""
     t = ShopTables(spark, root)
     out = X.update_catalog(t.commands, t.products, t.foods, t.beverage)
     parts = [
@@ -166,6 +185,7 @@ def update_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def set_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory, food and beverage stock after the latest count per row."""
     t = ShopTables(spark, root)
     out = X.set_stock(t.commands, t.inventory, t.foods, t.beverage)
     parts = [nxt.select(F.lit(kind).alias("kind"), "id", F.col("stocks").cast("int").alias("stocks"),
@@ -175,11 +195,13 @@ def set_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_product_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Product stock after adding every receipt."""
     t = ShopTables(spark, root)
     return X.add_product_stock(t.commands, t.products).select("id", "product", "stocks", "received")
 
 
 def add_catalog_items(spark: SparkSession, root: str) -> DataFrame:
+    """Valid product, food, beverage and supply additions with defaults."""
     t = ShopTables(spark, root)
     return X.catalog_additions(t.commands).filter(F.col("reject_reason").isNull()).select(
         "seq", "kind", "product", "price", "stocks"
@@ -187,16 +209,19 @@ def add_catalog_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """addExpenses messages as expense rows with defaults."""
     return X.expense_additions(ShopTables(spark, root).commands)
 
 
 def settle_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """Expenses after the latest payment per id marks them settled."""
     t = ShopTables(spark, root)
     nxt, _ = X.settle_expenses(t.expenses, t.commands)
     return nxt.select("id", "credit", "settled_by", "date_settled", "paid")
 
 
 def amend_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales after the latest updateSales edit per id (id and ps4 kept)."""
     t = ShopTables(spark, root)
     nxt, _ = X.amend_sales(t.sales, t.commands)
     return nxt.select("id", "transactionid", "customer", "total", "computer", "ps4", "subtotal",
@@ -204,6 +229,7 @@ def amend_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def amend_sales_load(spark: SparkSession, root: str) -> DataFrame:
+    """Sales after the latest editSalesLoad edit per id (total = subtotal + computer)."""
     t = ShopTables(spark, root)
     nxt, _ = X.amend_sales_load(t.sales, t.commands)
     return nxt.select("id", "customer", "total", "computer", "ps4", "subtotal", "credit",
@@ -219,6 +245,7 @@ def ingest_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Known command actions with an object body and their number of keys."""
     return _route(ShopTables(spark, root).commands)
 
 
@@ -239,6 +266,7 @@ def rejected_sale_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Supply stock after each valid set, add or use, in seq order."""
     t = ShopTables(spark, root)
     return L.stock_ledger(t.stock_moves, t.inventory)
 
@@ -246,11 +274,13 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------- access
 
 def access_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Allow-list decision per request: by IMEI when given, else by IP."""
     t = ShopTables(spark, root)
     return A.access_decisions(t.access_log, t.whitelist)
 
 
 def device_for_ip(spark: SparkSession, root: str) -> DataFrame:
+    """The lowest-id enabled device registered at each request's IP."""
     t = ShopTables(spark, root)
     return A.device_for_ip(t.access_log, t.whitelist)
 
