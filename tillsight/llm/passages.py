@@ -42,6 +42,9 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+_SALTS = _mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+
+
 def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` consecutive word hashes."""
     total = np.zeros(len(hashes) - size + 1, dtype=np.uint64)
@@ -50,50 +53,76 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return _mix(total)
 
 
-def _band_keys(shingles: np.ndarray) -> np.ndarray:
-    salts = _mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
-    least = np.full(len(salts), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(shingles), 4096):
-        mixed = _mix(shingles[at:at + 4096, None] ^ salts[None])
-        least = np.minimum(least, mixed.min(axis=0))
-    key = np.arange(BANDS, dtype=np.uint64)
-    for row in least.reshape(BANDS, ROWS).T:
-        key = _mix(key * _ODD + row)
-    return key
+def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``pick`` (least or greatest) over each run of ``size`` values, by doubling."""
+    width = 1
+    while 2 * width <= size:
+        values, width = pick(values[:-width], values[width:]), 2 * width
+    rest = size - width
+    return pick(values[:len(values) - rest], values[rest:]) if rest else values
+
+
+def _within(pick: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``pick`` over the ranges from ``starts`` to ``ends`` of ``values``, which has one value
+    more than the ranges cover."""
+    return pick.reduceat(values, np.stack([starts, ends], axis=1).ravel())[::2]
 
 
-def pieces(text: str | None) -> Iterator[tuple[int, int, int, np.ndarray | None]]:
+def pieces(text: str | None) -> list[tuple[int, int, int, list[int] | None]]:
     """(key, start, end, band keys) of a text's paragraphs and, without band keys, windows.
-    Places are in characters; equal words in the same order give equal keys."""
-    at = 0
-    for line in (text or "").split("\n"):
-        words = line.lower().split()
-        if len(words) >= WINDOW:
-            hashes = np.fromiter((crc32(w.encode()) for w in words), dtype=np.uint64, count=len(words))
-            shingles = _runs(hashes, SHINGLE)
-            whole = int(_mix(np.array([len(words)], dtype=np.uint64) + np.bitwise_xor.reduce(
-                _mix(shingles + np.arange(len(shingles), dtype=np.uint64) * _ODD)))[0])
-            yield whole, at, at + len(line), _band_keys(np.unique(shingles))
-            windows = _runs(hashes, WINDOW)
-            order = shingles[:len(windows)]
-            if len(order) > SPREAD:
-                views = np.lib.stride_tricks.sliding_window_view(order, SPREAD)
-                starts = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-            else:
-                starts = np.array([order.argmin()])
-            # A line that repeats itself has many equal windows; one of each is enough.
-            keys, first = np.unique(windows[starts], return_index=True)
-            places = _word_places(line, starts[first])
-            for key, (start, end) in zip(keys.tolist(), places):
-                yield key, at + start, at + end, None
-        at += len(line) + 1
-
-
-def _word_places(line: str, starts: np.ndarray) -> list[tuple[int, int]]:
-    """Character range of the ``WINDOW`` words from each of the word numbers ``starts``."""
-    inside = np.frombuffer(bytes(map(str.isspace, line)), dtype=np.uint8) == 0
-    edge = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).astype(np.int8)))
-    return list(zip(edge[0::2][starts].tolist(), edge[1::2][starts + WINDOW - 1].tolist()))
+
+    Places are in words, which end at ASCII white space, from the start of the text. Equal words
+    in the same order give equal keys.
+    """
+    words: list[bytes] = []
+    edges = [0]
+    for line in (text or "").lower().encode().split(b"\n"):
+        words += line.split()
+        edges.append(len(words))
+    starts, ends = np.array(edges[:-1]), np.array(edges[1:])
+    long_enough = ends - starts >= WINDOW
+    starts, ends = starts[long_enough], ends[long_enough]
+    if not len(starts):
+        return []
+    hashes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+    shingles = _runs(hashes, SHINGLE)
+    last = ends - SHINGLE + 1
+
+    place = np.arange(len(shingles), dtype=np.uint64) * np.uint64(2)
+    odd = np.repeat(place[starts], np.diff(np.append(starts, len(shingles))))
+    steps = place.copy()
+    steps[starts[0]:] -= odd
+    weighted = np.append(shingles * (steps + np.uint64(1)), np.uint64(0))
+    whole = _mix(_within(np.add, weighted, starts, last)
+                 + (ends - starts).astype(np.uint64))
+    short = np.append(shingles, np.uint64(0)).astype(np.uint32)
+    ranges = np.stack([starts, last], axis=1).ravel()
+    least = np.stack([np.minimum.reduceat(short * salt, ranges)[::2] for salt in _SALTS])
+    bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(starts), axis=1)
+    for row in range(ROWS):
+        bands = _mix(bands * _ODD + least[row::ROWS])
+    found = list(zip(whole.tolist(), starts.tolist(), ends.tolist(),
+                     bands.T.astype(np.int64).tolist()))
+
+    # Windows may start where a paragraph has WINDOW words left; all other places come last.
+    count = len(words) - WINDOW + 1
+    order = np.full(count + 2 * SPREAD, np.iinfo(np.uint64).max, dtype=np.uint64)
+    inside = np.zeros(len(words) + 1, dtype=np.int8)
+    inside[starts] += 1
+    inside[ends - WINDOW + 1] -= 1
+    allowed = np.cumsum(inside[:count]) > 0
+    order[SPREAD:-SPREAD][allowed] = shingles[:count][allowed]
+    # A place is chosen if it has the least hash of any SPREAD places around it.
+    chosen = _sliding(np.maximum, _sliding(np.minimum, order, SPREAD), SPREAD)
+    at = np.flatnonzero((chosen[1:count + 1] == order[SPREAD:-SPREAD]) & allowed)
+    # A line that repeats itself has many equal windows; one of each is enough.
+    windows = np.zeros(len(at), dtype=np.uint64)
+    for k in range(WINDOW):
+        windows = windows * _ODD + hashes[at + k]
+    keys, first = np.unique(_mix(windows), return_index=True)
+    found += [(key, start, start + WINDOW, None)
+              for key, start in zip(keys.tolist(), at[first].tolist())]
+    return found
 
 
 def jaccard(left: str, right: str) -> float:
@@ -103,10 +132,6 @@ def jaccard(left: str, right: str) -> float:
     return len(a & b) / max(1, len(a | b))
 
 
-def _unsigned(values: list[int]) -> np.ndarray:
-    return np.array(values, dtype=np.uint64).astype(np.int64)
-
-
 def _colliding(paragraphs: DataFrame) -> DataFrame:
     """Pairs (``first``, ``key``) of distinct paragraphs to compare.
 
@@ -127,7 +152,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns one row per document: its id, ``component`` (the smallest id reachable through
     repeats, its own without any), ``repeats`` (ranges shared with another document)
     and ``removed`` (those that a document with a smaller id keeps). Ranges are structs of
-    ``start`` and ``end`` in characters. Ids are integers; rows without an id are left out, and
+    ``start`` and ``end`` in words, as parted by ASCII white space. Ids are integers; rows without an id are left out, and
     rows that repeat an id are read as one document. Null and empty texts have no passages.
     """
     spark = docs.sparkSession
@@ -140,8 +165,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             found: list[tuple] = []
             for doc, text in zip(batch["doc"], batch["text"]):
-                found += [(doc, key, start, end, None if bands is None else bands.astype(np.int64))
-                          for key, start, end, bands in pieces(text)]
+                found += [(doc, *piece) for piece in pieces(text)]
                 if len(found) >= 50_000:
                     yield _frame(found, columns)
                     found = []
@@ -164,8 +188,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Only paragraphs in a pair get their text back.
     needed = (pairs.select(F.col("first").alias("key")).union(pairs.select("key")).distinct()
               .join(distinct.select("key", "doc", "start", "end"), "key"))
-    (rows.join(needed, "doc").select("key", F.substring(
-        F.col("text"), F.col("start") + 1, F.col("end") - F.col("start")).alias("text"))
+    words = F.split(F.trim(F.regexp_replace("text", r"[\x09-\x0D ]+", " ")), " ")
+    (rows.join(needed, "doc").select("key", F.array_join(
+        F.slice(words, F.col("start") + 1, F.col("end") - F.col("start")), " ").alias("text"))
      .dropDuplicates(["key"]).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
@@ -204,5 +229,5 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _frame(found: list[tuple], columns: list[str]) -> pd.DataFrame:
     frame = pd.DataFrame(found, columns=columns)
-    frame["key"] = _unsigned(frame["key"].tolist())
+    frame["key"] = np.array(frame["key"].tolist(), dtype=np.uint64).astype(np.int64)
     return frame
