@@ -26,10 +26,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillsight-ckpt-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tillsight-tables-"))
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillsight-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -82,3 +82,17 @@ def test_expense_export_round_trips_by_month(spark, small):
     months = {r[0] for r in back.select("expense_month").distinct().collect()}
     assert None in months or all(m is None or len(m) == 7 for m in months)
     assert back.drop("expense_month").select(*expenses.columns).exceptAll(expenses).count() == 0
+
+
+def test_three_jobs_in_a_row_leave_one_complete_set_of_tables(spark, small):
+    one, two, three = (tempfile.mkdtemp(prefix=f"tillsight-chain-{i}-") for i in range(3))
+    W.write_ingest_sales(spark, small, one)
+    sales = ShopTables(spark, one).sales.count()
+    assert sales > load_table(spark, small, "shop_sales").count()
+    W.write_settle_expenses(spark, one, two, base=small)
+    assert ShopTables(spark, two, base=small).sales.count() == sales
+    assert ShopTables(spark, two, base=one).products.count() > 0
+    W.write_ingest_sales(spark, two, three)
+    after = ShopTables(spark, three)
+    assert after.sales.count() == sales
+    assert after.expenses.count() == load_table(spark, small, "expenses").count()

@@ -48,11 +48,12 @@ def catalog_flags(products: DataFrame, foods: DataFrame, beverage: DataFrame) ->
 
 
 def classify_order_lines(sales: DataFrame, products: DataFrame, foods: DataFrame,
-                         beverage: DataFrame) -> DataFrame:
-    """Every basket line with a product, flagged by exact name."""
-    lines = basket_lines(sales.select("id", "orders_json"), "id").filter(
-        F.col("product").isNotNull()
-    )
+                         beverage: DataFrame, named_only: bool = True) -> DataFrame:
+    """Every basket line with a product, flagged by exact name. Without ``named_only``,
+    lines without a product are kept too, with no flag set."""
+    lines = basket_lines(sales.select("id", "orders_json"), "id")
+    if named_only:
+        lines = lines.filter(F.col("product").isNotNull())
     flags = broadcast_if_small(catalog_flags(products, foods, beverage))
     joined = lines.join(flags, "product", "left")
     return joined.select(

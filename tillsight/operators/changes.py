@@ -91,7 +91,7 @@ def _sale_edit_values(payload: Column, sent_total: bool) -> dict[str, Column]:
         # The sum of the amounts as sent, rounded once (a sent total is ignored).
         values["total"] = M.cents(J.number(J.member(p, "subtotal"))
                                   + J.number(J.member(p, "computer")))
-    values["qty"] = J.whole(J.member(p, "qty")).cast("int")
+    values["qty"] = J.whole(J.member(p, "qty")).try_cast("int")
     values["student_discount"] = J.boolean(J.member(p, "student_discount"))
     values["datetime"] = wall_time_text(J.member(p, "datetime"))
     values["orders_json"] = F.when(J.as_array(orders).isNotNull(), F.to_json(orders))

@@ -138,7 +138,8 @@ def classify_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def sale_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Per sale, barista, utensil and beverage quantities."""
     t = ShopTables(spark, root)
-    return C.sale_consumption(C.classify_order_lines(t.sales, t.products, t.foods, t.beverage))
+    return C.sale_consumption(C.classify_order_lines(
+        t.sales, t.products, t.foods, t.beverage, named_only=False))
 
 
 def deplete_supplies(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each ``write_*`` job reads a table folder ``root`` (optionally layered over
 ``base``, see ``ShopTables``) and writes a new folder ``out`` holding only the
 tables it changed (``<table>.parquet``) and side outputs: quarantined input
 with a reason, changes whose key matched nothing, and small reports. Unchanged
-tables are not copied; the next run reads ``out`` layered over the same base.
+tables are not copied: ``out`` lists the folders it continues, and reading it finds them there.
 A job never writes into a folder it reads, and refuses to replace a table
 that already exists in ``out``.
 
@@ -25,7 +25,7 @@ from tillsight.operators import catalog as C
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import members as MB
-from tillsight.sources.tables import ShopTables, table_path
+from tillsight.sources.tables import SOURCES, ShopTables, path_exists, table_path
 
 APPLIED = "applied_commands"
 
@@ -47,7 +47,11 @@ def _tables(spark: SparkSession, root: str, out: str, base: str | None) -> ShopT
     for folder in (root, base):
         if folder is not None and _same_folder(folder, out):
             raise ValueError("write the next snapshot to a new folder, not one being read")
-    return ShopTables(spark, root, base)
+    t = ShopTables(spark, root, base)
+    if not path_exists(spark, table_path(out, SOURCES)):
+        listed = spark.createDataFrame(list(enumerate(t.layers)), "position int, folder string")
+        listed.coalesce(1).write.parquet(table_path(out, SOURCES))
+    return t
 
 
 def applied_seqs(t: ShopTables) -> DataFrame:

@@ -98,12 +98,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop-supported storage."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+# Where a folder of changed tables lists the folders that it continues.
+SOURCES = "snapshot_sources"
+
+
 class ShopTables:
     """Lazy accessors for the tables under one root folder.
 
-    With ``base``, a table missing under ``root`` is read from ``base``: a job's
-    output folder holds only the tables it changed, and layering it over the
-    folder it read gives the complete next state without copying the rest.
+    A job's output folder holds only the tables it changed, and a list of the folders
+    that it read. A table missing under ``root`` is read from the first of these
+    that has it, then from ``base`` and the folders that ``base`` continues. So any
+    number of jobs in a row leaves one complete, current set of tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
@@ -111,9 +124,25 @@ class ShopTables:
         self.root = root
         self.base = base
 
+    @cached_property
+    def layers(self) -> list[str]:
+        """The folders to look for a table in, the newest first."""
+        out: list[str] = []
+        for folder in (self.root, self.base):
+            if folder is None:
+                continue
+            out.append(folder)
+            listed = table_path(folder, SOURCES)
+            if path_exists(self.spark, listed):
+                rows = self.spark.read.schema("position int, folder string").parquet(listed)
+                out += [r["folder"] for r in rows.orderBy("position").collect()]
+        return list(dict.fromkeys(out))
+
     def folder_of(self, name: str) -> str:
-        if self.base is not None and not path_exists(self.spark, table_path(self.root, name)):
-            return self.base
+        if len(self.layers) > 1:
+            for folder in self.layers:
+                if path_exists(self.spark, table_path(folder, name)):
+                    return folder
         return self.root
 
     def has(self, name: str) -> bool:

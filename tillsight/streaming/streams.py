@@ -27,7 +27,7 @@ from tillsight.operators import ingest as I
 from tillsight.operators import ledger as L
 from tillsight.session import new_state_dir
 from tillsight.sources.commands import distinct_messages
-from tillsight.sources.tables import SCHEMAS, load_table
+from tillsight.sources.tables import SCHEMAS, is_folder, load_table, path_exists, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -36,12 +36,16 @@ BATCH_COLUMN = "batch_id"
 
 def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A shop table folder read as a file stream of ``<name>*.parquet`` files."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """A shop table read as a file stream.
+
+    A table stored as a folder streams its part files; otherwise every
+    ``<name>*.parquet`` file under ``root`` belongs to the table."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    if is_folder(spark, table_path(root, name)):
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
@@ -54,10 +58,20 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All batch folders written so far (empty when there are none)."""
     full = f"{schema}, {BATCH_COLUMN} bigint"
-    try:
+    if path_exists(spark, out):
         return spark.read.schema(full).parquet(out)
-    except Exception:
-        return spark.createDataFrame([], full)
+    return spark.createDataFrame([], full)
+
+
+def unseen_messages(spark: SparkSession, batch: DataFrame, seqs_out: str,
+                    batch_id: int) -> DataFrame:
+    """The batch's distinct messages that no earlier batch has applied. Their seqs are
+    recorded, so a message that is delivered again changes nothing."""
+    messages = distinct_messages(batch)
+    earlier = previous_batches(spark, seqs_out, "seq bigint", batch_id)
+    fresh = messages.join(X.keys_among(earlier, messages, "seq"), "seq", "left_anti")
+    write_batch(fresh.select("seq"), seqs_out, batch_id)
+    return fresh
 
 
 def previous_batches(spark: SparkSession, out: str, schema: str, batch_id: int) -> DataFrame:
@@ -380,7 +394,7 @@ def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = current(batch_id)
-        msgs = distinct_messages(batch)
+        msgs = unseen_messages(spark, batch, f"{dirs.base}/applied", batch_id)
         added = X.expense_additions(msgs).filter(F.col("credit").eqNullSafe(True)).select(
             F.lit(None).cast("bigint").alias("id"), "amount", F.lit(True).alias("from_log"))
         paid = X.payment_rows(msgs).select("id").distinct()
@@ -419,24 +433,24 @@ CATALOG_TABLE = {"product": "products", "food": "foods", "beverage": "beverage",
 def apply_commands(tables: dict[str, DataFrame], commands: DataFrame,
                    touched: set[str] | None = None) -> dict[str, DataFrame]:
     """Apply one batch of commands to table snapshots and return the next
-    snapshots of the tables in ``touched`` (all state tables by default)."""
+    snapshots of the tables in ``touched`` (all state tables by default). Edits and
+    payments reach only rows that were there before the batch."""
     touched = set(STATE_TABLES) if touched is None else touched
     t = dict(tables)
     out = {}
     if "shop_sales" in touched:
-        sales = I.ingest_sales(commands, t["shop_sales"])["sales"]
-        sales, _ = X.amend_sales(sales, commands)
+        added = I.ingest_sales(commands, t["shop_sales"])["appended"]
+        sales, _ = X.amend_sales(t["shop_sales"], commands)
         sales, _ = X.amend_sales_load(sales.drop("amended"), commands)
-        out["shop_sales"] = sales.drop("amended")
+        out["shop_sales"] = sales.drop("amended").unionByName(added)
     if "members" in touched:
         valid = X.member_additions(commands).filter(F.col("reject_reason").isNull())
         fresh = X.new_members(valid, t["members"])
         out["members"] = X.append_rows(t["members"], fresh.drop("reject_reason"), "members")
     if "expenses" in touched:
         added = X.expense_additions(commands)
-        expenses = X.append_rows(t["expenses"], added, "expenses")
-        expenses, _ = X.settle_expenses(expenses, commands)
-        out["expenses"] = expenses.drop("paid")
+        settled, _ = X.settle_expenses(t["expenses"], commands)
+        out["expenses"] = X.append_rows(settled.drop("paid"), added, "expenses")
     catalog = {"products", "foods", "beverage", "inventory"} & touched
     if catalog:
         edited = X.update_catalog(commands, t["products"], t["foods"], t["beverage"])
@@ -485,7 +499,8 @@ def stream_table_state(spark: SparkSession, root: str, state_dir: str | None = N
         if not touched:
             return
         tables = {name: current(name, batch_id) for name in STATE_TABLES}
-        nxt = apply_commands(tables, distinct_messages(batch), touched)
+        commands = unseen_messages(spark, batch, f"{dirs.base}/applied", batch_id)
+        nxt = apply_commands(tables, commands, touched)
         for name, df in nxt.items():
             write_batch(df.select(*SCHEMAS[name].fieldNames()), f"{dirs.out}/{name}", batch_id)
 
