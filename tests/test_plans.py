@@ -73,7 +73,7 @@ def test_day_reports_prune_months_of_a_partitioned_snapshot(spark, small):
     from tillsight.sources.snapshots import export_sales, read_sales_snapshot
     from tillsight.sources.tables import load_table
 
-    path = tempfile.mkdtemp(prefix="tillsight-months-")
+    path = tempfile.mkdtemp(prefix="tillsight-months-") + "/sales"
     export_sales(load_table(spark, small, "shop_sales"), path)
     snapshot = read_sales_snapshot(spark, path)
     day = snapshot.filter("datetime IS NOT NULL").agg({"datetime": "max"}).first()[0].date()
@@ -93,12 +93,9 @@ def test_broadcast_needs_a_proven_size(spark):
     def strategy(small_side):
         return physical(big.join(small_side, "k"))
 
-    counted = broadcast_if_small(side, limit_bytes=0, max_rows=100)
-    assert "BroadcastHashJoin" in strategy(counted)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        refused = broadcast_if_small(side, limit_bytes=0, max_rows=5)
-        assert "BroadcastHashJoin" not in strategy(refused)
-        assert "BroadcastHashJoin" in strategy(broadcast_if_small(side, limit_bytes=0, max_rows=100))
+        assert "BroadcastHashJoin" not in strategy(broadcast_if_small(side, limit_bytes=0))
+        assert "BroadcastHashJoin" in strategy(broadcast_if_small(side))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -11,6 +11,8 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillsight.functions.basket import basket_lines
@@ -176,11 +178,12 @@ def test_stream_resumes_to_batch_result(spark, small):
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_snapshot_round_trip_and_rewrite(spark, small):
+def test_snapshot_round_trip_and_no_rewrite(spark, small):
     sales = load_table(spark, small, "shop_sales")
-    path = tempfile.mkdtemp(prefix="tillsight-snap-")
-    export_sales(sales, path)
+    path = tempfile.mkdtemp(prefix="tillsight-snap-") + "/sales"
     export_sales(sales, path)
+    with pytest.raises(AnalysisException):
+        export_sales(sales, path)
     back = read_sales_snapshot(spark, path)
     assert back.count() == sales.count()
     assert back.drop("month").exceptAll(sales).count() == 0

@@ -75,7 +75,7 @@ def test_expense_export_round_trips_by_month(spark, small):
     from tillsight.sources.snapshots import export_expenses
 
     expenses = load_table(spark, small, "expenses")
-    path = tempfile.mkdtemp(prefix="tillsight-expenses-")
+    path = tempfile.mkdtemp(prefix="tillsight-expenses-") + "/expenses"
     export_expenses(expenses, path)
     back = spark.read.parquet(path)
     assert back.count() == expenses.count()

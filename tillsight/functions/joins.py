@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side we broadcast without hesitation. Catalog tables are far below it;
 # tables that grow with the data are only broadcast when their estimate fits.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Row limits for counted broadcasts: key-only sides and whole edit rows.
-KEY_ROWS = 2_000_000
-EDIT_ROWS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -28,43 +25,30 @@ def estimated_bytes(df: DataFrame) -> int:
         return 1 << 62
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
-                       max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Hint a broadcast only when the side is proven small; otherwise leave it
     to a shuffle join (where adaptive execution can still switch strategy and
     split skewed partitions).
 
-    The proof is the size estimate being under ``limit_bytes``. A batch cut
-    from a large log (edits, payments, candidate keys) has an estimate as large
-    as the whole log, so with ``max_rows`` the side's rows are also counted, up
-    to ``max_rows + 1`` (the count stops there), and a side within the limit
-    is broadcast. Callers choose ``max_rows`` so that many rows of that width
-    fit the broadcast budget.
+    The proof is the size estimate being under ``limit_bytes``.
     """
     if estimated_bytes(df) <= limit_bytes:
         return F.broadcast(df)
-    if max_rows is not None and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
     return df
 
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        right_cols: list[str]) -> DataFrame:
-    """Left join on ``left_key == right_key`` where null keys skip the join.
+                        right_cols: list[str], spread_by: str) -> DataFrame:
+    """Left join on the text columns ``left_key == right_key`` that spreads null keys.
 
-    Rows whose key is null can never match; sending them through the shuffle
-    would put all of them into one task. They are passed straight through with
-    null right-hand columns instead.
+    Rows whose key is null can never match, and a shuffle would put all of them into one
+    task. They join under a key made from ``spread_by`` instead, which no name equals, as it
+    starts with a zero character.
     """
     right_side = broadcast_if_small(right.select(F.col(right_key).alias("_rk"), *right_cols))
-    keyed = left.filter(F.col(left_key).isNotNull())
-    unkeyed = left.filter(F.col(left_key).isNull())
-    joined = keyed.join(right_side, keyed[left_key] == right_side["_rk"], "left").drop("_rk")
-    nulls = unkeyed.select(
-        *unkeyed.columns,
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols],
-    )
-    return joined.unionByName(nulls)
+    key = F.coalesce(F.col(left_key), F.concat(F.lit("\0"), F.col(spread_by).cast("string")))
+    return (left.withColumn("_lk", key)
+            .join(right_side, F.col("_lk") == F.col("_rk"), "left").drop("_lk", "_rk"))
 
 
 def latest_by(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
@@ -89,7 +73,3 @@ def first_by(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
         .agg(F.min_by(packed, F.col(order_col)).alias("_row"))
         .select(*keys, *[F.col("_row")[c].alias(c) for c in others])
     )
-
-
-def eq_or_both_null(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

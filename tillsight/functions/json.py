@@ -18,8 +18,13 @@ DIGITS = r"^[0-9]+$"
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; unreadable text gives null."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; unreadable text gives null.
+
+    The parser stops at the end of the first value. Inside brackets of our own, text that
+    follows the value is an error instead of being ignored.
+    """
+    wrapped = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].v", "variant")
 
 
 def kind(value: Column) -> Column:

@@ -5,7 +5,7 @@ than cores and needs nothing. A small table written as a single row group
 gives one task, and parsing every basket in it would use one core. Only in
 that case are the rows spread round-robin over the session's default
 parallelism before the parsing step. The shuffle it adds is bounded by
-that small input.
+``SPREAD_BYTES``.
 
 Input that has already been through a shuffle is left alone: its parallelism
 comes from the shuffle, and asking for its partition count would make
@@ -18,6 +18,11 @@ import re
 
 from pyspark.sql import DataFrame
 
+from tillsight.functions.joins import estimated_bytes
+
+# Larger inputs keep their own splits, so this never shuffles more than that.
+SPREAD_BYTES = 256 * 1024 * 1024
+
 # Logical operators that shuffle (or need shuffled input).
 _SHUFFLING = {
     "Aggregate", "Join", "Repartition", "RepartitionByExpression", "RebalancePartitions",
@@ -44,7 +49,7 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     shuffled result is small as well and would be coalesced into few tasks.
     """
     probe = df if source is None else source
-    if _shuffles(probe):
+    if estimated_bytes(probe) > SPREAD_BYTES or _shuffles(probe):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if probe.rdd.getNumPartitions() < cores:

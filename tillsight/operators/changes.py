@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.joins import EDIT_ROWS, KEY_ROWS, broadcast_if_small, latest_by
+from tillsight.functions.joins import broadcast_if_small, latest_by
 from tillsight.sources.commands import messages, nested
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
@@ -49,7 +49,7 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, columns: list[
         *[F.col(c).alias(f"_new_{c}") for c in columns],
         F.lit(True).alias("_matched"),
     )
-    joined = table.join(broadcast_if_small(new, max_rows=EDIT_ROWS),
+    joined = table.join(broadcast_if_small(new),
                         table[key] == new["_key"], "left")
     matched = F.col("_matched").isNotNull()
     out = []
@@ -62,12 +62,35 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, columns: list[
     return joined.select(*out, matched.alias(flag))
 
 
+def apply_in_order(table: DataFrame, edits: list[DataFrame]) -> DataFrame:
+    """Apply edits of several kinds to the rows of their ``id``.
+
+    Each of ``edits`` holds id, seq and the columns it sets. Every column of a row takes
+    its value, null included, from the edit with the highest seq among those that set it.
+    """
+    types = {f.name: f.dataType.simpleString() for f in table.schema.fields
+             if f.name != "id" and any(f.name in e.columns for e in edits)}
+    rows = None
+    for e in edits:
+        # A struct tells a column set to null from one that the edit leaves alone.
+        part = e.select("id", "seq", *[
+            (F.struct(F.col(c).try_cast(t).alias("value")) if c in e.columns
+             else F.lit(None).cast(f"struct<value:{t}>")).alias(c) for c, t in types.items()])
+        rows = part if rows is None else rows.unionByName(part)
+    latest = rows.groupBy(F.col("id").alias("_id")).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_new_{c}") for c in types])
+    joined = table.join(broadcast_if_small(latest), F.col("id") == F.col("_id"), "left")
+    return joined.select(*[
+        F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value")).otherwise(F.col(c)).alias(c)
+        if c in types else F.col(c) for c in table.columns])
+
+
 def keys_among(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The table's distinct keys that also occur in ``batch``. The batch's keys
     are broadcast when they fit, so the table's key column is scanned but not
     shuffled."""
     wanted = batch.select(key).filter(F.col(key).isNotNull()).distinct()
-    return table.select(key).join(broadcast_if_small(wanted, max_rows=KEY_ROWS), key,
+    return table.select(key).join(broadcast_if_small(wanted), key,
                                   "left_semi").distinct()
 
 
@@ -133,6 +156,14 @@ def amend_sales_load(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame,
             unmatched_updates(sales, edits, "id"))
 
 
+def amend_sales_in_order(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply both kinds of sale edits in the order they arrived. Returns
+    ``(next_sales, edits_for_unknown_ids)``."""
+    edits = [sale_edit_rows(commands, "updateSales"),
+             sale_edit_rows(commands, "editSalesLoad", sent_total=True)]
+    return apply_in_order(sales, edits), unmatched_updates(sales, edits[0].unionByName(edits[1]), "id")
+
+
 # ----------------------------------------------------------- expense payments
 
 def payment_rows(commands: DataFrame) -> DataFrame:
@@ -271,6 +302,20 @@ def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def change_catalog(commands: DataFrame, products: DataFrame, foods: DataFrame,
+                   beverage: DataFrame, inventory: DataFrame) -> dict[str, DataFrame]:
+    """Catalog edits, stock counts and receipts together, in the order they arrived."""
+    received = add_product_stock(commands, products).select(*products.columns)
+    return {
+        "products": apply_in_order(received, [catalog_edit_rows(commands, "editProduct")]),
+        "foods": apply_in_order(foods, [catalog_edit_rows(commands, "editFood"),
+                                        stock_count_rows(commands, "addFoodStock")]),
+        "beverage": apply_in_order(beverage, [catalog_edit_rows(commands, "editBeverage"),
+                                              stock_count_rows(commands, "addBeverageStock")]),
+        "inventory": apply_in_order(inventory, [stock_count_rows(commands, "addStock")]),
+    }
+
+
 # ------------------------------------------------------------------- appends
 
 def with_new_ids(table: DataFrame, rows: DataFrame, order_col: str = "seq") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import money as M
 from tillsight.functions.basket import basket_quantity
-from tillsight.functions.joins import KEY_ROWS, broadcast_if_small
+from tillsight.functions.joins import broadcast_if_small
 from tillsight.functions.ordering import page, with_position
 from tillsight.operators.sales import customer_totals
 from tillsight.sources.tables import conform_table
@@ -110,7 +110,7 @@ def merge_members(members: DataFrame, sales: DataFrame,
         .groupBy("old_name").agg(F.min_by("new_name", "keep_id").alias("new_name"))
     )
     sales_after = (
-        sales.join(broadcast_if_small(renames, max_rows=KEY_ROWS),
+        sales.join(broadcast_if_small(renames),
                    sales["customer"] == renames["old_name"], "left")
         .withColumn("customer", F.coalesce(F.col("new_name"), F.col("customer")))
         .drop("old_name", "new_name")
@@ -182,7 +182,7 @@ def apply_balances(members: DataFrame, balances: DataFrame) -> DataFrame:
     """Overwrite current_load for every member whose lower-cased name has a
     balance; ``updated`` tells whether one applied."""
     b = balances.select(F.col("key").alias("_key"), "balance_value", F.lit(True).alias("updated"))
-    joined = members.join(broadcast_if_small(b, max_rows=KEY_ROWS),
+    joined = members.join(broadcast_if_small(b),
                           F.lower(members["name"]) == b["_key"], "left")
     return joined.select(
         *[c for c in members.columns if c != "current_load"],

@@ -295,11 +295,11 @@ def top_spenders_on_day(sales: DataFrame, day, k: int = 10) -> DataFrame:
 
 # ------------------------------------------------------------------- listings
 
-def sales_with_member(sales: DataFrame, members: DataFrame) -> DataFrame:
+def sales_with_member(sales: DataFrame, members: DataFrame, id_col: str = "sale_id") -> DataFrame:
     """Every sale with the id of each member of exactly its customer name; walk-ins
     and null customers get null, shared names give one row per member."""
     names = members.select(F.col("name"), F.col("id").alias("member_id"))
-    return null_safe_left_join(sales, names, "customer", "name", ["member_id"])
+    return null_safe_left_join(sales, names, "customer", "name", ["member_id"], id_col)
 
 
 def sales_on_day(sales: DataFrame, day) -> DataFrame:
@@ -387,11 +387,6 @@ def page_info(tables: dict[str, DataFrame], page_no: int = 1, limit: int = 10) -
     )
 
 
-def latest_business_day(sales: DataFrame) -> DataFrame:
-    """One row holding the most recent business day with a sale."""
-    return sales.agg(F.max(D.business_day(F.col("datetime"))).alias("day"))
-
-
 def hourly_sales_profile(sales: DataFrame) -> DataFrame:
     """Per weekday (1 = Sunday .. 7 = Saturday) and hour of the shop's wall
     time: number of sales and their income. Sales without a time are left out."""

@@ -17,10 +17,13 @@ from tillsight.functions import money as M
 from tillsight.operators import access as A
 from tillsight.operators import catalog as C
 from tillsight.operators import changes as X
+from tillsight.operators import customers as CU
 from tillsight.operators import ingest as I
 from tillsight.operators import ledger as L
 from tillsight.operators import members as MB
-from tillsight.plans.params import member_with_sales
+from tillsight.operators import planning as PL
+from tillsight.operators import replay as RP
+from tillsight.plans.params import member_with_sales, resolve_day
 from tillsight.sources.commands import route_commands as _route
 from tillsight.sources.tables import ShopTables
 
@@ -298,3 +301,50 @@ def export_sales_snapshot(spark: SparkSession, root: str, target: str | None = N
     path = target or new_state_dir(spark, "sales-snapshot")
     export_sales(ShopTables(spark, root).sales, path)
     return read_sales_snapshot(spark, path)
+
+
+# ----------------------------------------------------------- planning and audits
+
+def credit_ageing(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """What each customer owes for sales up to a day (default: the latest), by age."""
+    sales = ShopTables(spark, root).sales
+    return CU.credit_ageing(sales, resolve_day(sales, day))
+
+
+def member_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Members who return and what they spend, by the month of their first visit."""
+    t = ShopTables(spark, root)
+    return CU.member_retention(t.sales, t.members)
+
+
+def likely_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Member names that differ only in case, spaces or one character."""
+    return CU.likely_duplicate_members(ShopTables(spark, root).members)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that share baskets, and how much more often than by chance."""
+    return PL.bought_together(ShopTables(spark, root).sales)
+
+
+def reorder_plan(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """How long each supply will last at its recent use, and how much to order."""
+    t = ShopTables(spark, root)
+    return PL.reorder_plan(t.stock_moves, t.inventory, days)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The last four weeks' sales per product and day beside their forecast."""
+    return PL.demand_forecast(ShopTables(spark, root).sales)
+
+
+def sale_edit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every edit of a stored sale with total and credit before and after it."""
+    t = ShopTables(spark, root)
+    return RP.sale_edit_audit(t.sales, t.commands)
+
+
+def replay_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Supply and beverage stock after the whole command log, in order of arrival."""
+    t = ShopTables(spark, root)
+    return RP.replay_stock(t.commands, t.sales, t.inventory, t.beverage, t.products, t.foods)

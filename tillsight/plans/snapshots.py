@@ -21,10 +21,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.basket import basket_lines
 from tillsight.operators import catalog as C
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import members as MB
+from tillsight.operators import planning as PL
+from tillsight.operators import replay as RP
 from tillsight.sources.tables import SOURCES, ShopTables, path_exists, table_path
 
 APPLIED = "applied_commands"
@@ -75,20 +78,24 @@ def write_ingest_sales(spark: SparkSession, root: str, out: str,
                        base: str | None = None) -> None:
     """Append new sales from addSales messages and apply their side effects.
 
-    Writes: shop_sales (stored plus appended), rejected_sales (seq, body,
-    reject_reason), inventory and beverage depleted by the appended sales'
-    baskets, members refreshed from the next sales table, applied_commands.
+    Writes: appended_sales, appended_lines (their baskets as typed lines), shop_sales (stored
+    plus appended), rejected_sales (seq, body, reject_reason), inventory and beverage depleted
+    by the appended sales' baskets, members refreshed from the next sales table,
+    applied_commands.
     """
     t = _tables(spark, root, out, base)
     commands = pending_commands(t, ("addSales",))
     result = I.ingest_sales(commands, t.sales)
-    appended = result["appended"]
+    # Written first and read back: every table below depends on these rows.
+    write_tables(out, {"appended_sales": result["appended"]})
+    appended = spark.read.schema(t.sales.schema).parquet(table_path(out, "appended_sales"))
     lines = C.classify_order_lines(appended, t.products, t.foods, t.beverage)
     inventory = C.deplete_supplies(t.inventory, C.sale_consumption(lines)).drop("used")
     beverage = C.deplete_beverages(t.beverage, lines).drop("sold")
-    next_sales = result["sales"]
+    next_sales = t.sales.unionByName(appended)
     members = MB.refresh_members(t.members, next_sales).select(*t.members.columns)
     write_tables(out, {
+        "appended_lines": basket_lines(appended, "id"),
         "shop_sales": next_sales,
         "rejected_sales": result["rejected"],
         "inventory": inventory.select(*t.inventory.columns),
@@ -113,17 +120,15 @@ def write_settle_expenses(spark: SparkSession, root: str, out: str,
     })
 
 
-def write_amend_sales(spark: SparkSession, root: str, out: str, load: bool = False,
+def write_amend_sales(spark: SparkSession, root: str, out: str,
                       base: str | None = None) -> None:
-    """Apply updateSales (or, with ``load``, editSalesLoad) edits. Writes
+    """Apply updateSales and editSalesLoad edits in the order they arrived. Writes
     shop_sales and unknown_sale_edits."""
     t = _tables(spark, root, out, base)
-    action = "editSalesLoad" if load else "updateSales"
-    commands = pending_commands(t, (action,))
-    amend = X.amend_sales_load if load else X.amend_sales
-    nxt, unknown = amend(t.sales, commands)
+    commands = pending_commands(t, ("updateSales", "editSalesLoad"))
+    nxt, unknown = X.amend_sales_in_order(t.sales, commands)
     write_tables(out, {
-        "shop_sales": nxt.drop("amended"),
+        "shop_sales": nxt,
         "unknown_sale_edits": unknown,
         APPLIED: _applied_after(t, commands),
     })
@@ -138,25 +143,18 @@ def write_catalog_changes(spark: SparkSession, root: str, out: str,
     actions = (*X.CATALOG_EDITS, *X.STOCK_COUNTS, "addProductStocks", *X.CATALOG_ADDS)
     commands = pending_commands(t, actions)
     edited = X.update_catalog(commands, t.products, t.foods, t.beverage)
-    products = edited["product"][0].drop("edited")
-    foods = edited["food"][0].drop("edited")
-    beverage = edited["beverage"][0].drop("edited")
-    counted = X.set_stock(commands, t.inventory, foods, beverage)
-    inventory = counted["inventory"].drop("set")
-    foods = counted["food"].drop("set")
-    beverage = counted["beverage"].drop("set")
-    products = X.add_product_stock(commands, products).drop("received")
+    changed = X.change_catalog(commands, t.products, t.foods, t.beverage, t.inventory)
     unknown = None
     for kind, (_, missing) in edited.items():
         part = missing.select(F.lit(kind).alias("kind"), "id", "seq")
         unknown = part if unknown is None else unknown.unionByName(part)
     additions = X.catalog_additions(commands)
     kept = additions.filter(F.col("reject_reason").isNull())
-    tables = {"product": products, "food": foods, "beverage": beverage, "inventory": inventory}
     names = {"product": "products", "food": "foods", "beverage": "beverage",
              "inventory": "inventory"}
     out_tables = {}
-    for kind, table in tables.items():
+    for kind, name in names.items():
+        table = changed[name]
         rows = kept.filter(F.col("kind") == kind).select(
             "seq", "product", "price", "stocks", "barista", "utensils", "available",
             "category", "brand", F.col("ts").cast("timestamp_ntz").alias("created_at"))
@@ -164,7 +162,7 @@ def write_catalog_changes(spark: SparkSession, root: str, out: str,
         fresh = fresh.select(*[
             (F.col(c) if c in fresh.columns else F.lit(None)).cast(table.schema[c].dataType).alias(c)
             for c in table.columns])
-        out_tables[names[kind]] = table.unionByName(fresh)
+        out_tables[name] = table.unionByName(fresh)
     out_tables["unknown_catalog_edits"] = unknown
     out_tables["rejected_catalog_items"] = additions.filter(
         F.col("reject_reason").isNotNull()).select("seq", "kind", "reject_reason")
@@ -251,3 +249,31 @@ def write_depletions(spark: SparkSession, root: str, out: str, batch: str,
         .select(*t.inventory.columns),
         "beverage": C.deplete_beverages(t.beverage, lines).select(*t.beverage.columns),
     })
+
+
+def write_replay_stock(spark: SparkSession, root: str, out: str,
+                       base: str | None = None) -> None:
+    """Stock after counts, edits and sales in the order they arrived. Writes inventory,
+    beverage and unknown_stock_changes (counts and edits whose id matches no row)."""
+    t = _tables(spark, root, out, base)
+    after = RP.replay_stock(t.commands, t.sales, t.inventory, t.beverage, t.products, t.foods)
+    tables, unknown = {}, None
+    for kind, table, actions in (
+            ("inventory", t.inventory, [X.stock_count_rows(t.commands, "addStock")]),
+            ("beverage", t.beverage, [X.stock_count_rows(t.commands, "addBeverageStock"),
+                                      X.catalog_edit_rows(t.commands, "editBeverage")])):
+        stocks = after.filter(F.col("kind") == kind).select("id", F.col("stocks").alias("_stocks"))
+        tables[kind] = table.join(stocks, "id").withColumn(
+            "stocks", F.col("_stocks").try_cast(table.schema["stocks"].dataType)).select(*table.columns)
+        for rows in actions:
+            part = X.unmatched_updates(table, rows.select("id", "seq"), "id").select(
+                F.lit(kind).alias("kind"), "id", "seq")
+            unknown = part if unknown is None else unknown.unionByName(part)
+    write_tables(out, {**tables, "unknown_stock_changes": unknown})
+
+
+def write_demand_forecast(spark: SparkSession, root: str, out: str,
+                          base: str | None = None) -> None:
+    """Forecast the four weeks after the latest sale. Writes demand_forecast."""
+    t = _tables(spark, root, out, base)
+    write_tables(out, {"demand_forecast": PL.next_weeks(t.sales)})

@@ -2,9 +2,9 @@
 
 Fact tables are written partitioned by month so a reader of one month lists
 and opens only that month's files (partition pruning). Rows are clustered by
-month before the write so each task writes few files. Writing the same
-snapshot again overwrites it (dynamic partition overwrite replaces exactly the
-months present), so a retried job never duplicates rows.
+month before the write so each task writes few files, and adaptive execution splits
+a large month over several tasks. Each snapshot goes to a new folder: a sale
+that has moved to another month since an earlier export can't appear twice.
 """
 
 from __future__ import annotations
@@ -23,15 +23,11 @@ def with_month(sales: DataFrame) -> DataFrame:
 
 
 def export_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as a snapshot at ``path``. Rewriting a snapshot replaces it:
-    with ``partition_by`` only the partitions being written are replaced
-    (dynamic partition overwrite), so a retried export never duplicates rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by is not None:
-        df = df.repartition(partition_by)
-        writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(partition_by))
-    writer.parquet(path)
+    """Write ``df`` as a snapshot at ``path``, which must not exist yet."""
+    if partition_by is None:
+        df.write.parquet(path)
+    else:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
 
 
 def export_sales(sales: DataFrame, path: str) -> None:

@@ -85,6 +85,8 @@ def table_path(root: str, name: str) -> str:
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Typed, unordered scan of one shop table. Side outputs written by the
     jobs (quarantines, reports) are read with the schema stored in their files."""
+    # Where a JSON object repeats a key, as in some baskets, its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if name not in SCHEMAS:
         return spark.read.parquet(table_path(root, name))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

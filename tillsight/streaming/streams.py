@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tillsight.functions import dates as D
 from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.joins import KEY_ROWS, broadcast_if_small, first_by, latest_by
+from tillsight.functions.joins import broadcast_if_small, first_by, latest_by
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import ledger as L
@@ -377,11 +377,13 @@ def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | N
     Payments only ever clear credit, so the state is just the unpaid expenses
     (one folder per batch): stored expenses with credit true to start with,
     minus those a payment matches, plus added expenses sent with credit true.
-    Payments match stored expenses by id.
+    Payments match stored expenses by id. The state folder also gets the batch's added
+    expenses (``out/added``) and the payments that settled a stored one (``out/settled``).
     """
     dirs = StreamDirs(spark, "stream-outstanding-credit", state_dir)
     snapshots = f"{dirs.out}/unpaid"
-    stored = load_table(spark, root, "expenses").filter(F.col("credit").eqNullSafe(True)).select(
+    expenses = load_table(spark, root, "expenses")
+    stored = expenses.filter(F.col("credit").eqNullSafe(True)).select(
         "id", "amount", F.lit(False).alias("from_log"))
     stream = table_stream(spark, source_root or root, "commands").filter(
         F.col("action").isin("addExpenses", "payExpense"))
@@ -395,12 +397,17 @@ def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | N
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = current(batch_id)
         msgs = unseen_messages(spark, batch, f"{dirs.base}/applied", batch_id)
-        added = X.expense_additions(msgs).filter(F.col("credit").eqNullSafe(True)).select(
+        rows = X.expense_additions(msgs)
+        write_batch(rows, f"{dirs.out}/added", batch_id)
+        payments = X.expense_payments(msgs)
+        write_batch(payments.join(X.keys_among(expenses, payments, "id"), "id", "left_semi"),
+                    f"{dirs.out}/settled", batch_id)
+        added = rows.filter(F.col("credit").eqNullSafe(True)).select(
             F.lit(None).cast("bigint").alias("id"), "amount", F.lit(True).alias("from_log"))
         paid = X.payment_rows(msgs).select("id").distinct()
         # Payments clear stored expenses only; added ones stay until the end.
         stored_left = state.filter(~F.col("from_log")).join(
-            broadcast_if_small(paid, max_rows=KEY_ROWS), "id", "left_anti")
+            broadcast_if_small(paid), "id", "left_anti")
         from_log = state.filter(F.col("from_log"))
         write_batch(stored_left.unionByName(from_log).unionByName(added), snapshots, batch_id)
 
@@ -440,9 +447,8 @@ def apply_commands(tables: dict[str, DataFrame], commands: DataFrame,
     out = {}
     if "shop_sales" in touched:
         added = I.ingest_sales(commands, t["shop_sales"])["appended"]
-        sales, _ = X.amend_sales(t["shop_sales"], commands)
-        sales, _ = X.amend_sales_load(sales.drop("amended"), commands)
-        out["shop_sales"] = sales.drop("amended").unionByName(added)
+        sales, _ = X.amend_sales_in_order(t["shop_sales"], commands)
+        out["shop_sales"] = sales.unionByName(added)
     if "members" in touched:
         valid = X.member_additions(commands).filter(F.col("reject_reason").isNull())
         fresh = X.new_members(valid, t["members"])
@@ -453,17 +459,8 @@ def apply_commands(tables: dict[str, DataFrame], commands: DataFrame,
         out["expenses"] = X.append_rows(settled.drop("paid"), added, "expenses")
     catalog = {"products", "foods", "beverage", "inventory"} & touched
     if catalog:
-        edited = X.update_catalog(commands, t["products"], t["foods"], t["beverage"])
-        products = edited["product"][0].drop("edited")
-        foods = edited["food"][0].drop("edited")
-        beverage = edited["beverage"][0].drop("edited")
-        stocked = X.set_stock(commands, t["inventory"], foods, beverage)
-        nxt = {
-            "products": X.add_product_stock(commands, products).drop("received"),
-            "foods": stocked["food"].drop("set"),
-            "beverage": stocked["beverage"].drop("set"),
-            "inventory": stocked["inventory"].drop("set"),
-        }
+        nxt = X.change_catalog(commands, *[t[name] for name in
+                                           ("products", "foods", "beverage", "inventory")])
         additions = X.catalog_additions(commands).filter(F.col("reject_reason").isNull())
         for kind, name in CATALOG_TABLE.items():
             rows = additions.filter(F.col("kind") == kind).drop("kind", "reject_reason")
