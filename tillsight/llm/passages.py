@@ -16,10 +16,12 @@ smallest id keeps the passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ SIMILARITY = 0.8
 # Paragraphs of similarity 0.8 share at least one of the keys with a chance of 99 %.
 BANDS, ROWS = 12, 5
 WINDOW, SPREAD = 24, 24
+# Texts are cut together up to this many characters; a longer text is cut alone.
+CHUNK_CHARS = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,61 +72,77 @@ def _within(pick: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.nda
     return pick.reduceat(values, np.stack([starts, ends], axis=1).ravel())[::2]
 
 
-def pieces(text: str | None) -> list[tuple[int, int, int, list[int] | None]]:
-    """(key, start, end, band keys) of a text's paragraphs and, without band keys, windows.
+class Pieces(NamedTuple):
+    """Paragraphs and, after them, windows of several texts. Places are in words, which end at
+    ASCII white space, from the start of the text. Equal words in the same order have equal keys."""
 
-    Places are in words, which end at ASCII white space, from the start of the text. Equal words
-    in the same order give equal keys.
-    """
+    text: np.ndarray
+    key: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    # One row of band keys for each paragraph; windows have none.
+    bands: np.ndarray
+
+
+def pieces(texts: list[str | None]) -> Pieces:
+    """Cut texts into pieces. The texts are laid end to end, so that short ones cost little."""
     words: list[bytes] = []
-    edges = [0]
-    for line in (text or "").lower().encode().split(b"\n"):
-        words += line.split()
-        edges.append(len(words))
+    edges, text_of_line, first_word = [0], [], []
+    for number, text in enumerate(texts):
+        first_word.append(len(words))
+        for line in (text or "").lower().encode().split(b"\n"):
+            words += line.split()
+            edges.append(len(words))
+            text_of_line.append(number)
     starts, ends = np.array(edges[:-1]), np.array(edges[1:])
     long_enough = ends - starts >= WINDOW
     starts, ends = starts[long_enough], ends[long_enough]
+    owners, first_word = np.array(text_of_line)[long_enough], np.array(first_word)
     if not len(starts):
-        return []
+        none = np.zeros(0, dtype=np.int64)
+        return Pieces(none, none, none, none, none.reshape(0, BANDS))
     hashes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
     shingles = _runs(hashes, SHINGLE)
     last = ends - SHINGLE + 1
 
+    # A paragraph's key weighs each shingle by its place in the paragraph.
     place = np.arange(len(shingles), dtype=np.uint64) * np.uint64(2)
     odd = np.repeat(place[starts], np.diff(np.append(starts, len(shingles))))
     steps = place.copy()
     steps[starts[0]:] -= odd
     weighted = np.append(shingles * (steps + np.uint64(1)), np.uint64(0))
-    whole = _mix(_within(np.add, weighted, starts, last)
-                 + (ends - starts).astype(np.uint64))
+    whole = _mix(_within(np.add, weighted, starts, last) + (ends - starts).astype(np.uint64))
     short = np.append(shingles, np.uint64(0)).astype(np.uint32)
-    ranges = np.stack([starts, last], axis=1).ravel()
-    least = np.stack([np.minimum.reduceat(short * salt, ranges)[::2] for salt in _SALTS])
+    least = np.stack([_within(np.minimum, short * salt, starts, last) for salt in _SALTS])
     bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(starts), axis=1)
     for row in range(ROWS):
         bands = _mix(bands * _ODD + least[row::ROWS])
-    found = list(zip(whole.tolist(), starts.tolist(), ends.tolist(),
-                     bands.T.astype(np.int64).tolist()))
 
     # Windows may start where a paragraph has WINDOW words left; all other places come last.
     count = len(words) - WINDOW + 1
     order = np.full(count + 2 * SPREAD, np.iinfo(np.uint64).max, dtype=np.uint64)
-    inside = np.zeros(len(words) + 1, dtype=np.int8)
-    inside[starts] += 1
-    inside[ends - WINDOW + 1] -= 1
-    allowed = np.cumsum(inside[:count]) > 0
+    line = np.zeros(len(words) + 1, dtype=np.int64)
+    line[starts] += np.arange(1, len(starts) + 1)
+    line[ends - WINDOW + 1] -= np.arange(1, len(starts) + 1)
+    line = np.cumsum(line[:count])
+    allowed = line > 0
     order[SPREAD:-SPREAD][allowed] = shingles[:count][allowed]
     # A place is chosen if it has the least hash of any SPREAD places around it.
     chosen = _sliding(np.maximum, _sliding(np.minimum, order, SPREAD), SPREAD)
     at = np.flatnonzero((chosen[1:count + 1] == order[SPREAD:-SPREAD]) & allowed)
-    # A line that repeats itself has many equal windows; one of each is enough.
     windows = np.zeros(len(at), dtype=np.uint64)
     for k in range(WINDOW):
         windows = windows * _ODD + hashes[at + k]
-    keys, first = np.unique(_mix(windows), return_index=True)
-    found += [(key, start, start + WINDOW, None)
-              for key, start in zip(keys.tolist(), at[first].tolist())]
-    return found
+    windows, holders = _mix(windows), owners[line[at] - 1]
+    # A text that repeats itself has many equal windows; one of each is enough.
+    _, first = np.unique(windows ^ _mix(holders.astype(np.uint64) + _ODD), return_index=True)
+    at, holders = at[first], holders[first]
+    return Pieces(
+        np.append(owners, holders),
+        np.append(whole, windows[first]).astype(np.int64),
+        np.append(starts - first_word[owners], at - first_word[holders]),
+        np.append(ends - first_word[owners], at - first_word[holders] + WINDOW),
+        bands.T.astype(np.int64))
 
 
 def jaccard(left: str, right: str) -> float:
@@ -160,18 +180,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc", "key", "start", "end", "bands"]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple] = []
-            for doc, text in zip(batch["doc"], batch["text"]):
-                found += [(doc, *piece) for piece in pieces(text)]
-                if len(found) >= 50_000:
-                    yield _frame(found, columns)
-                    found = []
-            yield _frame(found, columns)
-
-    (rows.mapInPandas(cut, "doc long, key long, start int, end int, bands array<long>")
+            ids, texts, size = [], [], 0
+            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
+                ids.append(doc)
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
+                if size >= CHUNK_CHARS:
+                    yield _piece_rows(ids, pieces(texts))
+                    ids, texts, size = [], [], 0
+            yield _piece_rows(ids, pieces(texts))
+
+    (rows.mapInArrow(cut, "doc long, key long, start int, end int, bands array<long>")
      .write.parquet(f"{folder}/pieces"))
     found = spark.read.parquet(f"{folder}/pieces")
 
@@ -227,7 +248,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     F.coalesce("removed", none).alias("removed")))
 
 
-def _frame(found: list[tuple], columns: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(found, columns=columns)
-    frame["key"] = np.array(frame["key"].tolist(), dtype=np.uint64).astype(np.int64)
-    return frame
+def _piece_rows(ids: list[int], found: Pieces) -> pa.RecordBatch:
+    paragraphs, windows = len(found.bands), len(found.key) - len(found.bands)
+    ends = np.append(np.arange(paragraphs + 1), np.full(windows, paragraphs)) * BANDS
+    bands = pa.ListArray.from_arrays(
+        pa.array(ends, pa.int32()), pa.array(found.bands.ravel()),
+        mask=pa.array(np.arange(len(found.key)) >= paragraphs))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array(ids, dtype=np.int64)[found.text]), pa.array(found.key),
+         pa.array(found.start, pa.int32()), pa.array(found.end, pa.int32()), bands],
+        names=["doc", "key", "start", "end", "bands"])
