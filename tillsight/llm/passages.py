@@ -15,7 +15,10 @@ smallest id keeps the passage.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from math import ceil
 from typing import NamedTuple
 from zlib import crc32
 
@@ -35,6 +38,8 @@ BANDS, ROWS = 12, 5
 WINDOW, SPREAD = 24, 24
 # Texts are cut together up to this many characters; a longer text is cut alone.
 CHUNK_CHARS = 1_000_000
+# Paragraphs that share a band key are searched together up to this many words.
+GROUP_WORDS = 250_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -145,25 +150,70 @@ def pieces(texts: list[str | None]) -> Pieces:
         bands.T.astype(np.int64))
 
 
-def jaccard(left: str, right: str) -> float:
-    """Similarity of two paragraphs' sets of five-word shingles."""
-    a, b = ({tuple(w[i:i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)}
-            for w in (left.lower().split(), right.lower().split()))
-    return len(a & b) / max(1, len(a | b))
+def similar_links(paragraphs: Iterable[tuple[int, str]]) -> Iterator[tuple[int, int]]:
+    """Links between (key, text) paragraphs whose sets of five-word shingles have a Jaccard
+    similarity of ``SIMILARITY`` or more, enough to join all that are linked through others.
+
+    Two such sets share at least one of the rarest shingles of each, so only paragraphs that
+    do are compared.
+    """
+    shingles = {}
+    for key, text in paragraphs:
+        words = text.lower().split()
+        shingles[key] = set(zip(*(words[i:] for i in range(SHINGLE))))
+    common = Counter(chain.from_iterable(shingles.values()))
+    parent = {key: key for key in shingles}
+
+    def root(key: int) -> int:
+        while parent[key] != key:
+            parent[key] = key = parent[parent[key]]
+        return key
+
+    seen = defaultdict(list)
+    for key, own in shingles.items():
+        rare = sorted(own, key=lambda s: (common[s], s))
+        rare = rare[:len(own) - ceil(SIMILARITY * len(own)) + 1]
+        for other in {k for s in rare for k in seen[s]}:
+            if root(other) != root(key):
+                both = len(own & shingles[other])
+                if both >= SIMILARITY * (len(own) + len(shingles[other]) - both):
+                    parent[root(other)] = root(key)
+                    yield other, key
+        for s in rare:
+            seen[s].append(key)
 
 
 def _colliding(paragraphs: DataFrame) -> DataFrame:
-    """Pairs (``first``, ``key``) of distinct paragraphs to compare.
+    """Groups (``band``, ``block``) of the ``key`` of distinct paragraphs that share a band key.
 
-    In each group that shares a band key, every paragraph is compared with the group's first.
-    Paragraphs meet in up to ``BANDS`` groups with different firsts, so similar ones are
-    linked at least through a third, and a very large group costs one comparison for each member.
+    Bands that bring the same paragraphs together give one group. A group of more than
+    ``GROUP_WORDS`` words is dealt over blocks, in another way for each band, and its first
+    paragraph goes into all of them, so that its near copies stay linked.
     """
-    members = paragraphs.select("key", F.explode("bands").alias("band"))
-    firsts = (members.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-              .filter("first != last").select(F.col("band").alias("shared"), "first"))
-    return (members.join(firsts, F.col("band") == F.col("shared")).filter("key != first")
-            .select("first", "key").distinct())
+    members = paragraphs.select("key", (F.col("end") - F.col("start")).alias("words"),
+                                F.explode("bands").alias("band"))
+    groups = (members.groupBy("band")
+              .agg(F.min("key").alias("first"), F.max("key").alias("last"),
+                   F.bit_xor(F.xxhash64("key")).alias("all"), F.sum("words").alias("words"))
+              .filter("first != last").groupBy("first", "last", "all", "words")
+              .agg(F.min("band").alias("shared"))
+              .select("shared", "first", F.ceil(F.col("words") / GROUP_WORDS).alias("blocks")))
+    dealt = members.join(groups, F.col("band") == F.col("shared")).select(
+        "band", F.pmod(F.xxhash64("key", "band"), "blocks").alias("block"), "key")
+    firsts = groups.filter("blocks > 1").select(
+        F.col("shared").alias("band"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        F.col("first").alias("key"))
+    return dealt.unionByName(firsts)
+
+
+def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links within each group; the rows of a group follow one another."""
+    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+    links = chain.from_iterable(similar_links(row[2:] for row in group)
+                                for _, group in groupby(rows, key=lambda row: row[:2]))
+    while found := list(islice(links, 10_000)):
+        yield pd.DataFrame(found, columns=["left", "right"], dtype="int64")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,26 +253,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min(F.struct("doc", "start", "end", "bands")).alias("p")).select("key", "p.*")
     distinct.write.parquet(f"{folder}/paragraphs")
     distinct = spark.read.parquet(f"{folder}/paragraphs")
-    _colliding(distinct).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    _colliding(distinct).write.parquet(f"{folder}/colliding")
+    colliding = spark.read.parquet(f"{folder}/colliding")
 
-    # Only paragraphs in a pair get their text back.
-    needed = (pairs.select(F.col("first").alias("key")).union(pairs.select("key")).distinct()
+    # Only paragraphs that share a band key get their text back.
+    needed = (colliding.select("key").distinct()
               .join(distinct.select("key", "doc", "start", "end"), "key"))
     words = F.split(F.trim(F.regexp_replace("text", r"[\x09-\x0D ]+", " ")), " ")
     (rows.join(needed, "doc").select("key", F.array_join(
         F.slice(words, F.col("start") + 1, F.col("end") - F.col("start")), " ").alias("text"))
      .dropDuplicates(["key"]).write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    @F.pandas_udf("double")
-    def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(a, b) for a, b in zip(left, right)], dtype="float64")
-
-    similar = (pairs.join(texts.withColumnRenamed("text", "right"), "key")
-               .join(texts.select(F.col("key").alias("first"), F.col("text").alias("left")), "first")
-               .filter(similarity("left", "right") >= SIMILARITY).select("first", "key"))
-    classes = connected_components(similar, "first", "key")
+    similar = (colliding.join(spark.read.parquet(f"{folder}/texts"), "key")
+               .select("band", "block", "key", "text").repartition("band", "block")
+               .sortWithinPartitions("band", "block")
+               .mapInPandas(_search, "left long, right long"))
+    classes = connected_components(similar, "left", "right")
     labelled = (groups.join(classes, F.col("key") == F.col("node"), "left")
                 .withColumn("class", F.coalesce("component", "key")))
     owners = (labelled.filter("owner != other OR component IS NOT NULL").groupBy("class")
