@@ -5,7 +5,7 @@ A paragraph is a line of at least ``WINDOW`` words. Two kinds of repeats are fou
 * Paragraphs that resemble each other as wholes, by MinHash: each paragraph gets ``BANDS`` keys
   of ``ROWS`` minimum hashes over its five-word shingles, and paragraphs that share a key
   are compared by the exact Jaccard similarity of their shingles.
-* Passages inside otherwise different paragraphs: of every ``SPREAD`` neighbouring word
+* Passages inside otherwise different paragraphs, or over several lines: of every ``SPREAD`` neighbouring word
   positions, the one with the least hash starts a window, so that documents that share
   ``WINDOW + SPREAD`` words share a whole window wherever the passage stands.
 
@@ -102,10 +102,12 @@ def pieces(texts: list[str | None]) -> Pieces:
     starts, ends = np.array(edges[:-1]), np.array(edges[1:])
     long_enough = ends - starts >= WINDOW
     starts, ends = starts[long_enough], ends[long_enough]
-    owners, first_word = np.array(text_of_line)[long_enough], np.array(first_word)
-    if not len(starts):
+    text_edges = np.array([*first_word, len(words)])
+    first_word, holding = text_edges[:-1], np.flatnonzero(np.diff(text_edges) >= WINDOW)
+    if not len(holding):
         none = np.zeros(0, dtype=np.int64)
         return Pieces(none, none, none, none, none.reshape(0, BANDS))
+    owners = np.array(text_of_line)[long_enough]
     hashes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
     shingles = _runs(hashes, SHINGLE)
     last = ends - SHINGLE + 1
@@ -114,7 +116,7 @@ def pieces(texts: list[str | None]) -> Pieces:
     place = np.arange(len(shingles), dtype=np.uint64) * np.uint64(2)
     odd = np.repeat(place[starts], np.diff(np.append(starts, len(shingles))))
     steps = place.copy()
-    steps[starts[0]:] -= odd
+    steps[len(steps) - len(odd):] -= odd
     weighted = np.append(shingles * (steps + np.uint64(1)), np.uint64(0))
     whole = _mix(_within(np.add, weighted, starts, last) + (ends - starts).astype(np.uint64))
     short = np.append(shingles, np.uint64(0)).astype(np.uint32)
@@ -123,14 +125,11 @@ def pieces(texts: list[str | None]) -> Pieces:
     for row in range(ROWS):
         bands = _mix(bands * _ODD + least[row::ROWS])
 
-    # Windows may start where a paragraph has WINDOW words left; all other places come last.
+    # Windows may start where a text has WINDOW words left; all other places come last.
     count = len(words) - WINDOW + 1
     order = np.full(count + 2 * SPREAD, np.iinfo(np.uint64).max, dtype=np.uint64)
-    line = np.zeros(len(words) + 1, dtype=np.int64)
-    line[starts] += np.arange(1, len(starts) + 1)
-    line[ends - WINDOW + 1] -= np.arange(1, len(starts) + 1)
-    line = np.cumsum(line[:count])
-    allowed = line > 0
+    holder = np.repeat(np.arange(len(texts)), np.diff(text_edges))[:count]
+    allowed = np.arange(count) + WINDOW <= text_edges[holder + 1]
     order[SPREAD:-SPREAD][allowed] = shingles[:count][allowed]
     # A place is chosen if it has the least hash of any SPREAD places around it.
     chosen = _sliding(np.maximum, _sliding(np.minimum, order, SPREAD), SPREAD)
@@ -138,7 +137,7 @@ def pieces(texts: list[str | None]) -> Pieces:
     windows = np.zeros(len(at), dtype=np.uint64)
     for k in range(WINDOW):
         windows = windows * _ODD + hashes[at + k]
-    windows, holders = _mix(windows), owners[line[at] - 1]
+    windows, holders = _mix(windows), holder[at]
     # A text that repeats itself has many equal windows; one of each is enough.
     _, first = np.unique(windows ^ _mix(holders.astype(np.uint64) + _ODD), return_index=True)
     at, holders = at[first], holders[first]
