@@ -186,8 +186,8 @@ def _colliding(paragraphs: DataFrame) -> DataFrame:
     """Groups (``band``, ``block``) of the ``key`` of distinct paragraphs that share a band key.
 
     Bands that bring the same paragraphs together give one group. A group of more than
-    ``GROUP_WORDS`` words is dealt over blocks, in another way for each band, and its first
-    paragraph goes into all of them, so that its near copies stay linked.
+    ``GROUP_WORDS`` words is dealt over parts, and every two parts are searched together as a
+    block of their own, so that all its paragraphs meet.
     """
     members = paragraphs.select("key", (F.col("end") - F.col("start")).alias("words"),
                                 F.explode("bands").alias("band"))
@@ -196,14 +196,15 @@ def _colliding(paragraphs: DataFrame) -> DataFrame:
                    F.bit_xor(F.xxhash64("key")).alias("all"), F.sum("words").alias("words"))
               .filter("first != last").groupBy("first", "last", "all", "words")
               .agg(F.min("band").alias("shared"))
-              .select("shared", "first", F.ceil(F.col("words") / GROUP_WORDS).alias("blocks")))
+              .select("shared", F.when(F.col("words") > GROUP_WORDS,
+                                       F.ceil(2 * F.col("words") / GROUP_WORDS))
+                      .otherwise(1).alias("parts")))
     dealt = members.join(groups, F.col("band") == F.col("shared")).select(
-        "band", F.pmod(F.xxhash64("key", "band"), "blocks").alias("block"), "key")
-    firsts = groups.filter("blocks > 1").select(
-        F.col("shared").alias("band"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-        F.col("first").alias("key"))
-    return dealt.unionByName(firsts)
+        "band", "key", "parts", F.pmod(F.xxhash64("key", "band"), "parts").alias("part"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                      lambda other: (other != F.col("part")) | (F.col("parts") == 1))
+    return dealt.select("band", F.explode(F.transform(others, lambda other: (
+        F.least("part", other) * F.col("parts") + F.greatest("part", other)))).alias("block"), "key")
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
