@@ -1,6 +1,7 @@
 """Passages that repeat across documents.
 
-A paragraph is a line of at least ``WINDOW`` words. Two kinds of repeats are found:
+A paragraph is a line of at least ``WINDOW`` words, or shorter lines that follow one another
+without a blank line and have as many words together. Two kinds of repeats are found:
 
 * Paragraphs that resemble each other as wholes, by MinHash: each paragraph gets ``BANDS`` keys
   of ``ROWS`` minimum hashes over its five-word shingles, and paragraphs that share a key
@@ -99,15 +100,19 @@ def pieces(texts: list[str | None]) -> Pieces:
             words += line.split()
             edges.append(len(words))
             text_of_line.append(number)
-    starts, ends = np.array(edges[:-1]), np.array(edges[1:])
+    starts, ends, owners = np.array(edges[:-1]), np.array(edges[1:]), np.array(text_of_line)
+    # Short lines that follow one another are one paragraph, such as text wrapped at some width.
+    short = (ends > starts) & (ends - starts < WINDOW)
+    goes_on = short[1:] & short[:-1] & (owners[1:] == owners[:-1])
+    starts, owners = starts[np.append(True, ~goes_on)], owners[np.append(True, ~goes_on)]
+    ends = ends[np.append(~goes_on, True)]
     long_enough = ends - starts >= WINDOW
-    starts, ends = starts[long_enough], ends[long_enough]
+    starts, ends, owners = starts[long_enough], ends[long_enough], owners[long_enough]
     text_edges = np.array([*first_word, len(words)])
     first_word, holding = text_edges[:-1], np.flatnonzero(np.diff(text_edges) >= WINDOW)
     if not len(holding):
         none = np.zeros(0, dtype=np.int64)
         return Pieces(none, none, none, none, none.reshape(0, BANDS))
-    owners = np.array(text_of_line)[long_enough]
     hashes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
     shingles = _runs(hashes, SHINGLE)
     last = ends - SHINGLE + 1
@@ -119,8 +124,8 @@ def pieces(texts: list[str | None]) -> Pieces:
     steps[len(steps) - len(odd):] -= odd
     weighted = np.append(shingles * (steps + np.uint64(1)), np.uint64(0))
     whole = _mix(_within(np.add, weighted, starts, last) + (ends - starts).astype(np.uint64))
-    short = np.append(shingles, np.uint64(0)).astype(np.uint32)
-    least = np.stack([_within(np.minimum, short * salt, starts, last) for salt in _SALTS])
+    narrow = np.append(shingles, np.uint64(0)).astype(np.uint32)
+    least = np.stack([_within(np.minimum, narrow * salt, starts, last) for salt in _SALTS])
     bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(starts), axis=1)
     for row in range(ROWS):
         bands = _mix(bands * _ODD + least[row::ROWS])
