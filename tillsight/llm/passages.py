@@ -8,7 +8,8 @@ without a blank line and have as many words together. Two kinds of repeats are f
   are compared by the exact Jaccard similarity of their shingles.
 * Passages inside otherwise different paragraphs, or over several lines: of every ``SPREAD`` neighbouring word
   positions, the one with the least hash starts a window, so that documents that share
-  ``WINDOW + SPREAD`` words share a whole window wherever the passage stands.
+  ``WINDOW + SPREAD`` words share a whole window wherever the passage stands. Where shared windows
+  end, all windows around them are compared too, which finds the first and last word of the passage.
 
 Documents linked by repeats form components; in each group of repeats the document with the
 smallest id keeps the passage.
@@ -26,7 +27,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
@@ -63,6 +64,18 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return _mix(total)
 
 
+def _window_keys(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The keys of the windows that start at the places ``at``."""
+    keys = np.zeros(len(at), dtype=np.uint64)
+    for k in range(WINDOW):
+        keys = keys * _ODD + hashes[at + k]
+    return _mix(keys)
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     """``pick`` (least or greatest) over each run of ``size`` values, by doubling."""
     width = 1
@@ -113,7 +126,7 @@ def pieces(texts: list[str | None]) -> Pieces:
     if not len(holding):
         none = np.zeros(0, dtype=np.int64)
         return Pieces(none, none, none, none, none.reshape(0, BANDS))
-    hashes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+    hashes = _hashes(words)
     shingles = _runs(hashes, SHINGLE)
     last = ends - SHINGLE + 1
 
@@ -139,16 +152,10 @@ def pieces(texts: list[str | None]) -> Pieces:
     # A place is chosen if it has the least hash of any SPREAD places around it.
     chosen = _sliding(np.maximum, _sliding(np.minimum, order, SPREAD), SPREAD)
     at = np.flatnonzero((chosen[1:count + 1] == order[SPREAD:-SPREAD]) & allowed)
-    windows = np.zeros(len(at), dtype=np.uint64)
-    for k in range(WINDOW):
-        windows = windows * _ODD + hashes[at + k]
-    windows, holders = _mix(windows), holder[at]
-    # A text that repeats itself has many equal windows; one of each is enough.
-    _, first = np.unique(windows ^ _mix(holders.astype(np.uint64) + _ODD), return_index=True)
-    at, holders = at[first], holders[first]
+    holders = holder[at]
     return Pieces(
         np.append(owners, holders),
-        np.append(whole, windows[first]).astype(np.int64),
+        np.append(whole, _window_keys(hashes, at)).astype(np.int64),
         np.append(starts - first_word[owners], at - first_word[holders]),
         np.append(ends - first_word[owners], at - first_word[holders] + WINDOW),
         bands.T.astype(np.int64))
@@ -280,24 +287,73 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .filter("keeper != last"))
     (labelled.select("key", "class").join(owners, "class").select("key", "keeper")
      .write.parquet(f"{folder}/owners"))
-    shared = (found.select("doc", "key", "start", "end")
-              .join(spark.read.parquet(f"{folder}/owners"), "key"))
-    place = F.struct("start", "end")
-    (shared.groupBy("doc").agg(
-        F.array_sort(F.collect_set(place)).alias("repeats"),
-        F.array_sort(F.collect_set(F.when(F.col("doc") != F.col("keeper"), place))).alias("removed"),
-        F.collect_set("keeper").alias("keepers")).write.parquet(f"{folder}/shared"))
+    (found.select("doc", "key", "start", "end", F.col("bands").isNull().alias("window"))
+     .join(spark.read.parquet(f"{folder}/owners"), "key").write.parquet(f"{folder}/shared"))
     shared = spark.read.parquet(f"{folder}/shared")
-    linked = connected_components(shared.select("doc", F.explode("keepers").alias("keeper")),
-                                  "doc", "keeper")
+    _around(rows, shared.filter("window")).write.parquet(f"{folder}/around")
+    around = spark.read.parquet(f"{folder}/around")
+    keepers = (around.groupBy("key").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
+               .filter("keeper != last").drop("last"))
+    (around.join(keepers, "key")
+     .select("doc", "keeper", "start", (F.col("start") + WINDOW).alias("end"))
+     .unionByName(shared.select("doc", "keeper", "start", "end")).write.parquet(f"{folder}/ranges"))
+    ranges = spark.read.parquet(f"{folder}/ranges")
+    linked = connected_components(ranges, "doc", "keeper")
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return (rows.select("doc").distinct().join(shared.drop("keepers"), "doc", "left")
+    return (rows.select("doc").distinct().join(_merged(ranges), "doc", "left")
             .join(linked, F.col("doc") == F.col("node"), "left")
             .select(F.col("doc").alias(id_col), F.coalesce("component", "doc").alias("component"),
                     F.coalesce("repeats", none).alias("repeats"),
                     F.coalesce("removed", none).alias("removed")))
 
 
+def _around(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """All windows (``doc``, ``key``, ``start``) less than ``SPREAD`` words off those shared ones at
+    which a range starts or ends in some document: the passage may go on there."""
+    place = Window.partitionBy("doc", F.col("doc") == F.col("keeper")).orderBy("start")
+    first = F.col("start") > F.coalesce(F.lag("start").over(place) + WINDOW, F.lit(0))
+    last = F.coalesce(F.lead("start").over(place) > F.col("start") + WINDOW, F.lit(True))
+    ends = (windows.select("key", first.alias("first"), last.alias("last")).filter("first OR last")
+            .groupBy("key").agg(F.max("first").alias("first"), F.max("last").alias("last")))
+    places = windows.join(ends, "key").groupBy("doc").agg(
+        F.collect_set(F.when(F.col("first"), F.col("start"))).alias("firsts"),
+        F.collect_set(F.when(F.col("last"), F.col("start"))).alias("lasts"))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.arange(1, SPREAD)
+        for batch in batches:
+            for doc, text, firsts, lasts in zip(*(batch[name] for name in (
+                    "doc", "text", "firsts", "lasts"))):
+                hashes = _hashes((text.as_py() or "").lower().encode().split())
+                before, after = (np.array(x.as_py(), dtype=np.int64)[:, None] for x in (firsts, lasts))
+                at = np.unique(np.append(before - steps, after + steps))
+                at = at[(at >= 0) & (at <= len(hashes) - WINDOW)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), doc.as_py(), dtype=np.int64)),
+                     pa.array(_window_keys(hashes, at).astype(np.int64)), pa.array(at, pa.int32())],
+                    names=["doc", "key", "start"])
+
+    return rows.join(places, "doc").select("doc", "text", "firsts", "lasts").mapInArrow(
+        look, "doc long, key long, start int")
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """``repeats`` and ``removed`` of each document, with ranges that touch made one."""
+    kinds = F.when(F.col("doc") != F.col("keeper"), F.array(F.lit(False), F.lit(True))).otherwise(
+        F.array(F.lit(False)))
+    place = Window.partitionBy("doc", "remove").orderBy("start", "end")
+    reached = F.max("end").over(place.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (ranges.select("doc", "start", "end", F.explode(kinds).alias("remove"))
+            .withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("new").over(place.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc", "remove", "run").agg(F.min("start").alias("start"),
+                                                 F.max("end").alias("end")))
+    span = F.struct("start", "end")
+    return runs.groupBy("doc").agg(
+        F.array_sort(F.collect_list(F.when(~F.col("remove"), span))).alias("repeats"),
+        F.array_sort(F.collect_list(F.when(F.col("remove"), span))).alias("removed"))
+
+
 def _piece_rows(ids: list[int], found: Pieces) -> pa.RecordBatch:
     paragraphs, windows = len(found.bands), len(found.key) - len(found.bands)
     ends = np.append(np.arange(paragraphs + 1), np.full(windows, paragraphs)) * BANDS
