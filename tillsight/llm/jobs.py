@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
 Every job takes ``(spark, root)`` and reads ``documents`` (doc_id, text), and ``benchmark`` (item_id,
-text) or ``labels`` (doc_id, quality, toxic) where it needs them.
+text), ``labels`` (doc_id, quality, toxic) or ``pages`` (page_id, url, html) where it needs them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.llm import (
     contamination,
     digest_index,
+    host_trust,
     licenses,
     line_dedup,
     packing,
@@ -126,3 +127,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = passages.repeated_passages(_table(spark, root, "documents"))
     return found.select("doc_id", F.col("component").alias("class_id"),
                         (F.size("repeats") > 0).alias("repeated"), "repeats", "removed")
+
+
+# Hosts and sections of hosts that are known to be good or bad: host, path, verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to use each page, by the rule list or by the links of its host."""
+    return host_trust.judge_urls(_table(spark, root, "pages"), URL_RULES)
