@@ -76,20 +76,23 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Every conversation's nodes: conv_id, depth, key, parent, chars (of the last text) and
     whether the conversation ends there."""
     given = turns.filter("conv_id IS NOT NULL")
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    # The role's length comes first, so that no role and text run into each other.
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
-    steps = given.select("conv_id", F.col("turn"), role.alias("role"), text.alias("text")).select(
-        "conv_id", F.row_number().over(order).alias("depth"), digest.alias("digest"),
-        F.char_length("text").cast("long").alias("chars"))
     everyone = given.select("conv_id") if conversations is None else \
         conversations.select("conv_id").filter("conv_id IS NOT NULL").unionByName(
             given.select("conv_id"))
-    roots = everyone.distinct().select(
-        "conv_id", F.lit(0).alias("depth"), F.lit(ROOT).alias("digest"),
-        F.lit(0).cast("long").alias("chars"))
-    rows = (steps.unionByName(roots).repartition("conv_id")
+    nothing = F.lit(None)
+    # One row for the root goes ahead of each conversation's turns.
+    rows = (given.select("conv_id", F.lit(True).alias("is_turn"), F.col("turn").cast("long"),
+                         role.alias("role"), text.alias("text"))
+            .unionByName(everyone.distinct().select(
+                "conv_id", F.lit(False).alias("is_turn"), nothing.cast("long").alias("turn"),
+                F.lit("").alias("role"), F.lit("").alias("text"))))
+    order = Window.partitionBy("conv_id").orderBy("is_turn", "turn", "role", "text")
+    # The role's length comes first, so that no role and text run into each other.
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    rows = (rows.withColumn("depth", F.row_number().over(order) - 1)
+            .select("conv_id", "depth", digest.alias("digest"),
+                    F.char_length("text").cast("long").alias("chars"))
             .sortWithinPartitions("conv_id", "depth"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
