@@ -63,14 +63,16 @@ def test_stock_replayed_one_message_at_a_time(spark, request, folder):
     utensils = {r["product"] for r in t.foods.collect() if r["utensils"]}
     drinks = {r["product"] for r in t.beverage.collect()}
     taken = {r[0] for r in t.sales.select("transactionid").collect()} - {None}
-    sold = defaultdict(int)
-    for _, action, body in messages(t):
+    sold, changes = defaultdict(int), set()
+    for seq, action, body in messages(t):
         key = {"addStock": "inventory", "addBeverageStock": "beverage",
                "editBeverage": "beverage"}.get(action)
         if key:
             sent = body.get(key)
             if isinstance(sent, dict) and (key, sent.get("id")) in stock:
-                stock[key, sent["id"]] = whole(sent.get("stocks"))
+                row = key, sent["id"]
+                changes.add((seq, *row, stock[row], whole(sent.get("stocks"))))
+                stock[row] = whole(sent.get("stocks"))
         if action != "addSales":
             continue
         amounts = [body.get(a) for a in ("total", "computer", "ps4", "subtotal", "credit", "discount")]
@@ -95,11 +97,15 @@ def test_stock_replayed_one_message_at_a_time(spark, request, folder):
                 loss["beverage", name] += n
         for item, n in loss.items():
             for row in names[item] if n > 0 else ():
+                changes.add((seq, *row, stock[row], max((stock[row] or 0) - n, 0)))
                 stock[row] = max((stock[row] or 0) - n, 0)
                 sold[row] += n
     got = {(r["kind"], r["id"]): (r["stocks"], r["sold"])
            for r in shop.replay_stock(spark, root).collect()}
     assert got == {key: (value, sold[key]) for key, value in stock.items()}
+    rows = shop.post_stock_changes(spark, root).collect()
+    assert len(rows) == len(changes)
+    assert {tuple(r) for r in rows} == changes
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -197,7 +203,7 @@ def test_forecast_is_as_good_as_the_mean(spark, small):
 
 def test_stock_and_forecasts_are_written(spark, small):
     out = tempfile.mkdtemp(prefix="tillsight-replay-")
-    W.write_replay_stock(spark, small, out)
+    W.write_post_stock_changes(spark, small, out)
     after = ShopTables(spark, out)
     assert after.inventory.count() == ShopTables(spark, small).inventory.count()
     W.write_demand_forecast(spark, small, tempfile.mkdtemp(prefix="tillsight-forecast-"))

@@ -156,11 +156,31 @@ def amend_sales_load(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame,
             unmatched_updates(sales, edits, "id"))
 
 
-def amend_sales_in_order(sales: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+def after_addition(edits: DataFrame, added: DataFrame | None) -> DataFrame:
+    """The edits that can mean the row of their id: those sent after it was added.
+
+    ``added`` holds ``id`` and ``added_seq`` of rows that came from the log. An id that was not
+    yet taken when an edit was sent may belong to a row added later, which the edit must not reach.
+    """
+    if added is None:
+        return edits
+    later = broadcast_if_small(edits.select("id").distinct()).join(added, "id")
+    return (edits.join(broadcast_if_small(later), "id", "left")
+            .filter("added_seq IS NULL OR seq > added_seq").select(*edits.columns))
+
+
+def sale_edits_in_order(commands: DataFrame, added: DataFrame | None = None) -> list[DataFrame]:
+    """Every edit of both kinds that can mean a stored sale, see ``after_addition``."""
+    return [after_addition(rows, added) for rows in (
+        sale_edit_rows(commands, "updateSales"),
+        sale_edit_rows(commands, "editSalesLoad", sent_total=True))]
+
+
+def amend_sales_in_order(sales: DataFrame, commands: DataFrame,
+                         added: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply both kinds of sale edits in the order they arrived. Returns
     ``(next_sales, edits_for_unknown_ids)``."""
-    edits = [sale_edit_rows(commands, "updateSales"),
-             sale_edit_rows(commands, "editSalesLoad", sent_total=True)]
+    edits = sale_edits_in_order(commands, added)
     return apply_in_order(sales, edits), unmatched_updates(sales, edits[0].unionByName(edits[1]), "id")
 
 
@@ -303,14 +323,17 @@ def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def change_catalog(commands: DataFrame, products: DataFrame, foods: DataFrame,
-                   beverage: DataFrame, inventory: DataFrame) -> dict[str, DataFrame]:
-    """Catalog edits, stock counts and receipts together, in the order they arrived."""
+                   beverage: DataFrame, inventory: DataFrame,
+                   drink_stock: bool = True) -> dict[str, DataFrame]:
+    """Catalog edits, stock counts and receipts together, in the order they arrived. Without
+    ``drink_stock``, beverage edits leave the stock alone."""
+    drinks = catalog_edit_rows(commands, "editBeverage")
     received = add_product_stock(commands, products).select(*products.columns)
     return {
         "products": apply_in_order(received, [catalog_edit_rows(commands, "editProduct")]),
         "foods": apply_in_order(foods, [catalog_edit_rows(commands, "editFood"),
                                         stock_count_rows(commands, "addFoodStock")]),
-        "beverage": apply_in_order(beverage, [catalog_edit_rows(commands, "editBeverage"),
+        "beverage": apply_in_order(beverage, [drinks if drink_stock else drinks.drop("stocks"),
                                               stock_count_rows(commands, "addBeverageStock")]),
         "inventory": apply_in_order(inventory, [stock_count_rows(commands, "addStock")]),
     }
@@ -318,12 +341,15 @@ def change_catalog(commands: DataFrame, products: DataFrame, foods: DataFrame,
 
 # ------------------------------------------------------------------- appends
 
-def with_new_ids(table: DataFrame, rows: DataFrame, order_col: str = "seq") -> DataFrame:
+def with_new_ids(table: DataFrame, rows: DataFrame, order_col: str = "seq",
+                 top: int | None = None) -> DataFrame:
     """Give appended rows new unique ids above the table's current maximum:
     ``max(id) + order_col``. The order column (a command's seq) is unique and
     positive, so the ids are unique and keep arrival order without numbering
-    the rows in one place; gaps are allowed."""
-    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).scalar()
+    the rows in one place; gaps are allowed. Where a log is applied in several runs, ``top`` is
+    the maximum before the first, so that a row's id does not depend on the runs."""
+    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).scalar() \
+        if top is None else F.lit(top)
     return rows.withColumn("id", (top + F.col(order_col)).cast("bigint"))
 
 

@@ -32,11 +32,14 @@ def sale_edit_audit(sales: DataFrame, commands: DataFrame) -> DataFrame:
                        before("credit"), "credit_after")
 
 
-def _sale_losses(commands: DataFrame, sales: DataFrame, products: DataFrame, foods: DataFrame,
+# The messages that change supply or beverage stock.
+STOCK_ACTIONS = ("addSales", "addStock", "addBeverageStock", "editBeverage")
+
+
+def _sale_losses(new_sales: DataFrame, products: DataFrame, foods: DataFrame,
                  beverage: DataFrame) -> DataFrame:
-    """What each new sale takes from stock: seq, kind, product, quantity (above 0)."""
-    new = I.new_sales(I.parse_sale_payloads(commands), sales).select(
-        F.col("seq").alias("id"), "orders_json")
+    """What each sale (seq, orders_json) takes from stock: seq, kind, product, quantity (above 0)."""
+    new = new_sales.select(F.col("seq").alias("id"), "orders_json")
     lines = C.classify_order_lines(new, products, foods, beverage)
     classes = {"barista": "barista_qty", "utensils": "utensil_qty"}
     supplies = F.array(*[F.struct(F.lit(supply).alias("product"),
@@ -50,34 +53,61 @@ def _sale_losses(commands: DataFrame, sales: DataFrame, products: DataFrame, foo
     return used.unionByName(drunk).filter("quantity > 0")
 
 
-def replay_stock(commands: DataFrame, sales: DataFrame, inventory: DataFrame, beverage: DataFrame,
-                 products: DataFrame, foods: DataFrame) -> DataFrame:
-    """Supply and beverage stock after counts, edits and sales in the order they arrived."""
-    stored = inventory.select(F.lit("inventory").alias("kind"), "id", "product", "stocks").unionByName(
+def stored_stock(inventory: DataFrame, beverage: DataFrame) -> DataFrame:
+    """Supplies and beverages as one table: item (kind and id in one), kind, id, product, stocks."""
+    both = inventory.select(F.lit("inventory").alias("kind"), "id", "product", "stocks").unionByName(
         beverage.select(F.lit("beverage").alias("kind"), "id", "product", "stocks"))
-    stored = stored.withColumn("item", F.concat_ws(":", "kind", "id"))
-    losses = _sale_losses(commands, sales, products, foods, beverage).join(
-        broadcast_if_small(stored.select("kind", "product", "item")), ["kind", "product"]).select(
+    return both.withColumn("item", F.concat_ws(":", "kind", "id"))
+
+
+def stock_moves(commands: DataFrame, new_sales: DataFrame, stored: DataFrame, products: DataFrame,
+                foods: DataFrame, beverage: DataFrame) -> DataFrame:
+    """Every change that the log makes to a stored item: seq, item, kind (set or use), quantity.
+
+    ``new_sales`` are the log's sales that count (seq, orders_json); ``stored`` is ``stored_stock``.
+    """
+    items = broadcast_if_small(stored.select("kind", "product", "item"))
+    moves = _sale_losses(new_sales, products, foods, beverage).join(items, ["kind", "product"]).select(
         "seq", "item", F.lit("use").alias("kind"), "quantity")
-    sets = None
+    known = broadcast_if_small(stored.select("item"))
     for kind, rows in (("inventory", X.stock_count_rows(commands, "addStock")),
                        ("beverage", X.stock_count_rows(commands, "addBeverageStock")),
                        ("beverage", X.catalog_edit_rows(commands, "editBeverage"))):
-        part = rows.select("seq", F.concat(F.lit(kind + ":"), "id").alias("item"),
-                           F.lit("set").alias("kind"), F.col("stocks").try_cast("int")
-                           .cast("bigint").alias("quantity"))
-        sets = part if sets is None else sets.unionByName(part)
-    moves = losses.unionByName(sets)
-    # A loss leaves the same after an unknown or negative stock as after 0.
-    floored = moves.withColumn("quantity", F.greatest("quantity", F.lit(0)))
-    opening = stored.select("item", F.greatest("stocks", F.lit(0)).cast("bigint").alias("opening"))
-    after = L.ledger_from(floored, opening).groupBy("item").agg(
-        F.max_by("stock_after", "seq").alias("stock"))
-    last = moves.groupBy("item").agg(
-        F.max_by(F.struct(F.col("kind").alias("last"), F.col("quantity").alias("sent")), "seq")
-        .alias("move"), F.sum(F.when(F.col("kind") == "use", F.col("quantity"))).alias("sold"))
-    stocks = (F.when(F.col("move").isNull(), F.col("stocks"))
-              .when(F.col("move.last") == "set", F.col("move.sent")).otherwise(F.col("stock")))
-    return stored.join(last, "item", "left").join(after, "item", "left").select(
-        "kind", "id", stocks.cast("bigint").alias("stocks"),
+        moves = moves.unionByName(rows.select(
+            "seq", F.concat(F.lit(kind + ":"), "id").alias("item"), F.lit("set").alias("kind"),
+            F.col("stocks").try_cast("int").cast("bigint").alias("quantity")).join(
+            known, "item", "left_semi"))
+    return moves
+
+
+def replay_stock(commands: DataFrame, sales: DataFrame, inventory: DataFrame, beverage: DataFrame,
+                 products: DataFrame, foods: DataFrame) -> DataFrame:
+    """Supply and beverage stock after counts, edits and sales in the order they arrived."""
+    stored = stored_stock(inventory, beverage)
+    new = I.new_sales(I.parse_sale_payloads(commands), sales)
+    steps = L.stock_steps(stock_moves(commands, new, stored, products, foods, beverage), stored)
+    last = steps.groupBy("item").agg(
+        F.max_by(F.struct("after"), "seq").alias("last"),
+        F.sum(F.when(F.col("kind") == "use", F.col("quantity"))).alias("sold"))
+    return stored.join(last, "item", "left").select(
+        "kind", "id", F.when(F.col("last").isNull(), F.col("stocks")).otherwise(F.col("last.after"))
+        .cast("bigint").alias("stocks"),
         F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"))
+
+
+def post_stock(moves: DataFrame, stored: DataFrame, posted: DataFrame) -> DataFrame:
+    """Post new moves to the stored stock and return every change: seq, item, move, quantity,
+    before and after.
+
+    ``posted`` holds the changes made so far. Moves that arrive late, after later ones were posted,
+    take their place among them: those later ones are posted again, from the stock that the first of
+    them found, and are returned as well. So the stock is that of the whole log in order.
+    """
+    first = moves.groupBy("item").agg(F.min("seq").alias("first_seq"))
+    later = posted.join(F.broadcast(first), "item").filter("seq > first_seq")
+    reopened = later.groupBy("item").agg(F.min_by(F.struct("before"), "seq").alias("found"))
+    opening = stored.join(reopened, "item", "left").select("item", F.when(
+        F.col("found").isNull(), F.col("stocks").cast("bigint")).otherwise(F.col("found.before"))
+        .alias("stocks"))
+    again = later.select("seq", "item", F.col("move").alias("kind"), "quantity")
+    return L.stock_steps(moves.unionByName(again), opening).withColumnRenamed("kind", "move")

@@ -23,6 +23,7 @@ from tillsight.operators import ledger as L
 from tillsight.operators import members as MB
 from tillsight.operators import planning as PL
 from tillsight.operators import replay as RP
+from tillsight.plans import snapshots
 from tillsight.plans.params import member_with_sales, resolve_day
 from tillsight.sources.commands import route_commands as _route
 from tillsight.sources.tables import ShopTables
@@ -348,3 +349,14 @@ def replay_stock(spark: SparkSession, root: str) -> DataFrame:
     """Supply and beverage stock after the whole command log, in order of arrival."""
     t = ShopTables(spark, root)
     return RP.replay_stock(t.commands, t.sales, t.inventory, t.beverage, t.products, t.foods)
+
+
+def post_stock_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change that the log's pending messages make to a supply's or beverage's stock, with
+    the stock before and after. The write job of the same name makes them."""
+    t = ShopTables(spark, root)
+    commands = snapshots.pending_commands(t, RP.STOCK_ACTIONS, snapshots.POSTED)
+    new = I.new_sales(I.parse_sale_payloads(commands), t.sales)
+    item = F.split("item", ":")
+    return snapshots.stock_changes(t, new, commands).select(
+        "seq", item[0].alias("kind"), item[1].cast("bigint").alias("id"), "before", "after")

@@ -12,25 +12,46 @@ Command-driven jobs record the command seqs they consumed in
 ``applied_commands.parquet``; a later run over the new folder skips those seqs,
 so re-running the same log changes nothing (including sales whose transaction
 id is null, which the duplicate check alone could not recognise).
+
+Supply and beverage stock changes in one place, ``post_stock``. Whichever job comes first
+posts every pending count, edit and sale of the log in the order they arrived and stores the
+sales with them; the messages are recorded apart from the others, in ``posted_stock``.
+
+Sales are never written whole: a job adds rows, or writes the months that it changes.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.basket import basket_lines
+from tillsight.functions.joins import broadcast_if_small
 from tillsight.operators import catalog as C
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import members as MB
 from tillsight.operators import planning as PL
 from tillsight.operators import replay as RP
-from tillsight.sources.tables import SOURCES, ShopTables, path_exists, table_path
+from tillsight.sources.tables import (
+    ADDED_SALES,
+    CHANGED_MONTHS,
+    SALES_MONTHS,
+    SOURCES,
+    ShopTables,
+    path_exists,
+    sale_month,
+    table_path,
+)
 
 APPLIED = "applied_commands"
+POSTED = "posted_stock"
+STOCK_CHANGES = "stock_changes"
+CHANGE_COLUMNS = ("seq bigint, item string, move string, quantity bigint, before bigint, "
+                  "after bigint")
 
 
 def _same_folder(a: str, b: str) -> bool:
@@ -57,54 +78,109 @@ def _tables(spark: SparkSession, root: str, out: str, base: str | None) -> ShopT
     return t
 
 
-def applied_seqs(t: ShopTables) -> DataFrame:
+def applied_seqs(t: ShopTables, record: str = APPLIED) -> DataFrame:
     """Command seqs already applied to these tables (empty if none)."""
-    if not t.has(APPLIED):
-        return t.spark.createDataFrame([], "seq bigint")
-    return t.spark.read.schema("seq bigint").parquet(table_path(t.folder_of(APPLIED), APPLIED))
+    return t.load_all(record, "seq bigint").select("seq").distinct()
 
 
-def pending_commands(t: ShopTables, actions: tuple[str, ...]) -> DataFrame:
+def pending_commands(t: ShopTables, actions: tuple[str, ...], record: str = APPLIED) -> DataFrame:
     """Commands with one of ``actions`` not yet applied."""
     commands = t.commands.filter(F.col("action").isin(*actions))
-    return commands.join(applied_seqs(t), "seq", "left_anti")
+    return commands.join(applied_seqs(t, record), "seq", "left_anti").select(*t.commands.columns)
+
+
+def _seqs(used: DataFrame) -> DataFrame:
+    return used.select("seq").distinct()
+
+
+def stock_changes(t: ShopTables, new_sales: DataFrame, commands: DataFrame) -> DataFrame:
+    """Every change of supply and beverage stock by pending messages, see ``replay.post_stock``."""
+    stored = RP.stored_stock(t.inventory, t.beverage)
+    moves = RP.stock_moves(commands, new_sales, stored, t.products, t.foods, t.beverage)
+    # Where changes were posted again, those of the newest run count.
+    posted = t.load_all(STOCK_CHANGES, CHANGE_COLUMNS)
+    latest = posted.groupBy("seq", "item").agg(F.min_by(F.struct(
+        "move", "quantity", "before", "after"), "layer").alias("change")).select(
+        "seq", "item", "change.*")
+    return RP.post_stock(moves, stored, latest)
 
 
-def _applied_after(t: ShopTables, used: DataFrame) -> DataFrame:
-    return applied_seqs(t).unionByName(used.select("seq")).distinct()
+def post_stock(t: ShopTables, out: str) -> dict[str, DataFrame]:
+    """Apply the log's pending counts, edits and sales to stock, and store the sales.
+
+    Writes appended_sales (with the seq of each sale's message), rejected_sales, stock_changes (every
+    change with the stock before and after) and posted_stock. Returns the next inventory and
+    beverage, for the job to write.
+    """
+    commands = pending_commands(t, RP.STOCK_ACTIONS, POSTED)
+    base = t.added_sales.agg(F.max(F.col("id") - F.col("added_seq"))).first()[0]
+    payloads = I.parse_sale_payloads(commands)
+    added = X.with_new_ids(t.sales, I.new_sales(payloads, t.sales), top=base)
+    # Written first and read back: the stock below depends on these rows.
+    write_tables(out, {ADDED_SALES: added.select(*t.sales.columns, F.col("seq").alias("added_seq"))})
+    sales = t.spark.read.schema("added_seq bigint, orders_json string").parquet(
+        table_path(out, ADDED_SALES)).withColumnRenamed("added_seq", "seq")
+    write_tables(out, {STOCK_CHANGES: stock_changes(t, sales, commands)})
+    changes = t.spark.read.schema(CHANGE_COLUMNS).parquet(table_path(out, STOCK_CHANGES))
+    last = changes.groupBy("item").agg(F.max_by(F.struct("after"), "seq").alias("last"))
+
+    def current(kind: str, table: DataFrame) -> DataFrame:
+        kept = F.when(F.col("last").isNull(), F.col("stocks")).otherwise(
+            F.col("last.after").try_cast(table.schema["stocks"].dataType))
+        return (table.withColumn("item", F.concat(F.lit(kind + ":"), "id"))
+                .join(F.broadcast(last), "item", "left").withColumn("stocks", kept)
+                .select(*table.columns))
+
+    write_tables(out, {
+        "rejected_sales": payloads.filter("reject_reason IS NOT NULL").select(
+            "seq", "body", "reject_reason"),
+        POSTED: _seqs(commands),
+    })
+    return {"inventory": current("inventory", t.inventory),
+            "beverage": current("beverage", t.beverage)}
+
+
+def write_sales_months(t: ShopTables, out: str, changed: DataFrame, months: DataFrame) -> None:
+    """Write the months in ``months`` whole. ``changed`` holds all rows of these months."""
+    write_tables(out, {CHANGED_MONTHS: months})
+    (changed.select(*t.sales.columns).withColumn("month", sale_month(F.col("datetime")))
+     .hint("rebalance", "month").write.partitionBy("month").parquet(table_path(out, SALES_MONTHS)))
 
 
 def write_ingest_sales(spark: SparkSession, root: str, out: str,
                        base: str | None = None) -> None:
     """Append new sales from addSales messages and apply their side effects.
 
-    Writes: appended_sales, appended_lines (their baskets as typed lines), shop_sales (stored
-    plus appended), rejected_sales (seq, body, reject_reason), inventory and beverage depleted
-    by the appended sales' baskets, members refreshed from the next sales table,
-    applied_commands.
+    Writes what ``post_stock`` does, inventory, beverage, appended_lines (the new baskets as typed
+    lines) and members, refreshed from all sales.
     """
     t = _tables(spark, root, out, base)
-    commands = pending_commands(t, ("addSales",))
-    result = I.ingest_sales(commands, t.sales)
-    # Written first and read back: every table below depends on these rows.
-    write_tables(out, {"appended_sales": result["appended"]})
-    appended = spark.read.schema(t.sales.schema).parquet(table_path(out, "appended_sales"))
-    lines = C.classify_order_lines(appended, t.products, t.foods, t.beverage)
-    inventory = C.deplete_supplies(t.inventory, C.sale_consumption(lines)).drop("used")
-    beverage = C.deplete_beverages(t.beverage, lines).drop("sold")
-    next_sales = t.sales.unionByName(appended)
-    members = MB.refresh_members(t.members, next_sales).select(*t.members.columns)
+    write_tables(out, post_stock(t, out))
+    after = ShopTables(spark, out)
+    appended = spark.read.schema(t.sales.schema).parquet(table_path(out, ADDED_SALES))
     write_tables(out, {
         "appended_lines": basket_lines(appended, "id"),
-        "shop_sales": next_sales,
-        "rejected_sales": result["rejected"],
-        "inventory": inventory.select(*t.inventory.columns),
-        "beverage": beverage.select(*t.beverage.columns),
-        "members": members,
-        APPLIED: _applied_after(t, commands),
+        "members": MB.refresh_members(t.members, after.sales).select(*t.members.columns),
     })
 
 
+def write_post_stock_changes(spark: SparkSession, root: str, out: str,
+                             base: str | None = None) -> None:
+    """Apply counts, edits and sales to stock. Writes what ``post_stock`` does, inventory, beverage
+    and unknown_stock_changes (counts and edits whose id matches no row)."""
+    t = _tables(spark, root, out, base)
+    commands = pending_commands(t, RP.STOCK_ACTIONS, POSTED)
+    write_tables(out, post_stock(t, out))
+    unknown = [
+        X.unmatched_updates(table, rows.select("id", "seq"), "id").select(
+            F.lit(kind).alias("kind"), "id", "seq")
+        for kind, table, rows in (
+            ("inventory", t.inventory, X.stock_count_rows(commands, "addStock")),
+            ("beverage", t.beverage, X.stock_count_rows(commands, "addBeverageStock")),
+            ("beverage", t.beverage, X.catalog_edit_rows(commands, "editBeverage")))]
+    write_tables(out, {"unknown_stock_changes": reduce(DataFrame.unionByName, unknown)})
+
+
 def write_settle_expenses(spark: SparkSession, root: str, out: str,
                           base: str | None = None) -> None:
     """Mark paid expenses settled. Writes expenses, unknown_payments,
@@ -116,34 +192,45 @@ def write_settle_expenses(spark: SparkSession, root: str, out: str,
         "expenses": nxt.drop("paid"),
         "unknown_payments": unknown,
         "settlement_report": X.settlement_report(nxt),
-        APPLIED: _applied_after(t, commands),
+        APPLIED: _seqs(commands),
     })
 
 
 def write_amend_sales(spark: SparkSession, root: str, out: str,
                       base: str | None = None) -> None:
-    """Apply updateSales and editSalesLoad edits in the order they arrived. Writes
-    shop_sales and unknown_sale_edits."""
+    """Apply updateSales and editSalesLoad edits in the order they arrived. An edit reaches no
+    sale that was added after it. Writes the months that change and unknown_sale_edits."""
     t = _tables(spark, root, out, base)
     commands = pending_commands(t, ("updateSales", "editSalesLoad"))
-    nxt, unknown = X.amend_sales_in_order(t.sales, commands)
+    edits = X.sale_edits_in_order(commands, t.added_sales)
+    ids = edits[0].select("id").unionByName(edits[1].select("id")).distinct()
+    edited = t.sales.join(broadcast_if_small(ids), "id", "left_semi")
+    months = (edited.unionByName(X.apply_in_order(edited, edits))
+              .select(sale_month(F.col("datetime")).alias("month")).distinct())
+    # A row for each calendar month at most; as literals they reach the scan.
+    names = [r["month"] for r in months.collect()]
+    touched = t.sales.filter(sale_month(F.col("datetime")).isin(*names))
+    write_sales_months(t, out, X.apply_in_order(touched, edits),
+                       spark.createDataFrame([(m,) for m in names], "month string"))
     write_tables(out, {
-        "shop_sales": nxt,
-        "unknown_sale_edits": unknown,
-        APPLIED: _applied_after(t, commands),
+        "unknown_sale_edits": X.unmatched_updates(
+            t.sales, edits[0].unionByName(edits[1]), "id"),
+        APPLIED: _seqs(commands),
     })
 
 
 def write_catalog_changes(spark: SparkSession, root: str, out: str,
                           base: str | None = None) -> None:
-    """Apply catalog edits, stock counts, product receipts and catalog additions.
-    Writes products, foods, beverage, inventory, unknown_catalog_edits and
-    rejected_catalog_items."""
+    """Apply catalog edits, food counts, product receipts and catalog additions, and post supply
+    and beverage stock. Writes products, foods, beverage, inventory, unknown_catalog_edits,
+    rejected_catalog_items and what ``post_stock`` does."""
     t = _tables(spark, root, out, base)
-    actions = (*X.CATALOG_EDITS, *X.STOCK_COUNTS, "addProductStocks", *X.CATALOG_ADDS)
+    actions = (*X.CATALOG_EDITS, "addFoodStock", "addProductStocks", *X.CATALOG_ADDS)
     commands = pending_commands(t, actions)
     edited = X.update_catalog(commands, t.products, t.foods, t.beverage)
-    changed = X.change_catalog(commands, t.products, t.foods, t.beverage, t.inventory)
+    stock = post_stock(t, out)
+    changed = X.change_catalog(commands, t.products, t.foods, stock["beverage"], stock["inventory"],
+                               drink_stock=False)
     unknown = None
     for kind, (_, missing) in edited.items():
         part = missing.select(F.lit(kind).alias("kind"), "id", "seq")
@@ -166,7 +253,7 @@ def write_catalog_changes(spark: SparkSession, root: str, out: str,
     out_tables["unknown_catalog_edits"] = unknown
     out_tables["rejected_catalog_items"] = additions.filter(
         F.col("reject_reason").isNotNull()).select("seq", "kind", "reject_reason")
-    out_tables[APPLIED] = _applied_after(t, commands)
+    out_tables[APPLIED] = _seqs(commands)
     write_tables(out, out_tables)
 
 
@@ -191,7 +278,7 @@ def write_member_changes(spark: SparkSession, root: str, out: str,
         "rejected_members": candidates.filter(F.col("reject_reason").isNotNull())
         .select("seq", "name", "reject_reason"),
         "expenses": expenses,
-        APPLIED: _applied_after(t, commands),
+        APPLIED: _seqs(commands),
     })
 
 
@@ -209,12 +296,11 @@ def write_import_balances(spark: SparkSession, root: str, out: str,
 
 def write_merge_members(spark: SparkSession, root: str, out: str,
                         base: str | None = None) -> None:
-    """Merge repeated member names into the lowest id. Writes shop_sales,
-    members and rejected_merge_pairs."""
+    """Merge repeated member names into the lowest id. Sales are linked to members by name, so
+    none of them changes. Writes members and rejected_merge_pairs."""
     t = _tables(spark, root, out, base)
-    members, sales, rejected = MB.merge_members(t.members, t.sales)
+    members, _, rejected = MB.merge_members(t.members, t.sales)
     write_tables(out, {
-        "shop_sales": sales,
         "members": members.select(*t.members.columns),
         "rejected_merge_pairs": rejected,
     })
@@ -251,27 +337,6 @@ def write_depletions(spark: SparkSession, root: str, out: str, batch: str,
     })
 
 
-def write_replay_stock(spark: SparkSession, root: str, out: str,
-                       base: str | None = None) -> None:
-    """Stock after counts, edits and sales in the order they arrived. Writes inventory,
-    beverage and unknown_stock_changes (counts and edits whose id matches no row)."""
-    t = _tables(spark, root, out, base)
-    after = RP.replay_stock(t.commands, t.sales, t.inventory, t.beverage, t.products, t.foods)
-    tables, unknown = {}, None
-    for kind, table, actions in (
-            ("inventory", t.inventory, [X.stock_count_rows(t.commands, "addStock")]),
-            ("beverage", t.beverage, [X.stock_count_rows(t.commands, "addBeverageStock"),
-                                      X.catalog_edit_rows(t.commands, "editBeverage")])):
-        stocks = after.filter(F.col("kind") == kind).select("id", F.col("stocks").alias("_stocks"))
-        tables[kind] = table.join(stocks, "id").withColumn(
-            "stocks", F.col("_stocks").try_cast(table.schema["stocks"].dataType)).select(*table.columns)
-        for rows in actions:
-            part = X.unmatched_updates(table, rows.select("id", "seq"), "id").select(
-                F.lit(kind).alias("kind"), "id", "seq")
-            unknown = part if unknown is None else unknown.unionByName(part)
-    write_tables(out, {**tables, "unknown_stock_changes": unknown})
-
-
 def write_demand_forecast(spark: SparkSession, root: str, out: str,
                           base: str | None = None) -> None:
     """Forecast the four weeks after the latest sale. Writes demand_forecast."""

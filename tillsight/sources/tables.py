@@ -7,9 +7,10 @@ and projections applied later reach the Parquet reader (pushdown and pruning).
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
@@ -111,6 +112,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 # Where a folder of changed tables lists the folders that it continues.
 SOURCES = "snapshot_sources"
 
+# What a job may write in place of a whole sales table: new rows with the seq that added them, or
+# whole months, with a list of the months.
+ADDED_SALES = "appended_sales"
+SALES_MONTHS = "sales_months"
+CHANGED_MONTHS = "changed_months"
+
+
+def sale_month(datetime: Column) -> Column:
+    """The month that a sale is stored under: ``yyyy-MM``, or ``none`` without a time."""
+    return F.coalesce(F.date_format(datetime, "yyyy-MM"), F.lit("none"))
+
 
 class ShopTables:
     """Lazy accessors for the tables under one root folder.
@@ -153,9 +165,56 @@ class ShopTables:
     def load(self, name: str) -> DataFrame:
         return load_table(self.spark, self.folder_of(name), name)
 
+    def load_all(self, name: str, schema: str) -> DataFrame:
+        """A table that every job adds rows to: those of all folders together. ``layer`` tells
+        the folders apart, from 0 for the newest."""
+        out = self.spark.createDataFrame([], f"{schema}, layer int")
+        for n, folder in enumerate(self.layers):
+            if path_exists(self.spark, table_path(folder, name)):
+                rows = self.spark.read.schema(schema).parquet(table_path(folder, name))
+                out = out.unionByName(rows.withColumn("layer", F.lit(n)))
+        return out
+
     @cached_property
     def sales(self) -> DataFrame:
-        return self.load("shop_sales")
+        """The stored sales. Going back from the newest folder, a month's rows are those added since
+        it was last written whole, and those written then."""
+        names = SCHEMAS["shop_sales"].fieldNames()
+        parts: list[DataFrame] = []
+        known: set[str] = set()
+
+        def take(rows: DataFrame) -> None:
+            if known:
+                rows = rows.filter(~sale_month(F.col("datetime")).isin(*sorted(known)))
+            parts.append(rows.select(*names))
+
+        for folder in self.layers if len(self.layers) > 1 else ():
+            def has(name: str) -> bool:
+                return path_exists(self.spark, table_path(folder, name))
+
+            if has("shop_sales"):
+                take(load_table(self.spark, folder, "shop_sales"))
+                break
+            if has(CHANGED_MONTHS):
+                # A row for each calendar month at most.
+                listed = self.spark.read.schema("month string").parquet(
+                    table_path(folder, CHANGED_MONTHS))
+                months = {r["month"] for r in listed.collect()}
+                schema = T.StructType([*SCHEMAS["shop_sales"], T.StructField("month", T.StringType())])
+                rows = self.spark.read.schema(schema).parquet(table_path(folder, SALES_MONTHS))
+                take(rows.filter(~F.col("month").isin(*sorted(known))) if known else rows)
+                known |= months
+            elif has(ADDED_SALES):
+                take(self.spark.read.schema(SCHEMAS["shop_sales"]).parquet(
+                    table_path(folder, ADDED_SALES)))
+        if not parts:
+            return self.load("shop_sales")
+        return reduce(DataFrame.unionByName, parts)
+
+    @cached_property
+    def added_sales(self) -> DataFrame:
+        """``id`` and ``added_seq`` (the message that added it) of every sale from the log."""
+        return self.load_all(ADDED_SALES, "id bigint, added_seq bigint").drop("layer")
 
     @cached_property
     def commands(self) -> DataFrame:
@@ -216,8 +275,6 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
     present columns keep their values and are cast to the current types.
     Conforming an already current table changes nothing.
     """
-    from pyspark.sql import functions as F
-
     schema = SCHEMAS[name]
     defaults = LATER_COLUMN_DEFAULTS.get(name, {})
     columns = []
