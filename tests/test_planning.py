@@ -209,3 +209,26 @@ def test_stock_and_forecasts_are_written(spark, small):
     W.write_demand_forecast(spark, small, tempfile.mkdtemp(prefix="tillsight-forecast-"))
     plan = shop.reorder_plan(spark, small)
     assert plan.filter("to_order < 0 OR (used = 0) <> (days_left IS NULL)").count() == 0
+
+
+def test_forecasts_with_returns_and_without_earlier_quantities(spark):
+    # Sales made up for the test: more Tea came back than was sold; Milk has no quantity at first.
+    def forecast(rows):
+        sales = spark.createDataFrame(rows, "day string, orders_json string").select(
+            F.col("day").cast("timestamp_ntz").alias("datetime"), "orders_json")
+        return {r["product"]: r["forecast"] for r in PL.demand_forecast(sales).collect()}
+
+    assert forecast([("2025-01-01", '[{"product": "Tea", "quantity": -3}]'),
+                     ("2025-01-01", '[{"product": "Pie", "quantity": 9}]'),
+                     ("2025-02-20", "[]")])["Tea"] == 0
+    assert forecast([("2025-01-01", '[{"product": "Milk"}]'),
+                     ("2025-02-20", '[{"product": "Milk", "quantity": 2}]')]) == {"Milk": 0}
+
+
+@pytest.mark.parametrize("text, kind", [
+    ("[1]", "array"), (' {"a": 1} ', "object"), ('[1],"k":1', None), ("[1]}] x", None), ("[1]] x", None),
+    ("1, 2", None), ("", None), ("[1] x", None), (None, None), ("{", None)])
+def test_json_text_holds_one_value(spark, text, kind):
+    found = spark.createDataFrame([(text,)], "t string").select(
+        J.kind(J.parse(F.col("t")))).first()[0]
+    assert (found or "none").lower().startswith(kind or "none")

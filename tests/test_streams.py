@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,56 @@ def test_a_count_too_large_for_its_column_is_null(spark):
     commands = spark.createDataFrame([(1, "addSales", body)], "seq long, action string, body string")
     row = I.parse_sale_payloads(commands.withColumn("ts", F.current_timestamp())).first()
     assert row["qty"] is None and row["reject_reason"] is None
+
+
+def test_table_state_does_not_depend_on_the_batches(spark, small):
+    root, one, many = (tempfile.mkdtemp(prefix=f"tillsight-{p}-") for p in ("log", "one", "many"))
+    # Edits made up for the test: they name a sale, an expense and a drink that the log adds.
+    log = load_table(spark, small, "commands").filter("seq % 5 = 0")
+    top = {t: load_table(spark, small, t).agg(F.max("id")).first()[0]
+           for t in ("shop_sales", "expenses", "beverage")}
+    made_up = [(9_000_001, "addSales", '{"transactionid": "new", "total": 5, "orders": []}'),
+               (9_000_002, "addExpenses", '{"expense": "ice", "amount": 5, "credit": true}'),
+               (9_000_003, "addBeverage", '{"beverage": {"product": "Cola", "price": 3}}')]
+    for before in (True, False):
+        for n, (seq, table, body) in enumerate((
+                (9_000_001, "shop_sales", '"total": 7'), (9_000_002, "expenses", '"settled_by": "x"'),
+                (9_000_003, "beverage", ""))):
+            row = top[table] + seq
+            text = (f'{{"beverage": {{"id": {row}, "product": "Cola", "price": 9}}}}' if not body
+                    else f'{{"id": {row}, {body}}}')
+            made_up.append((9_000_000 - n - 10 if before else 9_000_010 + n,
+                            {"shop_sales": "updateSales", "expenses": "payExpense",
+                             "beverage": "editBeverage"}[table], text))
+    extra = spark.createDataFrame(made_up, "seq long, action string, body string").withColumn(
+        "ts", F.lit("2025-01-01").cast("timestamp"))
+    log = log.unionByName(extra).orderBy("seq")
+    rows = log.collect()
+    path, third = table_path(root, "commands"), len(rows) // 3
+    for part in (rows[:third], rows[third:-4], rows[-4:]):
+        spark.createDataFrame(part, log.schema).coalesce(1).write.mode("append").parquet(path)
+        streams.stream_table_state(spark, small, many, root)
+    streams.stream_table_state(spark, small, one, root)
+
+    def last(state: str, name: str):
+        rows = spark.read.parquet(f"{state}/out/{name}")
+        return rows.filter(F.col("batch_id") == rows.agg(F.max("batch_id")).first()[0]).drop("batch_id")
+
+    for name in ("shop_sales", "expenses", "beverage", "members", "products"):
+        a, b = last(one, name), last(many, name)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    sale = last(one, "shop_sales").filter(F.col("id") == top["shop_sales"] + 9_000_001).first()
+    assert sale["total"] == 7
+    cola = last(one, "beverage").filter(F.col("id") == top["beverage"] + 9_000_003).first()
+    assert cola["price"] == 9
+
+
+def test_a_backup_beside_a_table_is_not_read(spark, small):
+    root = tempfile.mkdtemp(prefix="tillsight-backup-")
+    for name in ("shop_sales", "expenses"):
+        for copy in (name, f"{name}_backup"):
+            load_table(spark, small, name).coalesce(1).write.parquet(f"{root}/parts/{copy}")
+            part = next(Path(f"{root}/parts/{copy}").glob("*.parquet"))
+            part.rename(f"{root}/{copy}.parquet")
+    want = {tuple(r) for r in streams.stream_daily_totals(spark, small).collect()}
+    assert {tuple(r) for r in streams.stream_daily_totals(spark, root).collect()} == want

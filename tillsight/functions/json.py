@@ -21,10 +21,12 @@ def parse(text: Column) -> Column:
     """JSON text to VARIANT; unreadable text gives null.
 
     The parser stops at the end of the first value. Inside brackets of our own, text that
-    follows the value is an error instead of being ignored.
+    follows the value is an error, a second value or a missing end, instead of being ignored.
     """
-    wrapped = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].v", "variant")
+    wrapped = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],0]")))
+    alone = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(
+        wrapped, "$[0][1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0][0]", "variant"))
 
 
 def kind(value: Column) -> Column:

@@ -202,10 +202,12 @@ def expense_payments(commands: DataFrame) -> DataFrame:
     return latest_by(payment_rows(commands), ["id"], "seq")
 
 
-def settle_expenses(expenses: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+def settle_expenses(expenses: DataFrame, commands: DataFrame,
+                    added: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Mark paid expenses settled (credit false, settled_by, date_settled), even
     if already settled. Returns ``(next_expenses_with_paid_flag, unknown_payments)``."""
-    pays = expense_payments(commands).withColumn("credit", F.lit(False))
+    pays = latest_by(after_addition(payment_rows(commands), added), ["id"], "seq").withColumn(
+        "credit", F.lit(False))
     nxt = apply_updates(expenses, pays, "id", ["credit", "settled_by", "date_settled"], "paid")
     return nxt, unmatched_updates(expenses, pays, "id")
 
@@ -309,9 +311,10 @@ def receipt_rows(commands: DataFrame) -> DataFrame:
     ).filter(F.col("id").isNotNull())
 
 
-def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
+def add_product_stock(commands: DataFrame, products: DataFrame,
+                      added: DataFrame | None = None) -> DataFrame:
     """Receipts add to product stock (no floor; null stock stays null)."""
-    receipts = receipt_rows(commands)
+    receipts = after_addition(receipt_rows(commands), added)
     received = receipts.groupBy("id").agg(F.sum("stocks").alias("received"))
     joined = products.join(broadcast_if_small(received), "id", "left")
     got = F.coalesce(F.col("received"), F.lit(0))
@@ -324,18 +327,25 @@ def add_product_stock(commands: DataFrame, products: DataFrame) -> DataFrame:
 
 def change_catalog(commands: DataFrame, products: DataFrame, foods: DataFrame,
                    beverage: DataFrame, inventory: DataFrame,
-                   drink_stock: bool = True) -> dict[str, DataFrame]:
+                   drink_stock: bool = True,
+                   added: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Catalog edits, stock counts and receipts together, in the order they arrived. Without
-    ``drink_stock``, beverage edits leave the stock alone."""
-    drinks = catalog_edit_rows(commands, "editBeverage")
-    received = add_product_stock(commands, products).select(*products.columns)
+    ``drink_stock``, beverage edits leave the stock alone. ``added`` holds each table's rows that
+    came from the log, see ``after_addition``."""
+    added = added or {}
+
+    def edits(action: str, name: str) -> DataFrame:
+        rows = stock_count_rows if action in STOCK_COUNTS else catalog_edit_rows
+        return after_addition(rows(commands, action), added.get(name))
+
+    drinks = edits("editBeverage", "beverage")
+    received = add_product_stock(commands, products, added.get("products")).select(*products.columns)
     return {
-        "products": apply_in_order(received, [catalog_edit_rows(commands, "editProduct")]),
-        "foods": apply_in_order(foods, [catalog_edit_rows(commands, "editFood"),
-                                        stock_count_rows(commands, "addFoodStock")]),
+        "products": apply_in_order(received, [edits("editProduct", "products")]),
+        "foods": apply_in_order(foods, [edits("editFood", "foods"), edits("addFoodStock", "foods")]),
         "beverage": apply_in_order(beverage, [drinks if drink_stock else drinks.drop("stocks"),
-                                              stock_count_rows(commands, "addBeverageStock")]),
-        "inventory": apply_in_order(inventory, [stock_count_rows(commands, "addStock")]),
+                                              edits("addBeverageStock", "beverage")]),
+        "inventory": apply_in_order(inventory, [edits("addStock", "inventory")]),
     }
 
 

@@ -80,7 +80,7 @@ def forecast_demand(daily: DataFrame, first: dt.date, start: dt.date, days: int
     weekdays = [0] * 7
     for i in range(span):
         weekdays[(first + dt.timedelta(i)).isoweekday() % 7] += 1
-    share = F.col("sold") / F.sum("sold").over(Window.partitionBy())
+    share = F.try_divide("sold", F.sum("sold").over(Window.partitionBy()))
     factors = (known.groupBy(F.dayofweek("date").alias("weekday")).agg(F.sum("quantity").alias("sold"))
                .select("weekday", (share * span / F.element_at(
                    F.array(*[F.lit(max(n, 1)) for n in weekdays]), F.col("weekday"))).alias("factor")))
@@ -88,7 +88,8 @@ def forecast_demand(daily: DataFrame, first: dt.date, start: dt.date, days: int
     return (means.select("product", "mean", F.explode(dates).alias("date"))
             .withColumn("weekday", F.dayofweek("date"))
             .join(F.broadcast(factors), "weekday", "left")
-            .select("product", "date", F.coalesce(F.col("mean") * F.col("factor"), F.lit(0.0))
+            # More may have come back of a product than was sold.
+            .select("product", "date", F.greatest(F.col("mean") * F.col("factor"), F.lit(0.0))
                     .alias("forecast")))
 
 

@@ -38,14 +38,14 @@ def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A shop table read as a file stream.
 
-    A table stored as a folder streams its part files; otherwise every
-    ``<name>*.parquet`` file under ``root`` belongs to the table."""
+    A table stored as a folder streams its part files, including those that are added later.
+    No other file beside it is read, whatever its name begins with."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, table_path(root, name)):
         return reader.parquet(table_path(root, name))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
@@ -423,6 +423,8 @@ def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | N
 STATE_TABLES = ("shop_sales", "members", "expenses", "products", "foods", "beverage",
                 "inventory")
 
+ADDED_SCHEMA = "id bigint, added_seq bigint"
+
 # The actions that can change each table.
 TABLE_ACTIONS = {
     "shop_sales": ("addSales", "updateSales", "editSalesLoad"),
@@ -438,36 +440,47 @@ CATALOG_TABLE = {"product": "products", "food": "foods", "beverage": "beverage",
 
 
 def apply_commands(tables: dict[str, DataFrame], commands: DataFrame,
-                   touched: set[str] | None = None) -> dict[str, DataFrame]:
-    """Apply one batch of commands to table snapshots and return the next
-    snapshots of the tables in ``touched`` (all state tables by default). Edits and
-    payments reach only rows that were there before the batch."""
+                   touched: set[str] | None = None, added: dict[str, DataFrame] | None = None,
+                   tops: dict[str, int] | None = None
+                   ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Apply one batch of commands to table snapshots.
+
+    Returns the next snapshots of the tables in ``touched`` (all state tables by default), and the
+    rows that the batch adds to them (``id``, ``added_seq``). An edit reaches the rows that were
+    there when it was sent, however the log is cut into batches: ``added`` holds the rows of earlier
+    batches, and ``tops`` each table's highest id before the first.
+    """
     touched = set(STATE_TABLES) if touched is None else touched
-    t = dict(tables)
-    out = {}
+    added, tops = added or {}, tops or {}
+    out, new = {}, {}
+
+    def grown(name: str, rows: DataFrame) -> DataFrame:
+        """The table with the batch's new rows, which are noted in ``new``."""
+        rows = X.with_new_ids(tables[name], rows, top=tops.get(name))
+        new[name] = rows.select("id", F.col("seq").alias("added_seq"))
+        added[name] = new[name].unionByName(added[name]) if name in added else new[name]
+        return X.append_rows(tables[name], rows, name)
+
     if "shop_sales" in touched:
-        added = I.ingest_sales(commands, t["shop_sales"])["appended"]
-        sales, _ = X.amend_sales_in_order(t["shop_sales"], commands)
-        out["shop_sales"] = sales.unionByName(added)
+        sales = I.new_sales(I.parse_sale_payloads(commands), tables["shop_sales"])
+        sales = grown("shop_sales", sales)
+        out["shop_sales"], _ = X.amend_sales_in_order(sales, commands, added["shop_sales"])
     if "members" in touched:
         valid = X.member_additions(commands).filter(F.col("reject_reason").isNull())
-        fresh = X.new_members(valid, t["members"])
-        out["members"] = X.append_rows(t["members"], fresh.drop("reject_reason"), "members")
+        out["members"] = grown("members", X.new_members(valid, tables["members"]))
     if "expenses" in touched:
-        added = X.expense_additions(commands)
-        settled, _ = X.settle_expenses(t["expenses"], commands)
-        out["expenses"] = X.append_rows(settled.drop("paid"), added, "expenses")
+        expenses = grown("expenses", X.expense_additions(commands))
+        settled, _ = X.settle_expenses(expenses, commands, added["expenses"])
+        out["expenses"] = settled.drop("paid")
     catalog = {"products", "foods", "beverage", "inventory"} & touched
     if catalog:
-        nxt = X.change_catalog(commands, *[t[name] for name in
-                                           ("products", "foods", "beverage", "inventory")])
         additions = X.catalog_additions(commands).filter(F.col("reject_reason").isNull())
-        for kind, name in CATALOG_TABLE.items():
-            rows = additions.filter(F.col("kind") == kind).drop("kind", "reject_reason")
-            nxt[name] = X.append_rows(nxt[name], rows.withColumn(
-                "created_at", F.col("ts").cast("timestamp_ntz")).drop("ts"), name)
+        items = {name: grown(name, additions.filter(F.col("kind") == kind).withColumn(
+            "created_at", F.col("ts").cast("timestamp_ntz"))) for kind, name in CATALOG_TABLE.items()}
+        nxt = X.change_catalog(commands, items["products"], items["foods"], items["beverage"],
+                               items["inventory"], added=added)
         out.update({name: nxt[name] for name in catalog})
-    return out
+    return out, {name: rows for name, rows in new.items() if name in touched}
 
 
 def stream_table_state(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -479,6 +492,8 @@ def stream_table_state(spark: SparkSession, root: str, state_dir: str | None = N
     row count."""
     dirs = StreamDirs(spark, "stream-table-state", state_dir)
     initial = {name: load_table(spark, root, name) for name in STATE_TABLES}
+    tops = {name: df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+            for name, df in initial.items()}
 
     def current(name: str, batch_id: int) -> DataFrame:
         path = f"{dirs.out}/{name}"
@@ -497,9 +512,12 @@ def stream_table_state(spark: SparkSession, root: str, state_dir: str | None = N
             return
         tables = {name: current(name, batch_id) for name in STATE_TABLES}
         commands = unseen_messages(spark, batch, f"{dirs.base}/applied", batch_id)
-        nxt = apply_commands(tables, commands, touched)
+        added = {name: previous_batches(spark, f"{dirs.base}/added/{name}", ADDED_SCHEMA,
+                                        batch_id).drop(BATCH_COLUMN) for name in STATE_TABLES}
+        nxt, new = apply_commands(tables, commands, touched, added, tops)
         for name, df in nxt.items():
             write_batch(df.select(*SCHEMAS[name].fieldNames()), f"{dirs.out}/{name}", batch_id)
+            write_batch(new[name], f"{dirs.base}/added/{name}", batch_id)
 
     stream = table_stream(spark, source_root or root, "commands")
     run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
