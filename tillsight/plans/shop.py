@@ -23,6 +23,7 @@ from tillsight.operators import ledger as L
 from tillsight.operators import members as MB
 from tillsight.operators import planning as PL
 from tillsight.operators import replay as RP
+from tillsight.operators import users as U
 from tillsight.plans import snapshots
 from tillsight.plans.params import member_with_sales, resolve_day
 from tillsight.sources.commands import route_commands as _route
@@ -290,6 +291,20 @@ def device_for_ip(spark: SparkSession, root: str) -> DataFrame:
     return A.device_for_ip(t.access_log, t.whitelist)
 
 
+# ------------------------------------------------------------- users and counts
+
+def update_users(spark: SparkSession, root: str) -> DataFrame:
+    """User accounts after the latest edit of each."""
+    t = ShopTables(spark, root)
+    return U.update_users(t.load("users"), t.load("user_edits"))[0]
+
+
+def stock_count_differences(spark: SparkSession, root: str) -> DataFrame:
+    """What is missing at every physical count of a supply, against its recorded movements."""
+    t = ShopTables(spark, root)
+    return L.count_differences(t.stock_moves, t.inventory)
+
+
 # ------------------------------------------------------------------ snapshots
 
 def export_sales_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

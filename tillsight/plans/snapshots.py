@@ -36,6 +36,7 @@ from tillsight.operators import ingest as I
 from tillsight.operators import members as MB
 from tillsight.operators import planning as PL
 from tillsight.operators import replay as RP
+from tillsight.operators import users as U
 from tillsight.sources.tables import (
     ADDED_SALES,
     CHANGED_MONTHS,
@@ -337,6 +338,14 @@ def write_depletions(spark: SparkSession, root: str, out: str, batch: str,
     })
 
 
+def write_update_users(spark: SparkSession, root: str, out: str, base: str | None = None) -> None:
+    """Apply user edits. Writes users, rejected_user_edits and unknown_user_edits."""
+    t = _tables(spark, root, out, base)
+    users, rejected, unknown = U.update_users(t.load("users"), t.load("user_edits"))
+    write_tables(out, {"users": users.drop("edited"), "rejected_user_edits": rejected,
+                       "unknown_user_edits": unknown})
+
+
 def write_demand_forecast(spark: SparkSession, root: str, out: str,
                           base: str | None = None) -> None:
     """Forecast the four weeks after the latest sale. Writes demand_forecast."""

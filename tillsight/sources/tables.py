@@ -74,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "kaha": _schema("id BIGINT, amount DECIMAL(10,2)"),
     "users": _schema("id BIGINT, name STRING, email STRING"),
+    "user_edits": _schema("seq BIGINT, ts TIMESTAMP, id BIGINT, name STRING, email STRING"),
     "paid_by": _schema("id BIGINT, name STRING"),
     "mode_of_payment": _schema("id BIGINT, mode_of_payment STRING"),
 }
