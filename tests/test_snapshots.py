@@ -56,8 +56,8 @@ def test_depletion_refresh_and_delete_jobs_write_their_tables(spark, small):
     W.write_depletions(spark, small, out, batch=small)
     t = ShopTables(spark, out, base=small)
     src = ShopTables(spark, small)
-    lines = C.classify_order_lines(src.sales, src.products, src.foods, src.beverage)
-    want = C.deplete_supplies(src.inventory, C.sale_consumption(lines)).drop("used")
+    baskets = C.flagged_baskets(src.sales, src.products, src.foods, src.beverage)
+    want = C.deplete_supplies(src.inventory, C.sale_consumption(baskets)).drop("used")
     assert t.inventory.exceptAll(want.select(*t.inventory.columns)).count() == 0
 
     refreshed = tempfile.mkdtemp(prefix="tillsight-refresh-")

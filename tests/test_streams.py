@@ -39,8 +39,8 @@ def test_a_sale_whose_only_line_has_no_product_still_has_a_row(spark):
         "id long, orders_json string")
     products = spark.createDataFrame([("Latte", True)], "product string, barista boolean")
     foods = spark.createDataFrame([], "product string, utensils boolean")
-    lines = C.classify_order_lines(sales, products, foods, foods, named_only=False)
-    rows = {tuple(r) for r in C.sale_consumption(lines).collect()}
+    baskets = C.flagged_baskets(sales, products, foods, foods)
+    rows = {tuple(r) for r in C.sale_consumption(baskets).collect()}
     assert rows == {(1, 0, 0, 0), (2, 3, 0, 0)}
 
 

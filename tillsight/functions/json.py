@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 INTEGRAL_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+# A closing bracket before another key or a closing brace.
+MAY_END_EARLY = r'[\]}]\s*(,\s*"|\})'
 DIGITS = r"^[0-9]+$"
 
 
@@ -21,12 +23,19 @@ def parse(text: Column) -> Column:
     """JSON text to VARIANT; unreadable text gives null.
 
     The parser stops at the end of the first value. Inside brackets of our own, text that
-    follows the value is an error, a second value or a missing end, instead of being ignored.
+    follows the value is an error instead of being ignored. Only where a list or object may end
+    early, and what follows could fit our brackets, a second form tells whether it stands alone.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],0]")))
-    alone = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(
-        wrapped, "$[0][1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(wrapped, "$[0][0]", "variant"))
+    def alone(whole: Column) -> Column:
+        closed = F.try_variant_get(whole, "$[1]", "int") == 0
+        second = F.try_variant_get(whole, "$[0][1]", "variant")
+        return F.when(closed & second.isNull(), F.try_variant_get(whole, "$[0][0]", "variant"))
+
+    listed = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]")))
+    # In the array the parsed text has a name, so that it is parsed once and not for each use.
+    return (F.when(text.rlike(MAY_END_EARLY), F.get(F.transform(F.array(listed), alone), 0))
+            .otherwise(F.try_variant_get(wrapped, "$[0].v", "variant")))
 
 
 def kind(value: Column) -> Column:

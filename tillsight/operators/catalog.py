@@ -4,19 +4,21 @@ The three catalog tables (products, foods, beverage) are fixed and small, so
 they are folded into one flag row per product name (``bool_or``) and broadcast.
 That keeps a name that appears twice in a catalog from repeating basket lines,
 and makes classification a map-side join: the basket lines never shuffle.
-Depletion reduces lines to per-product or per-supply totals before touching
-the stock tables.
+Consumption is summed inside each sale's row, with the flags as one map, and
+reduced to per-product or per-supply totals before touching the stock tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.basket import basket_lines
+from tillsight.functions.basket import basket_elements, basket_lines
 from tillsight.functions.joins import broadcast_if_small
 from tillsight.functions.ordering import with_position
+from tillsight.functions.partitioning import spread
 
 # Supplies a line uses, by line class: every barista-made item takes one straw,
 # one lid and one cup; every item served with utensils takes one fork.
@@ -62,16 +64,49 @@ def classify_order_lines(sales: DataFrame, products: DataFrame, foods: DataFrame
     )
 
 
-def sale_consumption(classified: DataFrame) -> DataFrame:
-    """Per sale: quantities of barista, utensil and beverage lines."""
-    def qty(flag: str):
-        return F.coalesce(F.sum(F.when(F.col(flag), F.col("quantity"))), F.lit(0)).cast("bigint")
+def flagged_baskets(sales: DataFrame, products: DataFrame, foods: DataFrame,
+                    beverage: DataFrame) -> DataFrame:
+    """Each sale's id and its ``lines`` as one array: product, quantity and ``flags`` by exact name
+    (null for a name in no catalog). Baskets are never taken apart, so nothing is shuffled."""
+    # The catalogs are small and do not grow with the sales: they become one constant.
+    known = catalog_flags(products, foods, beverage).filter("product IS NOT NULL").agg(
+        F.to_json(F.map_from_entries(F.collect_list(F.struct(
+            "product", F.struct("barista", "utensils", "beverage")))))).first()[0]
+    flags = F.from_json(F.lit(known), "map<string, struct<barista: boolean, utensils: boolean, "
+                                      "beverage: boolean>>")
+    typed = F.transform(basket_elements(F.col("orders_json")), lambda el: F.when(
+        J.is_object(el), F.struct(J.any_text(J.member(el, "product")).alias("product"),
+                                  J.whole(J.member(el, "quantity")).alias("quantity"))))
+    lines = F.filter(typed, lambda line: line.isNotNull())
+    return spread(sales.select("id", "orders_json")).select("id", F.transform(
+        lines, lambda line: F.struct(line["product"].alias("product"),
+                                     line["quantity"].alias("quantity"),
+                                     flags[line["product"]].alias("flags"))).alias("lines"))
 
-    return classified.groupBy("id").agg(
-        qty("barista").alias("barista_qty"),
-        qty("utensils").alias("utensil_qty"),
-        qty("beverage").alias("beverage_qty"),
-    )
+
+def _quantity(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("bigint"),
+                       lambda total, line: total + F.coalesce(line["quantity"], F.lit(0)))
+
+
+def sale_consumption(baskets: DataFrame) -> DataFrame:
+    """Per sale with lines: quantities of barista, utensil and beverage lines."""
+    def flagged(flag: str) -> Column:
+        return _quantity(F.filter("lines", lambda line: line["flags"][flag]))
+
+    sums = F.struct(flagged("barista").alias("barista_qty"), flagged("utensils").alias("utensil_qty"),
+                    flagged("beverage").alias("beverage_qty"))
+    return baskets.select("id", F.inline(F.when(F.size("lines") > 0, F.array(sums))))
+
+
+def beverages_sold(baskets: DataFrame) -> DataFrame:
+    """Per sale and beverage, the summed quantity where it is above 0: id, product, quantity."""
+    drinks = F.filter("lines", lambda line: line["flags"]["beverage"])
+    names = F.array_distinct(F.transform(drinks, lambda line: line["product"]))
+    sums = F.transform(names, lambda name: F.struct(
+        name.alias("product"),
+        _quantity(F.filter("lines", lambda line: line["product"] == name)).alias("quantity")))
+    return baskets.select("id", F.inline(F.filter(sums, lambda s: s["quantity"] > 0)))
 
 
 def supply_use(consumption: DataFrame, spark=None) -> DataFrame:
@@ -102,19 +137,9 @@ def deplete_supplies(inventory: DataFrame, consumption: DataFrame) -> DataFrame:
                          stocks.alias("stocks"), used.alias("used"))
 
 
-def beverage_sold(classified: DataFrame) -> DataFrame:
-    """Per beverage name, the summed positive per-sale quantities."""
-    per_sale = (
-        classified.filter(F.col("beverage"))
-        .groupBy("id", "product")
-        .agg(F.sum("quantity").alias("q"))
-        .filter(F.col("q") > 0)
-    )
-    return per_sale.groupBy("product").agg(F.sum("q").cast("bigint").alias("sold"))
-
-
-def deplete_beverages(beverage: DataFrame, classified: DataFrame) -> DataFrame:
-    sold = beverage_sold(classified)
+def deplete_beverages(beverage: DataFrame, drinks: DataFrame) -> DataFrame:
+    """Beverages after a batch of sales, given as ``beverages_sold`` returns them."""
+    sold = drinks.groupBy("product").agg(F.sum("quantity").cast("bigint").alias("sold"))
     joined = beverage.join(broadcast_if_small(sold), "product", "left")
     stocks = F.when(
         F.col("sold").isNotNull(),

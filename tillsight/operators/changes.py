@@ -95,8 +95,8 @@ def keys_among(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def unmatched_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Updates whose key matches no row of the table."""
-    return updates.join(keys_among(table, updates, key), key, "left_anti")
+    """Updates whose key matches no row of the table, each once."""
+    return updates.join(keys_among(table, updates, key), key, "left_anti").distinct()
 
 
 # ---------------------------------------------------------------- sale edits
@@ -122,10 +122,11 @@ def _sale_edit_values(payload: Column, sent_total: bool) -> dict[str, Column]:
 
 
 def sale_edit_rows(commands: DataFrame, action: str, sent_total: bool = False) -> DataFrame:
-    """Every ``updateSales`` or ``editSalesLoad`` edit with an integer id, typed."""
+    """Every ``updateSales`` or ``editSalesLoad`` edit with an integer id, typed. A message that
+    was delivered twice gives equal rows, as in the other tables of changes by id."""
     p = F.col("payload")
     values = _sale_edit_values(p, sent_total)
-    return messages(commands, [action]).select(
+    return messages(commands, [action], copies=True).select(
         "seq", J.integer_id(J.member(p, "id")).alias("id"),
         *[v.alias(k) for k, v in values.items()],
     ).filter(F.col("id").isNotNull())
@@ -189,7 +190,7 @@ def amend_sales_in_order(sales: DataFrame, commands: DataFrame,
 def payment_rows(commands: DataFrame) -> DataFrame:
     """Every payExpense message with an integer id: seq, id, settled_by and the
     payment's instant as date_settled."""
-    return messages(commands, ["payExpense"]).select(
+    return messages(commands, ["payExpense"], copies=True).select(
         "seq",
         J.integer_id(J.member(F.col("payload"), "id")).alias("id"),
         J.text(J.member(F.col("payload"), "settled_by")).alias("settled_by"),
@@ -242,7 +243,7 @@ def catalog_edit_rows(commands: DataFrame, action: str) -> DataFrame:
         "barista": J.boolean(J.member(body, "barista")),
         "utensils": J.boolean(J.member(body, "utensils")),
     }
-    return messages(commands, [action]).select(
+    return messages(commands, [action], copies=True).select(
         "seq", J.integer_id(J.member(body, "id")).alias("id"),
         *[values[f].alias(f) for f in fields],
     ).filter(F.col("id").isNotNull())
@@ -281,7 +282,7 @@ def stock_count_rows(commands: DataFrame, action: str) -> DataFrame:
     """Every stock count of ``action`` with an integer id: seq, id, stocks."""
     _, key = STOCK_COUNTS[action]
     body = nested(F.col("payload"), key)
-    return messages(commands, [action]).select(
+    return messages(commands, [action], copies=True).select(
         "seq", J.integer_id(J.member(body, "id")).alias("id"),
         J.number(J.member(body, "stocks")).alias("stocks"),
     ).filter(F.col("id").isNotNull())
@@ -304,7 +305,7 @@ def set_stock(commands: DataFrame, inventory: DataFrame, foods: DataFrame,
 
 def receipt_rows(commands: DataFrame) -> DataFrame:
     """Every addProductStocks receipt with an integer id: seq, id, stocks."""
-    return messages(commands, ["addProductStocks"]).select(
+    return messages(commands, ["addProductStocks"], copies=True).select(
         "seq",
         J.integer_id(J.member(F.col("payload"), "id")).alias("id"),
         J.number(J.member(F.col("payload"), "stocks")).alias("stocks"),
@@ -314,7 +315,7 @@ def receipt_rows(commands: DataFrame) -> DataFrame:
 def add_product_stock(commands: DataFrame, products: DataFrame,
                       added: DataFrame | None = None) -> DataFrame:
     """Receipts add to product stock (no floor; null stock stays null)."""
-    receipts = after_addition(receipt_rows(commands), added)
+    receipts = after_addition(receipt_rows(commands).distinct(), added)
     received = receipts.groupBy("id").agg(F.sum("stocks").alias("received"))
     joined = products.join(broadcast_if_small(received), "id", "left")
     got = F.coalesce(F.col("received"), F.lit(0))

@@ -17,7 +17,7 @@ def sale_edit_audit(sales: DataFrame, commands: DataFrame) -> DataFrame:
     def edits(action: str, sent_total: bool) -> DataFrame:
         return X.sale_edit_rows(commands, action, sent_total).select(
             "seq", "id", F.lit(action).alias("action"), F.col("total").alias("total_after"),
-            F.col("credit").alias("credit_after"))
+            F.col("credit").alias("credit_after")).distinct()
 
     both = edits("updateSales", False).unionByName(edits("editSalesLoad", True))
     order = Window.partitionBy("id").orderBy("seq")
@@ -40,16 +40,15 @@ def _sale_losses(new_sales: DataFrame, products: DataFrame, foods: DataFrame,
                  beverage: DataFrame) -> DataFrame:
     """What each sale (seq, orders_json) takes from stock: seq, kind, product, quantity (above 0)."""
     new = new_sales.select(F.col("seq").alias("id"), "orders_json")
-    lines = C.classify_order_lines(new, products, foods, beverage)
+    baskets = C.flagged_baskets(new, products, foods, beverage)
     classes = {"barista": "barista_qty", "utensils": "utensil_qty"}
     supplies = F.array(*[F.struct(F.lit(supply).alias("product"),
                                   (F.col(classes[line]) * units).alias("quantity"))
                          for line, supply, units in C.SUPPLY_RULES])
-    used = C.sale_consumption(lines).select(
+    used = C.sale_consumption(baskets).select(
         F.col("id").alias("seq"), F.lit("inventory").alias("kind"), F.inline(supplies))
-    drunk = lines.filter("beverage").groupBy(
-        F.col("id").alias("seq"), F.lit("beverage").alias("kind"), "product").agg(
-        F.sum("quantity").alias("quantity"))
+    drunk = C.beverages_sold(baskets).select(
+        F.col("id").alias("seq"), F.lit("beverage").alias("kind"), "product", "quantity")
     return used.unionByName(drunk).filter("quantity > 0")
 
 
@@ -75,7 +74,7 @@ def stock_moves(commands: DataFrame, new_sales: DataFrame, stored: DataFrame, pr
                        ("beverage", X.catalog_edit_rows(commands, "editBeverage"))):
         moves = moves.unionByName(rows.select(
             "seq", F.concat(F.lit(kind + ":"), "id").alias("item"), F.lit("set").alias("kind"),
-            F.col("stocks").try_cast("int").cast("bigint").alias("quantity")).join(
+            F.col("stocks").try_cast("int").cast("bigint").alias("quantity")).distinct().join(
             known, "item", "left_semi"))
     return moves
 

@@ -143,22 +143,21 @@ def classify_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def sale_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Per sale, barista, utensil and beverage quantities."""
     t = ShopTables(spark, root)
-    return C.sale_consumption(C.classify_order_lines(
-        t.sales, t.products, t.foods, t.beverage, named_only=False))
+    return C.sale_consumption(C.flagged_baskets(t.sales, t.products, t.foods, t.beverage))
 
 
 def deplete_supplies(spark: SparkSession, root: str) -> DataFrame:
     """Inventory after all sales use their straws, lids, cups and forks."""
     t = ShopTables(spark, root)
-    use = C.sale_consumption(C.classify_order_lines(t.sales, t.products, t.foods, t.beverage))
+    use = C.sale_consumption(C.flagged_baskets(t.sales, t.products, t.foods, t.beverage))
     return C.deplete_supplies(t.inventory, use).select("id", "product", "stocks", "used")
 
 
 def deplete_beverages(spark: SparkSession, root: str) -> DataFrame:
     """Beverage stock after all sales, never below zero."""
     t = ShopTables(spark, root)
-    lines = C.classify_order_lines(t.sales, t.products, t.foods, t.beverage)
-    return C.deplete_beverages(t.beverage, lines).select("id", "product", "stocks", "sold")
+    drinks = C.beverages_sold(C.flagged_baskets(t.sales, t.products, t.foods, t.beverage))
+    return C.deplete_beverages(t.beverage, drinks).select("id", "product", "stocks", "sold")
 
 
 def unmatched_basket_products(spark: SparkSession, root: str) -> DataFrame:

@@ -326,15 +326,15 @@ def write_delete_members(spark: SparkSession, root: str, out: str, ids: list[int
 
 def write_depletions(spark: SparkSession, root: str, out: str, batch: str,
                      base: str | None = None) -> None:
-    """Lower supply and beverage stock for a batch of sales (a folder holding a
-    ``shop_sales`` table). Writes inventory and beverage."""
+    """Lower supply and beverage stock for a batch of sales that did not come through the command
+    log (a folder holding a ``shop_sales`` table). Writes inventory and beverage."""
     t = _tables(spark, root, out, base)
     sales = ShopTables(spark, batch).sales
-    lines = C.classify_order_lines(sales, t.products, t.foods, t.beverage)
+    baskets = C.flagged_baskets(sales, t.products, t.foods, t.beverage)
     write_tables(out, {
-        "inventory": C.deplete_supplies(t.inventory, C.sale_consumption(lines))
+        "inventory": C.deplete_supplies(t.inventory, C.sale_consumption(baskets))
         .select(*t.inventory.columns),
-        "beverage": C.deplete_beverages(t.beverage, lines).select(*t.beverage.columns),
+        "beverage": C.deplete_beverages(t.beverage, C.beverages_sold(baskets)).select(*t.beverage.columns),
     })
 
 

@@ -1,7 +1,7 @@
 """The shop's command log: one JSON message per write, tagged by action.
 
 Messages can be delivered twice (same ``seq``, identical rows); every reader
-takes one row per ``seq``. Bodies are parsed once into a VARIANT column
+takes one row per ``seq``, or the latest per row that it changes. Bodies are parsed once into a VARIANT column
 ``payload`` that is null unless the body is a JSON object.
 """
 
@@ -30,14 +30,16 @@ def distinct_messages(commands: DataFrame) -> DataFrame:
     return commands.distinct()
 
 
-def messages(commands: DataFrame, actions: Iterable[str], objects_only: bool = True) -> DataFrame:
+def messages(commands: DataFrame, actions: Iterable[str], objects_only: bool = True,
+             copies: bool = False) -> DataFrame:
     """Messages with one of ``actions``, one per seq, with ``payload`` parsed.
 
-    The action filter is applied before deduplication so it reaches the scan.
+    The action filter is applied before deduplication so it reaches the scan. With ``copies``,
+    repeated messages stay, and no body is shuffled: for changes of which the latest counts.
     """
     wanted = list(actions)
     picked = commands.filter(F.col("action").isin(wanted))
-    parsed = spread(distinct_messages(picked), source=picked).withColumn(
+    parsed = spread(picked if copies else distinct_messages(picked), source=picked).withColumn(
         "payload", J.as_object(J.parse(F.col("body")))
     )
     if objects_only:
