@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
+from tillsight.llm.text import text_key
 from tillsight.session import new_state_dir
 
 SHINGLE_WORDS = 3
@@ -144,15 +145,10 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             .mapInPandas(search, "left_node long, right_node long"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's ``fingerprint`` (long) and ``component``, the smallest id that can be
-    reached through fingerprints at most ``radius`` bits apart.
-
-    Ids are integers. Null and empty texts share fingerprint 0 and are linked like any
-    other. Repeated rows are each returned. A row without an id stays on its own, with a
-    null component.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, radius: int, id_col: str,
+             text_col: str) -> DataFrame:
+    """Each row's id, ``fingerprint``, ``text_key`` and ``first``, the id and text key of the row
+    that stands for its group."""
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         values = [fingerprint(t, shingle_words) for t in texts]
@@ -160,26 +156,46 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
     spark = docs.sparkSession
     path = f"{new_state_dir(spark, 'fingerprints')}/all"
-    docs.select(F.col(id_col), prints(F.col(text_col)).alias("fingerprint")).write.parquet(path)
+    docs.select(F.col(id_col), text_key(text_col).alias("text_key"),
+                prints(F.col(text_col)).alias("fingerprint")).write.parquet(path)
     rows = spark.read.parquet(path)
-    distinct = (rows.filter(F.col(id_col).isNotNull()).groupBy("fingerprint")
-                .agg(F.min(id_col).cast("long").alias("node")))
+    first = F.min(F.struct(F.col(id_col).cast("long").alias("id"), "text_key")).alias("first")
+    # Fingerprints are their own nodes: an id may have several.
+    distinct = (rows.filter(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(first)
+                .withColumn("node", F.col("fingerprint")))
     groups = connected_components(link_fingerprints(distinct, radius), "left_node", "right_node")
-    labelled = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component"))
+    linked = distinct.join(groups, "node")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
+    labelled = distinct.select("fingerprint", "first").join(
+        linked.join(firsts, "component").select("fingerprint", "group_first"), "fingerprint", "left")
     labels = f"{path[:-4]}/labels"
-    labelled.write.parquet(labels)
-    return rows.join(spark.read.parquet(labels), "fingerprint", "left").select(
+    labelled.select("fingerprint", F.coalesce("group_first", "first").alias("first")).write.parquet(labels)
+    return rows.join(spark.read.parquet(labels), "fingerprint", "left")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's ``fingerprint`` (long) and ``component``, the smallest id that can be
+    reached through fingerprints at most ``radius`` bits apart.
+
+    Ids are integers. Null and empty texts share fingerprint 0 and are linked like any
+    other. Repeated rows are each returned; texts under one id are judged each by itself. A row without
+    an id stays on its own, with a null component. Very long texts are read whole.
+    """
+    return _grouped(docs, shingle_words, radius, id_col, text_col).select(
         id_col, "fingerprint",
-        F.when(F.col(id_col).isNotNull(), F.col("component")).alias("component"))
+        F.when(F.col(id_col).isNotNull(), F.col("first.id")).alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          radius: int = RADIUS, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group, that of the smallest id; columns unchanged.
-    Rows without an id stay."""
-    dropped = (near_duplicates(docs, shingle_words, radius, id_col, text_col)
-               .filter(F.col(id_col) != F.col("component"))
-               .select(F.col(id_col).alias("_dropped_id")).distinct())
-    return docs.join(dropped, docs[id_col] == F.col("_dropped_id"), "left_anti")
+    Rows go by id and text, so another text under a dropped document's id stays. Rows without an
+    id stay."""
+    rows = _grouped(docs, shingle_words, radius, id_col, text_col)
+    kept = (F.col(id_col) == F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
+    dropped = rows.filter(~kept).select(
+        F.col(id_col).alias("_dropped_id"), F.col("text_key").alias("_dropped_text")).distinct()
+    return docs.join(dropped, (docs[id_col] == F.col("_dropped_id"))
+                     & (text_key(text_col) == F.col("_dropped_text")), "left_anti")

@@ -28,6 +28,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def text_key(text: str) -> Column:
+    """Tells the texts of rows that share an id apart; null counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
 def broadcast_if_fits(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast when the table's rows, measured as JSON text, fit in
     ``limit`` bytes. A larger table joins through a shuffle."""
