@@ -39,13 +39,14 @@ def table_stream(spark: SparkSession, root: str, name: str,
     """A shop table read as a file stream.
 
     A table stored as a folder streams its part files, including those that are added later.
-    No other file beside it is read, whatever its name begins with."""
+    Otherwise ``<name>.parquet`` and numbered files beside it (``<name>-1.parquet``) belong to the
+    table, and no others, such as backups."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, table_path(root, name)):
         return reader.parquet(table_path(root, name))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.option("pathGlobFilter", f"{{{name},{name}-[0-9]*}}.parquet").parquet(root)
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
