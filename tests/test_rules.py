@@ -237,7 +237,8 @@ def test_streamed_routing_equals_batch_routing(spark, odd):
     assert typed.select("seq").distinct().count() == typed.count()
 
 
-def test_stock_stream_with_late_moves_equals_batch(spark, small):
+@pytest.mark.parametrize("span", [L.DEFAULT_CHUNK, 97])
+def test_stock_stream_with_late_moves_equals_batch(spark, small, span):
     moves = load_table(spark, small, "stock_moves").orderBy("seq").collect()
     src = tempfile.mkdtemp(prefix="tillsight-moves-src-")
     state = tempfile.mkdtemp(prefix="tillsight-moves-state-")
@@ -247,9 +248,9 @@ def test_stock_stream_with_late_moves_equals_batch(spark, small):
     first = moves[:half] + moves[half::2]
     rest = moves[half + 1::2]
     _write([r.asDict() for r in first], SCHEMAS["stock_moves"], os.path.join(src, "stock_moves-1.parquet"))
-    streams.stream_stock_levels(spark, small, state_dir=state, source_root=src).count()
+    streams.stream_stock_levels(spark, small, state_dir=state, source_root=src, span=span).count()
     _write([r.asDict() for r in rest], SCHEMAS["stock_moves"], os.path.join(src, "stock_moves-2.parquet"))
-    resumed = streams.stream_stock_levels(spark, small, state_dir=state, source_root=src)
+    resumed = streams.stream_stock_levels(spark, small, state_dir=state, source_root=src, span=span)
     batch = L.current_stock(L.stock_ledger(load_table(spark, small, "stock_moves"),
                                            load_table(spark, small, "inventory")))
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.collect()))

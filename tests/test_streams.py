@@ -32,6 +32,26 @@ def test_a_message_delivered_again_changes_nothing(spark, small):
     assert streams.stream_outstanding_credit(spark, small, state, source).first() == first
 
 
+def test_a_sale_is_accepted_once_however_it_comes_again(spark, small):
+    # Sales made up for the test: (seq, transaction id), in three deliveries. The job is stopped
+    # between them, and sale "c" is stored by another job before the third.
+    deliveries = [[(5, "a"), (4, "a"), (6, None)], [(7, "a"), (5, "a"), (6, None), (8, "b")],
+                  [(1, "b"), (9, "c"), (10, None)]]
+    root, state = (tempfile.mkdtemp(prefix=f"tillsight-{p}-") for p in ("sales", "state"))
+    sales = load_table(spark, small, "shop_sales").limit(5)
+    sales.write.parquet(table_path(root, "shop_sales"))
+    for n, delivery in enumerate(deliveries):
+        if n == 2:
+            sales.limit(1).withColumn("transactionid", F.lit("c")).write.mode("append").parquet(
+                table_path(root, "shop_sales"))
+        body = F.to_json(F.struct("transactionid"))
+        spark.createDataFrame(delivery, "seq long, transactionid string").select(
+            "seq", F.lit("2025-01-01").cast("timestamp").alias("ts"), F.lit("addSales").alias("action"),
+            body.alias("body")).write.mode("append").parquet(table_path(root, "commands"))
+        accepted = streams.stream_new_sales(spark, root, state)
+    assert sorted(r["seq"] for r in accepted.collect()) == [4, 6, 8, 10]
+
+
 def test_a_sale_whose_only_line_has_no_product_still_has_a_row(spark):
     # Baskets made up for the test.
     sales = spark.createDataFrame(

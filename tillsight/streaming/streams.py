@@ -14,6 +14,8 @@ caller gets the same table whether the input arrived in one batch or many.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,12 +23,11 @@ from pyspark.sql import types as T
 from tillsight.functions import dates as D
 from tillsight.functions import json as J
 from tillsight.functions import money as M
-from tillsight.functions.joins import broadcast_if_small, first_by, latest_by
+from tillsight.functions.joins import latest_by
 from tillsight.operators import changes as X
 from tillsight.operators import ingest as I
 from tillsight.operators import ledger as L
 from tillsight.session import new_state_dir
-from tillsight.sources.commands import distinct_messages
 from tillsight.sources.tables import SCHEMAS, is_folder, load_table, path_exists, table_path
 
 BATCH_COLUMN = "batch_id"
@@ -64,15 +65,23 @@ def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], full)
 
 
-def unseen_messages(spark: SparkSession, batch: DataFrame, seqs_out: str,
-                    batch_id: int) -> DataFrame:
-    """The batch's distinct messages that no earlier batch has applied. Their seqs are
-    recorded, so a message that is delivered again changes nothing."""
-    messages = distinct_messages(batch)
-    earlier = previous_batches(spark, seqs_out, "seq bigint", batch_id)
-    fresh = messages.join(X.keys_among(earlier, messages, "seq"), "seq", "left_anti")
-    write_batch(fresh.select("seq"), seqs_out, batch_id)
-    return fresh
+def each_message_once(stream: DataFrame) -> DataFrame:
+    """The stream without messages (or moves) that were delivered before. The state store holds
+    the seqs seen so far, by key, so a micro-batch looks up its own and reads no earlier output."""
+    return stream.dropDuplicates(["seq"])
+
+
+def evaluated_once(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``handle`` for batches that come out of the state store: it may read its batch many times,
+    which is kept meanwhile. Partitions lost with an executor are computed again."""
+    def handle_kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle_kept
 
 
 def previous_batches(spark: SparkSession, out: str, schema: str, batch_id: int) -> DataFrame:
@@ -108,39 +117,32 @@ NEW_SALE_SCHEMA = ("seq bigint, transactionid string, customer string, "
                    "total decimal(10,2), datetime timestamp_ntz")
 
 
-def _new_sales_batch(spark: SparkSession, root: str, out: str):
-    stored_ids = (load_table(spark, root, "shop_sales").select("transactionid")
-                  .filter(F.col("transactionid").isNotNull()))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = previous_batches(spark, out, NEW_SALE_SCHEMA, batch_id)
-        messages = distinct_messages(batch.filter(F.col("action") == "addSales"))
-        # Earlier keys are reduced to those in this batch before the anti joins,
-        # so the work follows the batch, not the whole history.
-        messages = messages.join(X.keys_among(earlier, messages, "seq"), "seq", "left_anti")
-        p = F.col("payload")
-        rows = (
-            messages.withColumn("payload", J.as_object(J.parse(F.col("body"))))
-            .filter(p.isNotNull())
-            .select(
-                "seq",
-                J.text(J.member(p, "transactionid")).alias("transactionid"),
-                J.text(J.member(p, "customer")).alias("customer"),
-                M.cents(J.number(J.member(p, "total"))).alias("total"),
-                D.shop_wall_time(F.col("ts")).alias("datetime"),
-            )
+def _sent_sales(messages: DataFrame) -> DataFrame:
+    """The fields of addSales messages whose body is an object, with ``ts``."""
+    p = F.col("payload")
+    return (
+        messages.withColumn("payload", J.as_object(J.parse(F.col("body"))))
+        .filter(p.isNotNull())
+        .select(
+            "seq", "ts",
+            J.text(J.member(p, "transactionid")).alias("transactionid"),
+            J.text(J.member(p, "customer")).alias("customer"),
+            M.cents(J.number(J.member(p, "total"))).alias("total"),
+            D.shop_wall_time(F.col("ts")).alias("datetime"),
         )
-        known = X.keys_among(stored_ids.unionByName(earlier.select("transactionid")), rows,
-                             "transactionid")
-        fresh = rows.join(known, "transactionid", "left_anti")
-        # First seq per id in one keyed aggregate; a null id is keyed by its own seq.
-        key = F.struct(F.col("transactionid").alias("tid"),
-                       F.when(F.col("transactionid").isNull(), F.col("seq")).alias("own"))
-        kept = first_by(fresh.withColumn("_key", key), ["_key"], "seq").drop("_key")
-        write_batch(kept.select("seq", "transactionid", "customer", "total", "datetime"),
-                    out, batch_id)
+    )
 
-    return handle
+
+def _stored_ids(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The transaction ids of stored sales as a stream. Each start of the job adds the ids stored
+    since the last one to ``folder``, so every id is streamed into the state once."""
+    stored = (load_table(spark, root, "shop_sales").select("transactionid")
+              .filter(F.col("transactionid").isNotNull()).distinct())
+    if path_exists(spark, folder):
+        streamed = spark.read.schema("transactionid string").parquet(folder)
+        stored = stored.join(streamed, "transactionid", "left_anti")
+    stored.write.mode("append").parquet(folder)
+    return spark.readStream.schema("transactionid string").parquet(folder)
 
 
 def stream_new_sales(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -148,16 +150,36 @@ def stream_new_sales(spark: SparkSession, root: str, state_dir: str | None = Non
     """Accepted addSales messages, one per transaction id (first seq wins); a null
     transaction id never matches; nothing is dropped for lateness.
 
-    With ``delay`` the check uses Spark's state store instead: a watermark on
-    the send instant and ``dropDuplicatesWithinWatermark`` on the transaction
-    id, so state holds only ids seen within ``delay``. A retry later than that
-    is accepted again, and within one micro-batch an arbitrary copy is kept.
+    The state store keeps, for each transaction id, the stored sale or message that came
+    first. A micro-batch looks up its own ids there and writes the messages that it
+    brought first, so it reads neither the stored sales nor earlier output.
+
+    With ``delay`` a watermark on the send instant and ``dropDuplicatesWithinWatermark``
+    on the transaction id bound that state to ids seen within ``delay``. A retry later than
+    that is accepted again, and within one micro-batch an arbitrary copy is kept.
     """
     if delay is not None:
         return _new_sales_within(spark, root, state_dir, source_root, delay)
     dirs = StreamDirs(spark, "stream-new-sales", state_dir)
-    stream = table_stream(spark, source_root or root, "commands")
-    run(stream.writeStream.foreachBatch(_new_sales_batch(spark, root, dirs.out)), dirs.checkpoint)
+    sent = _sent_sales(table_stream(spark, source_root or root, "commands")
+                       .filter(F.col("action") == "addSales")).drop("ts")
+    stored = _stored_ids(spark, root, f"{dirs.base}/stored")
+    # All rows of a micro-batch have one arrival; among them a stored sale, without a seq, is first.
+    rows = sent.unionByName(stored, allowMissingColumns=True).withColumn(
+        "arrival", F.current_timestamp())
+    own_seq = F.when(F.col("transactionid").isNull(), F.col("seq"))
+    accepted = (
+        rows.groupBy("transactionid", own_seq.alias("own_seq"))
+        .agg(F.min(F.struct("arrival", "seq", "customer", "total", "datetime")).alias("first"),
+             F.max("arrival").alias("last_arrival"))
+        .filter((F.col("first.arrival") == F.col("last_arrival")) & F.col("first.seq").isNotNull())
+        .select("first.seq", "transactionid", "first.customer", "first.total", "first.datetime")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, dirs.out, batch_id)
+
+    run(accepted.writeStream.outputMode("update").foreachBatch(handle), dirs.checkpoint)
     return read_batches(spark, dirs.out, NEW_SALE_SCHEMA).drop(BATCH_COLUMN)
 
 
@@ -170,23 +192,19 @@ def stream_route_commands(spark: SparkSession, root: str, state_dir: str | None
                           source_root: str | None = None) -> DataFrame:
     """Route the command log, read as a stream, into one typed change table per
     action (``<state>/out/<action>/batch_id=<n>``) and return the routed
-    messages (seq, ts, action, payload_keys). Seqs seen in earlier batches are
-    skipped, so a redelivered message is routed once."""
+    messages (seq, ts, action, payload_keys). A redelivered message is routed once."""
     from tillsight.sources.commands import route_commands
 
     dirs = StreamDirs(spark, "stream-route-commands", state_dir)
     routed_out = f"{dirs.out}/routed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = previous_batches(spark, routed_out, ROUTED_SCHEMA, batch_id)
-        fresh = distinct_messages(batch)
-        fresh = fresh.join(X.keys_among(earlier, fresh, "seq"), "seq", "left_anti")
-        write_batch(route_commands(fresh), routed_out, batch_id)
-        for action, rows in X.typed_changes(fresh).items():
+        write_batch(route_commands(batch), routed_out, batch_id)
+        for action, rows in X.typed_changes(batch).items():
             write_batch(rows, f"{dirs.out}/{action}", batch_id)
 
-    stream = table_stream(spark, source_root or root, "commands")
-    run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
+    stream = each_message_once(table_stream(spark, source_root or root, "commands"))
+    run(stream.writeStream.foreachBatch(evaluated_once(handle)), dirs.checkpoint)
     return read_batches(spark, routed_out, ROUTED_SCHEMA).drop(BATCH_COLUMN)
 
 
@@ -195,22 +213,10 @@ def _new_sales_within(spark: SparkSession, root: str, state_dir: str | None,
     dirs = StreamDirs(spark, "stream-new-sales-within", state_dir)
     stored_ids = (load_table(spark, root, "shop_sales").select("transactionid")
                   .filter(F.col("transactionid").isNotNull()).distinct())
-    p = F.col("payload")
-    rows = (
-        table_stream(spark, source_root or root, "commands")
-        .filter(F.col("action") == "addSales")
-        .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .withColumn("payload", J.as_object(J.parse(F.col("body"))))
-        .filter(p.isNotNull())
-        .select(
-            "seq", "ts",
-            J.text(J.member(p, "transactionid")).alias("transactionid"),
-            J.text(J.member(p, "customer")).alias("customer"),
-            M.cents(J.number(J.member(p, "total"))).alias("total"),
-            D.shop_wall_time(F.col("ts")).alias("datetime"),
-        )
-    )
+    rows = _sent_sales(table_stream(spark, source_root or root, "commands")
+                       .filter(F.col("action") == "addSales")
+                       .withWatermark("ts", delay)
+                       .dropDuplicatesWithinWatermark(["seq"]))
     # Null ids never match, so they bypass the deduplication.
     keyed = rows.filter(F.col("transactionid").isNotNull()) \
         .dropDuplicatesWithinWatermark(["transactionid"]) \
@@ -311,109 +317,84 @@ def stream_daily_totals(spark: SparkSession, root: str, state_dir: str | None =
 
 # ------------------------------------------------------------ stock levels
 
-MOVE_SCHEMA = "seq bigint, ts timestamp, item string, kind string, quantity int"
-LEVEL_SCHEMA = "item string, stock bigint, low boolean, last_seq bigint"
+MOVE_SCHEMA = "seq bigint, item string, kind string, quantity int, span bigint"
+EFFECT_SCHEMA = "item string, span bigint, reset boolean, a bigint, b bigint"
+LEVEL_SCHEMA = "item string, stock bigint, low boolean"
 
 
 def stream_stock_levels(spark: SparkSession, root: str, state_dir: str | None = None,
-                        source_root: str | None = None, threshold: int = 50) -> DataFrame:
+                        source_root: str | None = None, threshold: int = 50,
+                        span: int = L.DEFAULT_CHUNK) -> DataFrame:
     """Current stock and low flag per item, applying moves in seq order.
 
-    Valid moves are appended to a moves table, and the state keeps each item's
-    stock with the last seq applied. A micro-batch continues each touched item
-    from that stock when all its new moves come later (the usual case), so the
-    work per batch follows the batch, not the history. An item that receives a
-    move older than its last applied one is recomputed from its full history,
-    so the result is in seq order whatever the arrival order.
+    Valid moves are stored by spans of ``span`` seqs, with the joint effect of each item's moves in
+    a span. A micro-batch works out anew the effects of the spans that it adds moves to, and from
+    the effects its items' stock. So a late move is put in its place by reading its own span, not the
+    history, and the result is in seq order whatever the arrival order.
     """
     dirs = StreamDirs(spark, "stream-stock-levels", state_dir)
-    moves_out, levels_out = f"{dirs.out}/moves", f"{dirs.out}/levels"
-    inventory = load_table(spark, root, "inventory")
-    stream = table_stream(spark, source_root or root, "stock_moves")
+    moves_out, effects_out, levels_out = (f"{dirs.out}/{t}" for t in ("moves", "effects", "levels"))
+    opening = L.opening_stock(load_table(spark, root, "inventory"))
+    moves = L.validate_moves(table_stream(spark, source_root or root, "stock_moves")).filter(
+        F.col("reject_reason").isNull())
+    stream = each_message_once(moves).select(
+        "seq", "item", "kind", "quantity", F.floor(F.col("seq") / span).alias("span"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = L.validate_moves(batch).filter(F.col("reject_reason").isNull()).drop(
-            "reject_reason").dropDuplicates(["seq"])
-        earlier = previous_batches(spark, moves_out, MOVE_SCHEMA, batch_id).drop(BATCH_COLUMN)
-        fresh = valid.join(X.keys_among(earlier, valid, "seq"), "seq", "left_anti")
-        write_batch(fresh, moves_out, batch_id)
-        levels = read_batches(spark, levels_out, LEVEL_SCHEMA).filter(
-            F.col(BATCH_COLUMN) < batch_id)
-        previous = latest_by(levels, ["item"], BATCH_COLUMN).select(
-            F.col("item").alias("_p_item"), F.col("stock").alias("_p_stock"), "last_seq")
-        touched = fresh.groupBy("item").agg(F.min("seq").alias("first_new"))
-        plan = touched.join(previous, touched["item"].eqNullSafe(previous["_p_item"]), "left")
-        late = plan.filter(F.col("first_new") < F.col("last_seq")).select("item")
-        onward = plan.filter(F.col("last_seq").isNull() | (F.col("first_new") > F.col("last_seq")))
-        # Items continuing from their stored stock: only this batch's moves.
-        carried = onward.filter(F.col("last_seq").isNotNull()).select(
-            "item", F.col("_p_stock").alias("opening"))
-        opening = L.opening_stock(inventory).join(carried.select("item"), "item", "left_anti") \
-            .unionByName(carried)
-        continuing = fresh.join(onward.select("item"),
-                                fresh["item"].eqNullSafe(onward["item"]), "left_semi")
-        redo = read_batches(spark, moves_out, MOVE_SCHEMA).filter(
-            F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-        redo = redo.join(late, redo["item"].eqNullSafe(late["item"]), "left_semi")
-        ledger = L.ledger_from(continuing, opening).unionByName(
-            L.ledger_from(redo, L.opening_stock(inventory)))
-        current = ledger.groupBy("item").agg(F.max_by("stock_after", "seq").alias("stock"),
-                                             F.max("seq").alias("last_seq"))
-        write_batch(current.select("item", "stock", (F.col("stock") < threshold).alias("low"),
-                                   "last_seq"), levels_out, batch_id)
-
-    run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
-    return latest_state(spark, levels_out, LEVEL_SCHEMA, ["item"]).drop("last_seq")
+        # One number for each span of seqs that the batch reaches.
+        spans = [r[0] for r in batch.select("span").distinct().collect()]
+        earlier = previous_batches(spark, moves_out, MOVE_SCHEMA, batch_id)
+        touched = batch.select(F.col("item").alias("_item"), F.col("span").alias("_span")).distinct()
+        again = earlier.filter(F.col("span").isin(spans)).drop(BATCH_COLUMN).join(
+            F.broadcast(touched), F.col("item").eqNullSafe(F.col("_item"))
+            & (F.col("span") == F.col("_span")), "left_semi")
+        batch.write.mode("overwrite").partitionBy("span").parquet(
+            f"{moves_out}/{BATCH_COLUMN}={batch_id}")
+        write_batch(L.joint_effects(again.unionByName(batch), "span"), effects_out, batch_id)
+
+        effects = read_batches(spark, effects_out, EFFECT_SCHEMA).filter(
+            F.col(BATCH_COLUMN) <= batch_id)
+        items = touched.select("_item").distinct()
+        effects = latest_by(effects.join(items, F.col("item").eqNullSafe(F.col("_item")), "left_semi"),
+                            ["item", "span"], BATCH_COLUMN)
+        levels = L.stock_from_effects(effects, "span", opening)
+        write_batch(levels.withColumn("low", F.col("stock") < threshold), levels_out, batch_id)
+
+    run(stream.writeStream.foreachBatch(evaluated_once(handle)), dirs.checkpoint)
+    return latest_state(spark, levels_out, LEVEL_SCHEMA, ["item"])
 
 
 # ------------------------------------------------------- outstanding credit
 
-UNPAID_STATE = "id bigint, amount decimal(10,2), from_log boolean"
+ADDED_EXPENSES = "amount decimal(10,2), credit boolean"
 
 
 def stream_outstanding_credit(spark: SparkSession, root: str, state_dir: str | None = None,
                               source_root: str | None = None) -> DataFrame:
     """Unpaid total and count as addExpenses and payExpense messages arrive.
 
-    Payments only ever clear credit, so the state is just the unpaid expenses
-    (one folder per batch): stored expenses with credit true to start with,
-    minus those a payment matches, plus added expenses sent with credit true.
-    Payments match stored expenses by id. The state folder also gets the batch's added
-    expenses (``out/added``) and the payments that settled a stored one (``out/settled``).
+    A micro-batch writes only what it changes: the expenses that it adds (``out/added``) and the
+    payments of stored expenses (``out/settled``). Payments match stored expenses by id and only
+    ever clear credit, so what is unpaid are the stored expenses with credit true that no payment
+    names and the added ones sent with credit true.
     """
     dirs = StreamDirs(spark, "stream-outstanding-credit", state_dir)
-    snapshots = f"{dirs.out}/unpaid"
     expenses = load_table(spark, root, "expenses")
-    stored = expenses.filter(F.col("credit").eqNullSafe(True)).select(
-        "id", "amount", F.lit(False).alias("from_log"))
-    stream = table_stream(spark, source_root or root, "commands").filter(
-        F.col("action").isin("addExpenses", "payExpense"))
-
-    def current(before: int) -> DataFrame:
-        done = read_batches(spark, snapshots, UNPAID_STATE)
-        last = done.filter(F.col(BATCH_COLUMN) < before).agg(F.max(BATCH_COLUMN)).first()[0]
-        return stored if last is None else done.filter(F.col(BATCH_COLUMN) == last).drop(
-            BATCH_COLUMN)
+    stream = each_message_once(table_stream(spark, source_root or root, "commands").filter(
+        F.col("action").isin("addExpenses", "payExpense")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = current(batch_id)
-        msgs = unseen_messages(spark, batch, f"{dirs.base}/applied", batch_id)
-        rows = X.expense_additions(msgs)
-        write_batch(rows, f"{dirs.out}/added", batch_id)
-        payments = X.expense_payments(msgs)
+        write_batch(X.expense_additions(batch), f"{dirs.out}/added", batch_id)
+        payments = X.expense_payments(batch)
         write_batch(payments.join(X.keys_among(expenses, payments, "id"), "id", "left_semi"),
                     f"{dirs.out}/settled", batch_id)
-        added = rows.filter(F.col("credit").eqNullSafe(True)).select(
-            F.lit(None).cast("bigint").alias("id"), "amount", F.lit(True).alias("from_log"))
-        paid = X.payment_rows(msgs).select("id").distinct()
-        # Payments clear stored expenses only; added ones stay until the end.
-        stored_left = state.filter(~F.col("from_log")).join(
-            broadcast_if_small(paid), "id", "left_anti")
-        from_log = state.filter(F.col("from_log"))
-        write_batch(stored_left.unionByName(from_log).unionByName(added), snapshots, batch_id)
-
-    run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
-    return current(1 << 62).agg(
+
+    run(stream.writeStream.foreachBatch(evaluated_once(handle)), dirs.checkpoint)
+    paid = read_batches(spark, f"{dirs.out}/settled", "id bigint").select("id")
+    added = read_batches(spark, f"{dirs.out}/added", ADDED_EXPENSES).filter("credit")
+    unpaid = expenses.filter("credit").join(paid, "id", "left_anti").select("amount").unionByName(
+        added.select("amount"))
+    return unpaid.agg(
         M.total_or_zero(F.col("amount")).alias("total_credit"),
         F.count(F.lit(1)).alias("credit_count"),
     )
@@ -512,16 +493,15 @@ def stream_table_state(spark: SparkSession, root: str, state_dir: str | None = N
         if not touched:
             return
         tables = {name: current(name, batch_id) for name in STATE_TABLES}
-        commands = unseen_messages(spark, batch, f"{dirs.base}/applied", batch_id)
         added = {name: previous_batches(spark, f"{dirs.base}/added/{name}", ADDED_SCHEMA,
                                         batch_id).drop(BATCH_COLUMN) for name in STATE_TABLES}
-        nxt, new = apply_commands(tables, commands, touched, added, tops)
+        nxt, new = apply_commands(tables, batch, touched, added, tops)
         for name, df in nxt.items():
             write_batch(df.select(*SCHEMAS[name].fieldNames()), f"{dirs.out}/{name}", batch_id)
             write_batch(new[name], f"{dirs.base}/added/{name}", batch_id)
 
-    stream = table_stream(spark, source_root or root, "commands")
-    run(stream.writeStream.foreachBatch(handle), dirs.checkpoint)
+    stream = each_message_once(table_stream(spark, source_root or root, "commands"))
+    run(stream.writeStream.foreachBatch(evaluated_once(handle)), dirs.checkpoint)
     counts = None
     for name in STATE_TABLES:
         one = current(name, 1 << 62).agg(F.count(F.lit(1)).alias("rows")).select(
