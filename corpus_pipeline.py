@@ -26,8 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, that of the largest id."""
-    path = new_state_dir(spark, "digest-index")
-    return digest_index.drop_duplicates(docs, "digests_" + path.rsplit("-", 1)[1], path)
+    return digest_index.drop_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,6 @@ from tillsight.llm import (
     toxicity,
 )
 from tillsight.llm.labels import id_bucket
-from tillsight.session import new_state_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,10 +91,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Each document with the document that stands for its text, by a new digest index."""
-    path = new_state_dir(spark, "digest-index")
-    name = "digests_" + path.rsplit("-", 1)[1]
-    found = digest_index.find_duplicates(_table(spark, root, "documents"), name, path)
+    """Each document with the document that stands for its text."""
+    found = digest_index.find_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
