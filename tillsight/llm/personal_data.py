@@ -35,25 +35,29 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Common given names. They vote for a name and also propose one wherever they stand before another.
+_GIVEN = (r"(?:James|Mary|John|Maria|Robert|Anna|Michael|Linda|David|Laura|Peter|"
+          r"Sarah|Thomas|Julia|Carlos|Sofia|Pierre|Marie|Hans|Eva)\b")
+_NAME = r"[A-ZÀ-ÖØ-Þ](?:[^\W\d_]|['’-](?=[^\W\d_]{2}))+"
+
+# A candidate is the pattern's group, or all of a match without one.
 _CANDIDATES = {
     "local_phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,4}\)?[ -][0-9]{3,4}[ -][0-9]{3,4}(?![\w-])"),
     "credential": re.compile(
-        r"(?<![A-Za-z0-9_])(?=[A-Za-z0-9_]*[0-9])(?=[A-Za-z0-9_]*[A-Za-z])[A-Za-z0-9_]{16,128}+"),
-    "person": re.compile(r"(?<=\b(?:Mr|Ms|Dr)\b\. )[A-Z][a-z]{1,20}(?: [A-Z][a-z]{1,20})?"
-                         r"|(?<=\b(?:Mrs)\b\. )[A-Z][a-z]{1,20}(?: [A-Z][a-z]{1,20})?"
-                         r"|(?<=\b[Nn]ame is )[A-Z][a-z]{1,20}(?: [A-Z][a-z]{1,20})?"),
+        r"(?<![A-Za-z0-9_])(?=[A-Za-z0-9_]*[0-9])(?=[A-Za-z0-9_]*[A-Za-z])[A-Za-z0-9_]{16,}+"),
+    "person": re.compile(rf"\b(?:(?:Mr|Ms|Mrs|Dr)\. |[Nn]ame is |(?={_GIVEN} {_NAME}))"
+                         rf"({_NAME}(?: {_NAME})*)"),
 }
 _STRICT = {
     "local_phone": re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}"),
     "credential": re.compile(r"[0-9a-f]{16,}|[A-Z0-9]{16,}|[a-z]{2,4}_[A-Za-z0-9]{16,}"),
-    "person": re.compile(r"[A-Z][a-z]+ [A-Z][a-z]+"),
+    "person": re.compile(rf"{_NAME}(?: {_NAME})+"),
 }
-# Known forms: toll-free and test numbers, prefixes of issued keys, common given names.
+# Known forms: toll-free and test numbers, prefixes of issued keys, given names.
 _KNOWN = {
     "local_phone": re.compile(r"\(?(?:800|888|877|866|555)\b"),
     "credential": re.compile(r"AKIA|ASIA|ghp_|gho_|sk_|pk_|xox"),
-    "person": re.compile(r"(?:James|Mary|John|Maria|Robert|Anna|Michael|Linda|David|Laura|Peter|"
-                         r"Sarah|Thomas|Julia|Carlos|Sofia|Pierre|Marie|Hans|Eva)\b"),
+    "person": re.compile(_GIVEN),
 }
 _CUES = {
     "local_phone": re.compile(r"call|phone|tel|mobile|contact|fax", re.I),
@@ -111,17 +115,18 @@ def likely_spans(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple
             continue
         at, n = 0, len(taken)
         for m in _CANDIDATES[kind].finditer(text):
-            while at < n and taken[at][1] <= m.start():
+            (start, end), found = m.span(m.lastindex or 0), m[m.lastindex or 0]
+            while at < n and taken[at][1] <= start:
                 at += 1
-            if at < n and taken[at][0] < m.end():
+            if at < n and taken[at][0] < end:
                 continue
-            before = text[max(0, m.start() - CONTEXT_CHARS):m.start()]
+            before = text[max(0, start - CONTEXT_CHARS):start]
             votes = (
-                2 if _STRICT[kind].fullmatch(m[0]) else 0,
-                2 if _KNOWN[kind].match(m[0]) else 1,
+                2 if _STRICT[kind].fullmatch(found) else 0,
+                2 if _KNOWN[kind].match(found) else 1,
                 2 if _CUES[kind].search(before) else 0 if _AGAINST.search(before) else 1)
-            length = min(3, len(m[0]) // 12)
-            yield m.start(), m.end(), kind, (((k * 3 + votes[0]) * 3 + votes[1]) * 3 + votes[2]) * 4 + length
+            length = min(3, len(found) // 12)
+            yield start, end, kind, (((k * 3 + votes[0]) * 3 + votes[1]) * 3 + votes[2]) * 4 + length
 
 
 def decode_patterns(patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,7 +187,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns one row per input row: its id, ``fixed`` (spans of the kinds in ``FORMATS``) and
     ``likely`` (accepted spans of the kinds in ``LIKELY``, none of which overlap a fixed one).
     Spans are structs of ``start``, ``end`` (exclusive, in characters) and ``kind``, by start.
-    Null and empty texts have none; repeated rows are each returned.
+    Null and empty texts have none; repeated rows are each returned. Very long texts are read
+    whole, and very long credentials and names are marked whole.
     """
     spark = docs.sparkSession
     span = "struct<start:int,end:int,kind:string>"
