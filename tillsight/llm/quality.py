@@ -19,10 +19,10 @@ from tillsight.llm.labels import labelled_sample
 
 CHUNK = 1024
 STEP = 896
-# The network trains on at most so many texts of each label, and on so many
-# evenly spaced chunks of each.
+# The network trains on at most so many whole texts of each label.
 SAMPLE_PER_LABEL = 1000
-SAMPLE_CHUNKS = 16
+# Chunks that pass through the filters at a time; bounds the memory that a long text takes.
+SLICE = 64
 # Filters are two groups wide and move by one group of bytes.
 GROUP = 4
 
@@ -54,10 +54,14 @@ class ByteNet:
 
     def respond(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response in each chunk, and where it is."""
-        w = self.weights
-        groups = w["embed"][rows].reshape(len(rows), CHUNK // GROUP, -1)
-        sums = (groups @ w["first"])[:, :-1] + (groups @ w["second"])[:, 1:]
-        return np.tanh(sums.max(axis=1) / 4), sums.argmax(axis=1)
+        w, pooled, where = self.weights, [], []
+        for at in range(0, len(rows), SLICE):
+            groups = w["embed"][rows[at:at + SLICE]].reshape(
+                -1, CHUNK // GROUP, len(w["first"]))
+            sums = (groups @ w["first"])[:, :-1] + (groups @ w["second"])[:, 1:]
+            pooled.append(np.tanh(sums.max(axis=1) / 4))
+            where.append(sums.argmax(axis=1))
+        return np.concatenate(pooled), np.concatenate(where)
 
     @staticmethod
     def combine(pooled: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -69,11 +73,9 @@ class ByteNet:
             np.ones((len(starts), 1))]).astype(np.float32)
 
     def score(self, texts: Iterable[str | None]) -> Iterator[float]:
-        """The probability of label 1 for each text, a few chunks at a time."""
+        """The probability of label 1 for each text."""
         for text in texts:
-            rows = chunks(text)
-            pooled = np.concatenate([self.respond(rows[i:i + 64])[0]
-                                     for i in range(0, len(rows), 64)])
+            pooled, _ = self.respond(chunks(text))
             size = np.array([len(text or "")])
             logit = self.combine(pooled, np.array([0]), size) @ self.weights["out"]
             yield float(1 / (1 + np.exp(-np.clip(logit[0], -30, 30))))
@@ -100,11 +102,14 @@ class ByteNet:
                 error = (error * share[chosen] / len(chosen)).astype(np.float32)
                 grads = {"out": x.T @ error + 1e-4 * w["out"]}
 
-                # Back through the means and the chunks that gave least and greatest.
+                # Back through the means and the chunks that gave least and greatest, which share
+                # their part when several are equal.
                 back = error[:, None] * w["out"][None, :3 * n]
                 flow = (back[:, :n] / counts[:, None])[owner]
-                flow += back[owner, n:2 * n] * (pooled == x[owner, n:2 * n])
-                flow += back[owner, 2 * n:] * (pooled == x[owner, 2 * n:3 * n])
+                for k in (1, 2):
+                    part = slice(k * n, (k + 1) * n)
+                    extreme = (pooled == x[owner, part]).astype(np.float32)
+                    flow += back[owner, part] * extreme / np.add.reduceat(extreme, starts)[owner]
                 flow *= (1 - pooled ** 2) / 4
                 # Back to the bytes under each filter's strongest response.
                 grads["embed"] = np.zeros_like(w["embed"])
@@ -128,22 +133,12 @@ class ByteNet:
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
                 per_label: int = SAMPLE_PER_LABEL, id_col: str = "doc_id",
                 text_col: str = "text") -> ByteNet:
-    """Train a network on at most ``per_label`` documents of each label."""
-    @F.pandas_udf("binary")
-    def spaced(texts: pd.Series) -> pd.Series:
-        def pick(text: str | None) -> bytes:
-            rows = chunks(text)
-            return rows[np.unique(np.linspace(0, len(rows) - 1, SAMPLE_CHUNKS).astype(int))].tobytes()
-        return texts.map(pick, na_action=None)
-
-    sample = labelled_sample(docs, labels, label_col, per_label, id_col, text_col)
-    rows = sample.select("id", "label", F.coalesce(F.char_length("text"), F.lit(0)).alias("size"),
-                         spaced(F.coalesce("text", F.lit(""))).alias("rows")).collect()
-    rows.sort(key=lambda r: r["id"])
+    """Train a network on at most ``per_label`` documents of each label, on all of each text."""
+    rows = labelled_sample(docs, labels, label_col, per_label, id_col, text_col).collect()
+    rows.sort(key=lambda r: (r["id"], r["text"] or ""))
     net = ByteNet()
     if rows:
-        net.train([np.frombuffer(r["rows"], np.uint8).reshape(-1, CHUNK) for r in rows],
-                  np.array([r["size"] for r in rows]),
+        net.train([chunks(r["text"]) for r in rows], np.array([len(r["text"] or "") for r in rows]),
                   np.array([r["label"] for r in rows], dtype=np.float32))
     return net
 
