@@ -447,3 +447,11 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert all(got[200 + i]["component"] == 200 + i and not got[200 + i]["repeats"] for i in range(10))
     assert got[301]["component"] == 300 and got[401]["component"] == 400
     assert None not in got and got[1]["repeats"] == []
+
+
+def test_text_that_fills_a_chunk_may_end_the_batch(spark):
+    shared = prose(random.Random(16), 60)
+    filled = shared.ljust(passages.CHUNK_CHARS, "x")
+    docs = documents(spark, [(1, shared), (2, filled)]).coalesce(1)
+    got = {r["doc_id"]: r["component"] for r in passages.repeated_passages(docs).collect()}
+    assert got == {1: 1, 2: 1}

@@ -252,7 +252,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 if size >= CHUNK_CHARS:
                     yield _piece_rows(ids, pieces(texts))
                     ids, texts, size = [], [], 0
-            yield _piece_rows(ids, pieces(texts))
+            # The last text of a batch may have ended the chunk before.
+            if ids:
+                yield _piece_rows(ids, pieces(texts))
 
     (rows.mapInArrow(cut, "doc long, key long, start int, end int, bands array<long>")
      .write.parquet(f"{folder}/pieces"))
