@@ -54,3 +54,8 @@ def test_counts_against_moves_followed_one_at_a_time(spark, request, folder, chu
     rows = L.count_differences(t.stock_moves, t.inventory, chunk).collect()
     assert len(rows) == len(want) > 0
     assert {tuple(r) for r in rows} == want
+
+
+def test_no_count_looks_ahead_over_all_later_moves(spark, small):
+    plan = shop.stock_count_differences(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
