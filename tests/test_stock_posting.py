@@ -110,3 +110,9 @@ def test_only_changed_months_are_written(spark, small):
 
     want, _ = amend_sales_in_order(load_table(spark, small, "shop_sales"), t.commands)
     assert t.sales.exceptAll(want).count() == 0
+
+
+@pytest.mark.parametrize("job", [shop.replay_stock, shop.post_stock_changes])
+def test_stock_steps_do_not_parse_the_log_again(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "quantity" in plan and "body" not in plan

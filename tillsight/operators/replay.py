@@ -40,7 +40,8 @@ def _sale_losses(new_sales: DataFrame, products: DataFrame, foods: DataFrame,
                  beverage: DataFrame) -> DataFrame:
     """What each sale (seq, orders_json) takes from stock: seq, kind, product, quantity (above 0)."""
     new = new_sales.select(F.col("seq").alias("id"), "orders_json")
-    baskets = C.flagged_baskets(new, products, foods, beverage)
+    # Supplies and beverages both read the baskets, which come out of the parsed log once.
+    baskets = C.flagged_baskets(new, products, foods, beverage).checkpoint()
     classes = {"barista": "barista_qty", "utensils": "utensil_qty"}
     supplies = F.array(*[F.struct(F.lit(supply).alias("product"),
                                   (F.col(classes[line]) * units).alias("quantity"))
@@ -76,7 +77,8 @@ def stock_moves(commands: DataFrame, new_sales: DataFrame, stored: DataFrame, pr
             "seq", F.concat(F.lit(kind + ":"), "id").alias("item"), F.lit("set").alias("kind"),
             F.col("stocks").try_cast("int").cast("bigint").alias("quantity")).distinct().join(
             known, "item", "left_semi"))
-    return moves
+    # The steps from one stock to the next read the moves many times: the log is parsed only once.
+    return moves.checkpoint()
 
 
 def replay_stock(commands: DataFrame, sales: DataFrame, inventory: DataFrame, beverage: DataFrame,
