@@ -232,3 +232,9 @@ def test_json_text_holds_one_value(spark, text, kind):
     found = spark.createDataFrame([(text,)], "t string").select(
         J.kind(J.parse(F.col("t")))).first()[0]
     assert (found or "none").lower().startswith(kind or "none")
+
+
+def test_shortened_names_are_dealt_over_all_tasks(spark, small):
+    pairs = shop.likely_duplicate_members(spark, small)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [key#" in plan and "RepartitionByExpression [form#" in plan

@@ -62,8 +62,11 @@ def likely_duplicate_members(members: DataFrame) -> DataFrame:
     form = F.trim(F.regexp_replace(F.lower("name"), " +", " "))
     names = (members.groupBy("name").agg(F.count(F.lit(1)).alias("members"))
              .withColumn("form", form).filter("form <> ''"))
-    keys = names.select("form").distinct().select(
-        "form", F.explode(_with_one_left_out(F.col("form"))).alias("key"))
+    # A name becomes as many rows as it has characters, which Spark does not foresee: it would put
+    # most names into one task. So the number of tasks is fixed before and after that step.
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = names.select("form").repartition(parts, "form").distinct().select(
+        "form", F.explode(_with_one_left_out(F.col("form"))).alias("key")).repartition(parts, "key")
     close = (keys.join(keys.withColumnRenamed("form", "other"), "key").filter("form < other")
              .select("form", "other").distinct()
              .filter(F.levenshtein("form", "other") == 1)
