@@ -123,3 +123,11 @@ def test_a_backup_beside_a_table_is_not_read(spark, small):
             part.rename(f"{root}/{copy}.parquet")
     want = {tuple(r) for r in streams.stream_daily_totals(spark, small).collect()}
     assert {tuple(r) for r in streams.stream_daily_totals(spark, root).collect()} == want
+
+
+def test_added_rows_are_not_parsed_again_for_each_table(spark, small):
+    tables = {name: load_table(spark, small, name) for name in streams.STATE_TABLES}
+    _, new = streams.apply_commands(tables, load_table(spark, small, "commands"))
+    for rows in new.values():
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "LogicalRDD" in plan and "Relation" not in plan

@@ -437,8 +437,9 @@ def apply_commands(tables: dict[str, DataFrame], commands: DataFrame,
     out, new = {}, {}
 
     def grown(name: str, rows: DataFrame) -> DataFrame:
-        """The table with the batch's new rows, which are noted in ``new``."""
-        rows = X.with_new_ids(tables[name], rows, top=tops.get(name))
+        """The table with the batch's new rows, which are noted in ``new``. They are stored first,
+        as the table, its edits and the note all read them."""
+        rows = X.with_new_ids(tables[name], rows, top=tops.get(name)).checkpoint()
         new[name] = rows.select("id", F.col("seq").alias("added_seq"))
         added[name] = new[name].unionByName(added[name]) if name in added else new[name]
         return X.append_rows(tables[name], rows, name)
@@ -456,7 +457,8 @@ def apply_commands(tables: dict[str, DataFrame], commands: DataFrame,
         out["expenses"] = settled.drop("paid")
     catalog = {"products", "foods", "beverage", "inventory"} & touched
     if catalog:
-        additions = X.catalog_additions(commands).filter(F.col("reject_reason").isNull())
+        additions = X.catalog_additions(commands).filter(
+            F.col("reject_reason").isNull()).checkpoint()
         items = {name: grown(name, additions.filter(F.col("kind") == kind).withColumn(
             "created_at", F.col("ts").cast("timestamp_ntz"))) for kind, name in CATALOG_TABLE.items()}
         nxt = X.change_catalog(commands, items["products"], items["foods"], items["beverage"],
