@@ -328,6 +328,17 @@ def test_similar_lines_match_all_pairs(spark, edits, segments):
     assert got == want and want
 
 
+@pytest.mark.parametrize("edits, segments", [(1, 4), (2, 4)])
+def test_short_lines_match_all_pairs(spark, edits, segments):
+    rng = random.Random(17)
+    lines = sorted({"".join(rng.choice("abé ") for _ in range(rng.randint(1, 21))).strip() or "a"
+                    for _ in range(60)} | {"a", "b", "ab", "abé", "b" * 19, "b" * 20})
+    df = spark.createDataFrame(list(enumerate(lines)), "line long, text string")
+    got = {tuple(r) for r in line_dedup.similar_lines(df, edits, segments).collect()}
+    assert got == {(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines))
+                   if edit_distance(lines[i], lines[j]) <= edits}
+
+
 def test_repeated_lines_keep_the_first(spark):
     line = "This line is long enough to be compared."
     docs = documents(spark, [(10, f"{line}\nown\n{line}"), (11, f"x\n{line[:-1]}!"), *ODD])

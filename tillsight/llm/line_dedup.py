@@ -23,8 +23,9 @@ from tillsight.session import new_state_dir
 
 EDITS = 1
 SEGMENTS = 4
-# Shorter lines match only exactly: one edit is much of a short line.
-MIN_CHARS = 20
+# Only empty lines are left out: they stand for no text. In a line of fewer characters than segments
+# some segments are empty, which changes nothing about the others.
+MIN_CHARS = 1
 
 
 def _choices(edits: int, segments: int, shorter: int, moved: bool) -> list[tuple]:
@@ -65,12 +66,12 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, segments: int = SEGMENTS
 
     ``lines`` holds distinct lines: ``line`` (a long key) and ``text``.
     """
-    long_enough = (lines.filter(F.char_length("text") >= max(MIN_CHARS, segments))
-                   .select("line", "text", F.char_length("text").alias("length")))
+    filled = (lines.filter(F.char_length("text") >= MIN_CHARS)
+              .select("line", "text", F.char_length("text").alias("length")))
     own = _choices(edits, segments, 0, False)
-    stored = _keys(long_enough, own, edits, segments, "a")
-    probes = _keys(long_enough, [c for shorter in range(edits + 1)
-                                 for c in _choices(edits, segments, shorter, True) if c not in own],
+    stored = _keys(filled, own, edits, segments, "a")
+    probes = _keys(filled, [c for shorter in range(edits + 1)
+                            for c in _choices(edits, segments, shorter, True) if c not in own],
                    edits, segments, "b")
     # Lines of one length also meet under the keys that both are stored under. With aliases in
     # place of new names, Spark sees that both sides are one shuffle, which it writes once.
